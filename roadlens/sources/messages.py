@@ -53,24 +53,28 @@ def malformed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed_columns(topic: str) -> list[Column]:
+def typed_fields(topic: str) -> dict[str, Column]:
+    """Engine column name -> typed expression over ``_doc`` for one topic's layout."""
     d = F.col("_doc")
-    cols: list[Column] = []
+    cols: dict[str, Column] = {}
     for wire, name, kind in MESSAGE_FIELDS[topic]:
         if kind == "location":
-            lat, lon = json_pair(d, f"$.{wire}")
-            cols += [lat.alias("latitude"), lon.alias("longitude")]
+            cols["latitude"], cols["longitude"] = json_pair(d, f"$.{wire}")
         elif kind == "timestamp":
-            cols.append(parse_event_time(json_field(d, f"$.{wire}", "string")).alias(name))
+            cols[name] = parse_event_time(json_field(d, f"$.{wire}", "string"))
         else:
             c = json_field(d, f"$.{wire}", kind)
             default = MESSAGE_DEFAULTS.get(topic, {}).get(name)
             if default is not None:
                 c = F.coalesce(c, F.lit(default))
-            cols.append(c.alias(name))
+            cols[name] = c
     return cols
 
 
+def _typed_columns(topic: str) -> list[Column]:
+    return [c.alias(name) for name, c in typed_fields(topic).items()]
+
+
 def decode_valid(messages: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid records of ``topic`` as typed rows (redeliveries kept), plus columns ``keep``."""
     parsed = with_document(messages.where(F.col("topic") == topic).select("value", *keep))
