@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import summaries
+from roadlens.session import run_dir
+from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import read_table
 from roadlens.sources.weather_csv import grid_records
 
@@ -38,6 +40,21 @@ def gps_density_grid(spark: SparkSession, root: str) -> DataFrame:
     return summaries.gps_density_grid(read_table(spark, root, "gps_fixes"))
 
 
+def write_speed_and_camera_report(spark: SparkSession, vehicle: DataFrame, traffic: DataFrame, target: str) -> DataFrame:
+    """Write each batch panel to its own table under ``target`` and return both as one long table."""
+    report = summaries.speed_and_camera_report(vehicle, traffic)
+    write_table(report, target, partition_by=["panel"])
+    return spark.read.parquet(target).select("panel", "group_key", "value")
+
+
+def speed_and_camera_report(spark: SparkSession, root: str) -> DataFrame:
+    """Average speed per direction and average vehicles per camera, each panel written as a table."""
+    return write_speed_and_camera_report(
+        spark, read_table(spark, root, "vehicle_readings"), read_table(spark, root, "traffic_counts"),
+        f"{run_dir(spark, 'batch_report')}/panels",
+    )
+
+
 def vehicle_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle and event day: readings, mean and max speed, first and last time."""
     return summaries.vehicle_daily_summary(read_table(spark, root, "vehicle_readings"))
