@@ -11,6 +11,17 @@ from roadlens.operators.sequences import asof_latest, sessionize
 from roadlens.session import run_dir
 from roadlens.sources.state_table import StateTable
 from roadlens.sources.tables import read_table
+from roadlens.plans.reports import ISO_EVENT_TIME_SQL
+
+# Reference SQL (DuckDB dialect) for the resolution-time report.
+INCIDENT_RESOLUTION_TIMES_SQL = """
+WITH r AS (SELECT incident_id, status, {et} AS event_time FROM emergency_reports)
+SELECT incident_id, min(event_time) AS first_report,
+       min(CASE WHEN status = 'Resolved' THEN event_time END) AS resolved_at,
+       (epoch_us(min(CASE WHEN status = 'Resolved' THEN event_time END)) - epoch_us(min(event_time))) / 60000000.0 AS minutes
+FROM r WHERE event_time IS NOT NULL GROUP BY incident_id
+HAVING min(CASE WHEN status = 'Resolved' THEN event_time END) IS NOT NULL
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
 
 def incident_resolution_times(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,22 @@ from roadlens.session import run_dir
 from roadlens.sources.sinks import append_new_keys, write_table
 from roadlens.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect) for the clock rebuild and the planned waypoints.
+REBUILD_EVENT_TIMES_SQL = """
+WITH l AS (SELECT DISTINCT journey_id, seq, gap_s FROM journey_legs)
+SELECT l.journey_id, l.seq,
+       CAST(sum(coalesce(l.gap_s, 0)) OVER (PARTITION BY l.journey_id ORDER BY l.seq) AS BIGINT) AS elapsed_s,
+       j.start_time + to_seconds(CAST(sum(coalesce(l.gap_s, 0)) OVER (PARTITION BY l.journey_id ORDER BY l.seq) AS BIGINT)) AS event_time
+FROM l JOIN journeys j USING (journey_id)
+"""
+
+ROUTE_WAYPOINTS_SQL = """
+SELECT journey_id, CAST(k AS INTEGER) AS k,
+       CASE WHEN k = steps THEN dest_latitude ELSE origin_latitude + k * (dest_latitude - origin_latitude) / steps END AS latitude,
+       CASE WHEN k = steps THEN dest_longitude ELSE origin_longitude + k * (dest_longitude - origin_longitude) / steps END AS longitude
+FROM journeys, generate_series(1, steps) AS g(k)
+"""
+
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "journeys"), read_table(spark, root, "journey_legs")

@@ -10,6 +10,32 @@ from roadlens.operators import ml
 from roadlens.session import run_dir
 from roadlens.sources.tables import read_table
 
+# Model rows in DuckDB SQL: distinct ids with a known fuel type and finite features.
+_MODEL_ROWS_SQL = """
+SELECT DISTINCT id, speed, latitude, longitude,
+       CAST(list_position(['Diesel', 'Electric', 'Hybrid', 'Petrol'], fuelType) - 1 AS DOUBLE) AS label
+FROM vehicle_readings
+WHERE fuelType IN ('Diesel', 'Electric', 'Hybrid', 'Petrol')
+  AND speed IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND NOT isnan(speed) AND NOT isnan(latitude) AND NOT isnan(longitude)
+"""
+
+SPLIT_TRAIN_TEST_SQL = """
+SELECT id, CASE WHEN CAST(('0x' || substr(md5('123:' || id), 1, 8)) AS UBIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS side
+FROM ({rows})
+""".format(rows=_MODEL_ROWS_SQL)
+
+HOLDOUT_ACCURACY_SQL = """
+WITH p AS (
+  SELECT label, CASE WHEN CAST(('0x' || substr(md5(id), 1, 8)) AS UBIGINT) % 5 < 3 THEN label
+                     ELSE CAST(CAST(('0x' || substr(md5(id), 1, 8)) AS UBIGINT) % 4 AS DOUBLE) END AS prediction
+  FROM ({rows})
+)
+SELECT count(*) AS rows, count(*) FILTER (WHERE label = prediction) AS correct,
+       count(*) FILTER (WHERE label = prediction) / count(*) AS accuracy
+FROM p
+""".format(rows=_MODEL_ROWS_SQL)
+
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return ml.model_rows(read_table(spark, root, "vehicle_readings"))

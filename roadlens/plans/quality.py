@@ -14,6 +14,20 @@ from roadlens.sources.csv_archive import append_csv, read_csv_feed
 from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import read_table
 from roadlens.sources.weather_csv import OUTPUT_COLUMNS, parse_weather_lines
+from roadlens.plans.reports import ISO_EVENT_TIME_SQL
+
+# Reference SQL (DuckDB dialect) for two of the flat-feed jobs.
+DEDUPE_VEHICLE_READINGS_SQL = "SELECT DISTINCT * FROM vehicle_readings"
+
+LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(
+    """
+    SELECT '{feed}' AS feed, CAST(et AS DATE) AS day, count(*) AS rows,
+           count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(et) > 3600000000) AS late,
+           CAST(trunc(max(epoch_us(received_at) - epoch_us(et)) / 1000000) AS BIGINT) AS max_delay_s
+    FROM (SELECT received_at, {et} AS et FROM {table}) WHERE et IS NOT NULL GROUP BY 1, 2
+    """.format(feed=feed, table=table, et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+    for feed, table in FLAT_TABLES.items()
+)
 
 
 def _flat_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -14,6 +14,66 @@ from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import read_table
 from roadlens.sources.weather_csv import grid_records
 
+# Reference SQL (DuckDB dialect, tables as views by name) stating what some
+# reports return; tests compare the Spark jobs with it.
+
+# Zoneless ISO event-time text to a timestamp, null for anything else.
+ISO_EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?') "
+    "THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END"
+)
+
+AVG_SPEED_BY_DIRECTION_SQL = """
+SELECT direction, avg(CAST(speed AS FLOAT)) AS avg_speed
+FROM vehicle_readings GROUP BY direction
+"""
+
+AVG_COUNT_BY_CAMERA_SQL = """
+SELECT camera_id, avg(vehicle_count) AS avg_vehicle_count
+FROM traffic_counts GROUP BY camera_id
+"""
+
+INCIDENTS_BY_STATUS_SQL = """
+SELECT status, count(*) AS n FROM emergency_reports GROUP BY status
+"""
+
+GPS_DENSITY_GRID_SQL = """
+SELECT CAST(floor(longitude) AS DOUBLE) AS longitude, CAST(floor(latitude) AS DOUBLE) AS latitude, count(*) AS n
+FROM gps_fixes
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+GROUP BY 1, 2
+"""
+
+INCIDENT_TYPE_STATUS_ROLLUP_SQL = """
+SELECT CASE GROUPING(type, status) WHEN 0 THEN 'type_status' WHEN 1 THEN 'type' ELSE 'total' END AS level,
+       type, status, count(*) AS n
+FROM emergency_reports GROUP BY ROLLUP (type, status)
+"""
+
+TOP_CAMERAS_BY_VOLUME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, camera_id) AS INTEGER) AS rank, camera_id, total
+FROM (SELECT camera_id, CAST(sum(vehicle_count) AS BIGINT) AS total FROM traffic_counts GROUP BY camera_id)
+ORDER BY rank LIMIT 20
+"""
+
+VEHICLE_DAILY_SUMMARY_SQL = """
+WITH r AS (
+  SELECT vehicle_id, speed, {et} AS event_time FROM (SELECT DISTINCT * FROM vehicle_readings)
+)
+SELECT vehicle_id, CAST(event_time AS DATE) AS day, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(speed) THEN speed END) AS avg_speed,
+       max(CASE WHEN NOT isnan(speed) THEN speed END) AS max_speed,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM r WHERE event_time IS NOT NULL GROUP BY 1, 2
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
+CAMERA_HOURLY_VOLUME_SQL = """
+WITH t AS (SELECT camera_id, vehicle_count, {et} AS event_time FROM traffic_counts)
+SELECT camera_id, date_trunc('hour', event_time) AS hour_start, CAST(sum(vehicle_count) AS BIGINT) AS total,
+       count(*) AS readings, sum(vehicle_count) / count(*) AS avg_count
+FROM t WHERE event_time IS NOT NULL AND vehicle_count IS NOT NULL GROUP BY 1, 2
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
 
 def avg_speed_by_direction(spark: SparkSession, root: str) -> DataFrame:
     """Mean float-narrowed speed per compass direction over the flat vehicle feed."""
