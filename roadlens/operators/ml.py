@@ -22,7 +22,8 @@ SPLIT_SEED = 123
 
 def fuel_code(fuel: Column) -> Column:
     """Alphabetical code of a known fuel type (Diesel 0 .. Petrol 3), null otherwise."""
-    return (F.array_position(F.array(*[F.lit(f) for f in FUEL_TYPES]), fuel) - 1).cast("int")
+    pos = F.array_position(F.array(*[F.lit(f) for f in FUEL_TYPES]), fuel)
+    return F.when(pos > 0, (pos - 1).cast("int"))
 
 
 def fuel_name(code: Column) -> Column:
