@@ -10,15 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.ids import content_uuid
+from roadlens.functions.ids import content_uuid, uuid_from_text
 from roadlens.functions.numeric import narrow_float
 from roadlens.functions.timefmt import iso_text, parse_event_time
 from roadlens.schemas import FLAT_WIRE_FIELDS, TOPICS
 
-# Engine names of wire fields that are not already snake_case.
-ENGINE_NAMES = {"timestamp": "event_time", "fuelType": "fuel_type", "type": "incident_type"}
-
-
 def typed_vehicle_readings(vehicle: DataFrame) -> DataFrame:
     """Flat vehicle feed with parsed event time, speed narrowed to float and snake_case names.
 
@@ -104,3 +100,66 @@ def publish_flat_feeds(feeds: dict[str, DataFrame], topics: dict[str, str] | Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Supply absent attributes: nulls become the default, missing columns are added with it."""
+    out = df
+    for name, value in defaults.items():
+        if name in df.columns:
+            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
+        else:
+            out = out.withColumn(name, F.lit(value))
+    return out
+
+
+def assign_ids(df: DataFrame, name: str = "id", keys: list[str] | None = None) -> DataFrame:
+    """Give each row a UUID-shaped id: random, or repeatable from the content of ``keys``."""
+    return df.withColumn(name, content_uuid(*keys) if keys else F.expr("uuid()"))
+
+
+def locations_to_pair(df: DataFrame, lat: str = "latitude", lon: str = "longitude", out: str = "location") -> DataFrame:
+    """Two coordinate columns to the wire pair ``[latitude, longitude]``."""
+    return df.withColumn(out, F.when(F.col(lat).isNotNull() | F.col(lon).isNotNull(), F.array(F.col(lat), F.col(lon)))).drop(lat, lon)
+
+
+def pair_to_locations(df: DataFrame, col: str = "location") -> DataFrame:
+    """The wire pair back to two columns; a short or null pair gives nulls."""
+    whole = F.size(F.col(col)) >= 2
+    return df.withColumn("latitude", F.when(whole, F.col(col)[0])).withColumn(
+        "longitude", F.when(whole, F.col(col)[1])
+    ).drop(col)
+
+
+def dict_text_to_locations(df: DataFrame, col: str = "location") -> DataFrame:
+    """Location written as dict text ``{'latitude': x, 'longitude': y}`` to two columns."""
+    loc = F.from_json(F.col(col), "latitude double, longitude double", {"allowSingleQuotes": "true"})
+    return df.withColumn("_loc", loc).withColumn("latitude", F.col("_loc.latitude")).withColumn(
+        "longitude", F.col("_loc.longitude")
+    ).drop("_loc", col)
+
+
+# Fields of each message feed taken from a wide tick row (engine names).
+TICK_FEEDS = {
+    "vehicle_data": ["vehicle_id", "event_time", "latitude", "longitude", "speed", "direction", "make", "model", "year", "fuel_type"],
+    "gps_data": ["vehicle_id", "event_time", "speed", "direction", "vehicle_type"],
+    "traffic_data": ["vehicle_id", "camera_id", "latitude", "longitude", "event_time", "snapshot"],
+    "weather_data": ["vehicle_id", "latitude", "longitude", "event_time", "temperature", "weather_condition",
+                     "precipitation", "wind_speed", "humidity", "air_quality_index"],
+    "emergency_data": ["vehicle_id", "incident_id", "incident_type", "event_time", "latitude", "longitude", "status", "description"],
+}
+
+
+def split_feeds(ticks: DataFrame, id_keys: tuple[str, ...] = ("vehicle_id", "event_time")) -> dict[str, DataFrame]:
+    """Split wide tick rows into the five message feeds.
+
+    Every feed keeps vehicle and time, all but GPS keep the position, and each
+    record gets its own repeatable id from the tick key and the topic. Columns
+    a tick lacks come out null.
+    """
+    out = {}
+    for topic, cols in TICK_FEEDS.items():
+        sel = [F.col(c) if c in ticks.columns else F.lit(None).alias(c) for c in cols]
+        key = F.concat_ws(":", F.lit(topic), *[F.col(k).cast("string") for k in id_keys])
+        out[topic] = ticks.select(uuid_from_text(key).alias("id"), *sel)
+    return out

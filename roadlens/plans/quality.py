@@ -104,11 +104,25 @@ def encode_vehicle_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_records(spark: SparkSession, records: DataFrame, sink: str) -> DataFrame:
-    """Write broker records into one folder per topic under ``sink``; return them as stored."""
+    """Write broker records into one folder per topic under ``sink``; return them as stored.
+
+    A sink of the form ``kafka://host:port[,host:port]`` sends them to the
+    broker instead (needs Spark's Kafka connector on the classpath) and returns
+    the records sent.
+    """
+    if sink.startswith("kafka://"):
+        write_to_kafka(records, sink[len("kafka://"):])
+        return records.select("topic", "key", "value")
     write_table(records, sink, partition_by=["topic"], mode="append")
     return spark.read.parquet(sink).select("topic", "key", "value")
 
 
+def write_to_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Send (topic, key, value) records to Kafka; keys and values as UTF-8 bytes."""
+    out = records.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+
+
 def publish_flat_feeds(spark: SparkSession, root: str, topics: dict[str, str] | None = None) -> DataFrame:
     """Encode the four flat feeds as broker records, one topic per feed (names overridable)."""
     frames = {feed: read_table(spark, root, table) for feed, table in FLAT_TABLES.items()}
