@@ -30,8 +30,12 @@ JOURNEY_COLUMNS = ["journey_id", "vehicle_id", "origin_latitude", "origin_longit
 
 
 def legs_once(legs: DataFrame) -> DataFrame:
-    """One leg per (journey_id, seq); repeats are identical copies."""
-    return legs.dropDuplicates(["journey_id", "seq"])
+    """One leg per (journey_id, seq); repeats are identical copies.
+
+    Legs are shuffled once by journey: the de-duplication, the join with the
+    plans and every per-journey window then reuse that partitioning.
+    """
+    return legs.repartition("journey_id").dropDuplicates(["journey_id", "seq"])
 
 
 def _arrived_axis(pos: Column, origin: Column, dest: Column) -> Column:

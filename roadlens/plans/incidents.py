@@ -23,6 +23,38 @@ FROM r WHERE event_time IS NOT NULL GROUP BY incident_id
 HAVING min(CASE WHEN status = 'Resolved' THEN event_time END) IS NOT NULL
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
+# Reference SQL (DuckDB dialect): sessions by a plain per-vehicle window.
+VEHICLE_GPS_SESSIONS_SQL = """
+WITH f AS (
+  SELECT vehicle_id, speed, {et} AS event_time FROM (SELECT DISTINCT * FROM gps_fixes)
+), l AS (
+  SELECT *, lag(event_time) OVER (PARTITION BY vehicle_id ORDER BY event_time) AS prev FROM f WHERE event_time IS NOT NULL
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY vehicle_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+  FROM l
+)
+SELECT vehicle_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS fixes, avg(speed) AS avg_speed
+FROM s GROUP BY vehicle_id, sid
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
+# Reference SQL (DuckDB dialect): the as-of match by brute force over each vehicle's fixes.
+READING_GPS_ASOF_SQL = """
+WITH r AS (
+  SELECT DISTINCT id, vehicle_id, {et} AS event_time FROM vehicle_readings
+), g AS (
+  SELECT vehicle_id, {et} AS gps_time, latitude, longitude, speed FROM gps_fixes
+), c AS (
+  SELECT r.id, r.vehicle_id, r.event_time, g.gps_time, g.latitude, g.longitude, g.speed,
+         row_number() OVER (PARTITION BY r.id ORDER BY g.gps_time DESC NULLS LAST, g.speed DESC NULLS LAST,
+                            g.latitude DESC NULLS LAST, g.longitude DESC NULLS LAST) AS rn
+  FROM r LEFT JOIN g ON r.vehicle_id = g.vehicle_id AND g.gps_time IS NOT NULL AND g.gps_time <= r.event_time
+  WHERE r.event_time IS NOT NULL
+)
+SELECT id, vehicle_id, event_time, gps_time, latitude AS gps_latitude, longitude AS gps_longitude, speed AS gps_speed
+FROM c WHERE rn = 1
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
 
 def incident_resolution_times(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from first report to first 'Resolved' report, per resolved incident."""
@@ -56,11 +88,10 @@ def incident_latest_status(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_gps_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Driving sessions per vehicle: fixes separated by more than ``gap_minutes`` start a new one."""
-    gps = read_table(spark, root, "gps_fixes").dropDuplicates()
-    fixes = gps.select("vehicle_id", "speed", parse_event_time("timestamp").alias("event_time")).where(
-        F.col("event_time").isNotNull()
-    )
-    s = sessionize(fixes, "vehicle_id", "event_time", gap_minutes * 60)
+    gps = read_table(spark, root, "gps_fixes")
+    fixes = gps.withColumn("event_time", parse_event_time("timestamp")).where(F.col("event_time").isNotNull())
+    # Exact repeats count once; they are dropped on the session shuffle itself.
+    s = sessionize(fixes, "vehicle_id", "event_time", gap_minutes * 60, dedupe=True)
     return s.groupBy("vehicle_id", "session_start").agg(
         F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("fixes"), F.avg("speed").alias("avg_speed")
     )
