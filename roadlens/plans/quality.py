@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.timefmt import parse_event_time
@@ -48,29 +48,27 @@ def ingest_flat_feeds(spark: SparkSession, feeds: dict[str, DataFrame], target:
     """Validate, de-duplicate and write the flat feeds under ``target``; return counts per feed.
 
     Writes ``<target>/<feed>`` (typed rows, exact repeats removed, event time
-    parsed, snake_case names) and ``<target>/quarantine`` (rejected rows as
-    JSON with their feed). Tables are overwritten, so a rerun over the same
-    input leaves them unchanged.
+    parsed, snake_case names) and ``<target>/quarantine/feed=<feed>`` (rejected
+    rows as JSON). Tables are overwritten, so a rerun over the same input
+    leaves them unchanged. Input and reject counts are observed while the
+    typed table is written, so they cost no extra pass over the feed.
     """
     counts = []
-    quarantine = None
     for feed, df in feeds.items():
         marked = df.withColumn("_ok", parse_event_time("timestamp").isNotNull())
-        typed = ops.typed_flat_feed(marked.where("_ok").drop("_ok")).dropDuplicates()
+        seen = Observation(f"ingest_{feed}")
+        observed = marked.observe(
+            seen, F.count(F.lit(1)).alias("rows_in"), F.count(F.when(~F.col("_ok"), 1)).alias("rejected")
+        )
+        typed = ops.typed_flat_feed(observed.where("_ok").drop("_ok")).dropDuplicates()
         write_table(typed, f"{target}/{feed}")
         rej = marked.where(~F.col("_ok")).drop("_ok")
-        rej = rej.select(F.lit(feed).alias("feed"), F.to_json(F.struct(*rej.columns), {"ignoreNullFields": "false"}).alias("record"))
-        quarantine = rej if quarantine is None else quarantine.unionByName(rej)
-        c = marked.agg(F.count(F.lit(1)).alias("rows_in"), F.count(F.when(~F.col("_ok"), 1)).alias("rejected"))
+        rej = rej.select(F.to_json(F.struct(*rej.columns), {"ignoreNullFields": "false"}).alias("record"))
+        write_table(rej, f"{target}/quarantine/feed={feed}")
         written = spark.read.parquet(f"{target}/{feed}").count()
-        counts.append(c.select(F.lit(feed).alias("feed"), "rows_in", "rejected", F.lit(written).cast("bigint").alias("written")))
-    write_table(quarantine, f"{target}/quarantine")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select(
-        "feed", "rows_in", "rejected", (F.col("rows_in") - F.col("rejected") - F.col("written")).alias("repeats"), "written"
-    )
+        m = seen.get
+        counts.append((feed, int(m["rows_in"]), int(m["rejected"]), int(m["rows_in"]) - int(m["rejected"]) - written, written))
+    return spark.createDataFrame(counts, "feed string, rows_in bigint, rejected bigint, repeats bigint, written bigint")
 
 
 def flat_feed_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -59,7 +59,7 @@ def test_flat_ingest_counts_and_rerun(spark, scratch):
     ingest_flat_feeds(spark, frames, scratch).collect()
     again = spark.read.parquet(f"{scratch}/vehicle")
     assert_same_rows(again, [tuple(r) for r in table], again.columns, rel=0, abs_=0)
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
+    assert spark.read.parquet(f"{scratch}/quarantine").where("feed = 'vehicle'").count() == 2
 
 
 def test_incident_merge_rerun_leaves_state_unchanged(spark, scratch):
