@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -78,6 +78,24 @@ def incident_latest_status(emergency: DataFrame) -> DataFrame:
     return state_rows(incident_states(usable_reports(emergency)))
 
 
+def incident_status_transitions(emergency: DataFrame) -> DataFrame:
+    """Moves between consecutive statuses of each incident, counted per incident type.
+
+    Each incident's usable reports (exact repeats once) are ordered as the
+    state is: event time, then arrival, then status progression. ``backward``
+    marks a move to an earlier status, i.e. reports that arrived out of order
+    or a status that was reopened. An incident has a handful of reports, so
+    the per-incident window stays small.
+    """
+    r = usable_reports(emergency).dropDuplicates(["report_key"])
+    w = Window.partitionBy("incident_id").orderBy("event_time", "received_at", "rank", "report_key")
+    r = r.select("type", "status", "rank", F.lag("status").over(w).alias("prev"), F.lag("rank").over(w).alias("prev_rank"))
+    moves = r.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("status")))
+    return moves.groupBy("type", F.col("prev").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.first(F.col("rank") < F.col("prev_rank")).alias("backward")
+    )
+
+
 def incident_resolution_times(emergency: DataFrame) -> DataFrame:
     """Minutes from each incident's first report to its first 'Resolved' report."""
     r = emergency.select("incident_id", "status", parse_event_time("timestamp").alias("event_time")).where(

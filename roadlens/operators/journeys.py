@@ -155,6 +155,22 @@ def route_waypoints(journeys: DataFrame) -> DataFrame:
     return w.select("journey_id", F.col("k").cast("int").alias("k"), lat.alias("latitude"), lon.alias("longitude"))
 
 
+def journey_plan_deviation(journeys: DataFrame, legs: DataFrame) -> DataFrame:
+    """Distance of each kept tick from the planned waypoint of the same step.
+
+    Tick k is compared with waypoint k of the plan; ticks beyond the planned
+    number of steps have no waypoint and get a null deviation.
+    """
+    t = kept_ticks(journeys, legs).select("journey_id", "seq", "latitude", "longitude")
+    w = route_waypoints(journeys).select(
+        "journey_id", F.col("k").cast("bigint").alias("seq"), F.col("latitude").alias("plan_latitude"),
+        F.col("longitude").alias("plan_longitude"),
+    )
+    j = t.join(w, ["journey_id", "seq"], "left")
+    d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("plan_latitude"), F.col("plan_longitude"))
+    return j.select("journey_id", "seq", "latitude", "longitude", "plan_latitude", "plan_longitude", d.alias("deviation_km"))
+
+
 # Message layouts the journey publisher emits per tick; measures it cannot
 # know from the legs are left null.
 _PUBLISH_TOPICS = ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data"]

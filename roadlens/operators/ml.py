@@ -44,6 +44,29 @@ def encode_category(df: DataFrame, col: str, out: str) -> DataFrame:
     return coded.withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
 
 
+def vehicle_fuel_consistency(vehicle: DataFrame) -> DataFrame:
+    """Per vehicle over distinct records: fuel types reported, the most frequent one and its share.
+
+    Counts per (vehicle, fuel type) are aggregated first, so the second step
+    sees one row per fuel type of a vehicle, however many readings it has.
+    Ties for the most frequent type go to the alphabetically first.
+    """
+    v = vehicle.select("id", "vehicle_id", "fuelType").dropDuplicates(["id"])
+    per = v.groupBy("vehicle_id", "fuelType").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("fuelType").isNotNull()
+    g = per.groupBy("vehicle_id").agg(
+        F.sum("n").alias("readings"),
+        F.count(F.when(known, 1)).alias("fuel_types"),
+        F.min_by(F.when(known, F.col("fuelType")), F.when(known, F.struct(-F.col("n"), F.col("fuelType")))).alias("main_fuel_type"),
+        F.max(F.when(known, F.col("n"))).alias("_main_n"),
+        F.sum(F.when(known, F.col("n"))).alias("_known"),
+    )
+    return g.select(
+        "vehicle_id", "readings", "fuel_types", "main_fuel_type",
+        (F.col("_main_n") / F.col("_known")).alias("main_share"),
+    )
+
+
 def model_rows(vehicle: DataFrame) -> DataFrame:
     """One row per distinct record id usable for training: known fuel type and finite features.
 

@@ -120,6 +120,15 @@ def camera_hourly_volume(traffic: DataFrame) -> DataFrame:
     return g.withColumn("avg_count", F.col("total") / F.col("readings"))
 
 
+def camera_rush_hour_profile(traffic: DataFrame) -> DataFrame:
+    """Vehicles seen per camera and hour of day (0-23) of event time, over all days."""
+    rows = _traffic_with_time(traffic)
+    g = rows.groupBy("camera_id", F.hour("event_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("vehicle_count").cast("bigint").alias("total")
+    )
+    return g.withColumn("avg_count", F.col("total") / F.col("readings"))
+
+
 def camera_sliding_volume(traffic: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Vehicles seen per camera in sliding event-time windows (default 1 hour every 15 minutes)."""
     rows = _traffic_with_time(traffic)

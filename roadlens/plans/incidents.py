@@ -61,6 +61,11 @@ def incident_resolution_times(spark: SparkSession, root: str) -> DataFrame:
     return ops.incident_resolution_times(read_table(spark, root, "emergency_reports"))
 
 
+def incident_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status moves per incident type, with backward moves flagged."""
+    return ops.incident_status_transitions(read_table(spark, root, "emergency_reports"))
+
+
 def incidents_near_cameras(spark: SparkSession, root: str) -> DataFrame:
     """Incident and camera pairs within 2 km."""
     return ops.incidents_near_cameras(read_table(spark, root, "emergency_reports"), read_table(spark, root, "traffic_counts"))

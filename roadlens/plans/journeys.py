@@ -60,6 +60,11 @@ def journey_distance(spark: SparkSession, root: str) -> DataFrame:
     return ops.journey_distance(*_inputs(spark, root))
 
 
+def journey_plan_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of every kept tick from its planned waypoint."""
+    return ops.journey_plan_deviation(*_inputs(spark, root))
+
+
 def write_journey_tracks(spark: SparkSession, journeys: DataFrame, legs: DataFrame, path: str) -> DataFrame:
     """Write the kept tracks partitioned by journey start day; return the written table."""
     write_table(ops.journey_tracks(journeys, legs), path, partition_by=["start_day"])

@@ -47,6 +47,11 @@ def encode_fuel_type(spark: SparkSession, root: str) -> DataFrame:
     return ml.encode_category(v, "fuel_type", "fuel_code").select("id", "fuel_type", "fuel_code")
 
 
+def vehicle_fuel_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle: fuel types reported, the most frequent one and its share."""
+    return ml.vehicle_fuel_consistency(read_table(spark, root, "vehicle_readings"))
+
+
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Feature array [speed, latitude, longitude] and label code per model row."""
     r = _rows(spark, root)

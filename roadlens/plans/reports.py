@@ -135,6 +135,11 @@ def camera_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     return summaries.camera_hourly_volume(read_table(spark, root, "traffic_counts"))
 
 
+def camera_rush_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles seen per camera and hour of day."""
+    return summaries.camera_rush_hour_profile(read_table(spark, root, "traffic_counts"))
+
+
 def camera_sliding_volume(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles seen per camera in one-hour windows sliding by 15 minutes."""
     return summaries.camera_sliding_volume(read_table(spark, root, "traffic_counts"))
