@@ -14,4 +14,6 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # Clamp rounding overshoot above 1; unlike least(), this keeps a null input null.
+    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
