@@ -93,7 +93,7 @@ def incident_latest_status(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_gps_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Driving sessions per vehicle: fixes separated by more than ``gap_minutes`` start a new one."""
-    gps = read_table(spark, root, "gps_fixes")
+    gps = read_table(spark, root, "gps_fixes", spread=True)
     fixes = gps.withColumn("event_time", parse_event_time("timestamp")).where(F.col("event_time").isNotNull())
     # Exact repeats count once; they are dropped on the session shuffle itself.
     s = sessionize(fixes, "vehicle_id", "event_time", gap_minutes * 60, dedupe=True)
@@ -105,12 +105,12 @@ def vehicle_gps_sessions(spark: SparkSession, root: str, gap_minutes: int = 30)
 def reading_gps_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle reading with the same vehicle's latest GPS fix at or before its event time."""
     readings = (
-        read_table(spark, root, "vehicle_readings")
+        read_table(spark, root, "vehicle_readings", spread=True)
         .select("id", "vehicle_id", parse_event_time("timestamp").alias("event_time"))
         .dropDuplicates(["id"])
         .where(F.col("event_time").isNotNull())
     )
-    fixes = read_table(spark, root, "gps_fixes").select(
+    fixes = read_table(spark, root, "gps_fixes", spread=True).select(
         "vehicle_id", parse_event_time("timestamp").alias("event_time"), "latitude", "longitude", "speed"
     ).where(F.col("event_time").isNotNull())
     order = [F.col("speed").alias("speed"), F.col("latitude").alias("latitude"), F.col("longitude").alias("longitude")]

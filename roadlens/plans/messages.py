@@ -12,7 +12,8 @@ TABLE = "telemetry_messages"
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TABLE)
+    # Every job here parses JSON per record, so a narrow table is spread over all cores first.
+    return read_table(spark, root, TABLE, spread=True)
 
 
 def vehicle_messages_typed(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(
 
 
 def _flat_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {feed: read_table(spark, root, table) for feed, table in FLAT_TABLES.items()}
+    return {feed: read_table(spark, root, table, spread=True) for feed, table in FLAT_TABLES.items()}
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +83,7 @@ def typed_vehicle_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def iso_event_times(spark: SparkSession, root: str) -> DataFrame:
     """Event time of every vehicle record and its six-digit ISO text."""
-    return feeds.iso_event_times(read_table(spark, root, "vehicle_readings"))
+    return feeds.iso_event_times(read_table(spark, root, "vehicle_readings", spread=True))
 
 
 def stable_record_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -157,4 +157,4 @@ def ingest_weather_archive(spark: SparkSession, lines: DataFrame, target: str) -
 
 def weather_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse the mixed-layout weather archive lines into one typed table."""
-    return ingest_weather_archive(spark, read_table(spark, root, "weather_csv_lines"), run_dir(spark, "weather_ingest"))
+    return ingest_weather_archive(spark, read_table(spark, root, "weather_csv_lines", spread=True), run_dir(spark, "weather_ingest"))

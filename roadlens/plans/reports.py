@@ -92,7 +92,7 @@ def incidents_by_status(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_humidity_grid(spark: SparkSession, root: str) -> DataFrame:
     """Weather archive records (both layouts) per 5-degree x 10-point cell."""
-    return summaries.temperature_humidity_grid(grid_records(read_table(spark, root, "weather_csv_lines")))
+    return summaries.temperature_humidity_grid(grid_records(read_table(spark, root, "weather_csv_lines", spread=True)))
 
 
 def gps_density_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -117,12 +117,12 @@ def speed_and_camera_report(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per vehicle and event day: readings, mean and max speed, first and last time."""
-    return summaries.vehicle_daily_summary(read_table(spark, root, "vehicle_readings"))
+    return summaries.vehicle_daily_summary(read_table(spark, root, "vehicle_readings", spread=True))
 
 
 def hourly_speed_by_direction(spark: SparkSession, root: str) -> DataFrame:
     """Mean speed per direction per event-time hour."""
-    return summaries.hourly_speed_by_direction(read_table(spark, root, "vehicle_readings"))
+    return summaries.hourly_speed_by_direction(read_table(spark, root, "vehicle_readings", spread=True))
 
 
 def incident_type_status_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -132,17 +132,17 @@ def incident_type_status_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def camera_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles seen per camera per event-time hour."""
-    return summaries.camera_hourly_volume(read_table(spark, root, "traffic_counts"))
+    return summaries.camera_hourly_volume(read_table(spark, root, "traffic_counts", spread=True))
 
 
 def camera_rush_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles seen per camera and hour of day."""
-    return summaries.camera_rush_hour_profile(read_table(spark, root, "traffic_counts"))
+    return summaries.camera_rush_hour_profile(read_table(spark, root, "traffic_counts", spread=True))
 
 
 def camera_sliding_volume(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles seen per camera in one-hour windows sliding by 15 minutes."""
-    return summaries.camera_sliding_volume(read_table(spark, root, "traffic_counts"))
+    return summaries.camera_sliding_volume(read_table(spark, root, "traffic_counts", spread=True))
 
 
 def top_cameras_by_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table; Catalyst prunes columns and pushes filters into the scan.
+
+    With ``spread``, a table that scans as fewer partitions than the cluster
+    has task slots (one large file, one row group) is redistributed first, so
+    per-row parsing that follows runs on every core. Large tables made of
+    many files already scan wide and are left as they are.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread_narrow(df) if spread else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism if it has fewer partitions."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
