@@ -9,7 +9,7 @@ from roadlens.functions.timefmt import parse_event_time
 from roadlens.operators import incidents as ops
 from roadlens.operators.sequences import asof_latest, sessionize
 from roadlens.session import run_dir
-from roadlens.sources.state_table import StateTable
+from roadlens.sources.state_table import BucketedStateTable
 from roadlens.sources.tables import read_table
 from roadlens.plans.reports import ISO_EVENT_TIME_SQL
 
@@ -75,13 +75,11 @@ def merge_incident_reports(spark: SparkSession, emergency: DataFrame, state_path
     """Merge status reports into the incident state table at ``state_path``; return the new state rows.
 
     New incidents are inserted and changed ones updated; merging the same
-    reports again leaves the table unchanged.
+    reports again leaves the table unchanged. Only the hash buckets of the
+    incidents in ``emergency`` are rewritten.
     """
-    table = StateTable(spark, state_path)
-    batch = ops.incident_states(ops.usable_reports(emergency))
-    current = table.read()
-    merged = batch if current is None else ops.merge_states(current, batch)
-    table.commit(merged)
+    table = BucketedStateTable(spark, state_path, "incident_id")
+    table.merge(ops.incident_states(ops.usable_reports(emergency)), ops.merge_states)
     return ops.state_rows(table.read())
 
 

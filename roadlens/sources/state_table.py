@@ -1,4 +1,4 @@
-"""A versioned table that a job can read, merge into and replace.
+"""Versioned tables that a job can read, merge into and replace.
 
 Spark cannot overwrite a folder it is reading from, so each commit writes a
 new version folder ``v=<n>`` and marks it complete with Spark's ``_SUCCESS``
@@ -8,7 +8,10 @@ invisible and a rerun of the same merge produce an equal table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.sources.sinks import list_dirs, path_exists
 
@@ -37,3 +40,89 @@ class StateTable:
         nxt = (v[-1] + 1) if v else 0
         df.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
         return nxt
+
+
+class BucketedStateTable:
+    """A keyed state table that a merge rewrites only where a batch touches it.
+
+    Rows are spread over ``buckets`` hash buckets of the key. Each commit
+    writes new versions of the touched buckets only (``data/v=<n>/bucket=<b>``)
+    and then a manifest naming the current version of every bucket
+    (``_manifest/<n>.json``, a new file per commit). Readers follow the newest
+    manifest, so a commit becomes visible at once and a failed one not at
+    all; a replayed merge writes an equal next version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    # -- manifest -------------------------------------------------------------
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def manifest(self) -> tuple[int, dict[int, int]]:
+        """(version, {bucket: version of its data}) of the newest commit; (-1, {}) when empty."""
+        jvm, fs = self._fs()
+        mdir = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest")
+        if not fs.exists(mdir):
+            return -1, {}
+        names = [s.getPath().getName() for s in fs.listStatus(mdir)]
+        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+        if not versions:
+            return -1, {}
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/{versions[-1]}.json"))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        doc = json.loads(text)
+        return int(doc["version"]), {int(b): int(v) for b, v in doc["buckets"].items()}
+
+    def _write_manifest(self, version: int, buckets: dict[int, int]) -> None:
+        jvm, fs = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/{version}.json"), False)
+        try:
+            out.write(bytearray(json.dumps({"version": version, "buckets": {str(b): v for b, v in sorted(buckets.items())}}).encode()))
+        finally:
+            out.close()
+
+    # -- data -----------------------------------------------------------------
+    def bucket_of(self, key_col) -> Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def _paths(self, buckets: dict[int, int], only=None) -> list[str]:
+        return [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(buckets.items()) if only is None or b in only]
+
+    def read(self, only: set[int] | None = None) -> DataFrame | None:
+        """Current rows (of the ``only`` buckets when given); None when there are none."""
+        _, buckets = self.manifest()
+        paths = self._paths(buckets, only)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, batch: DataFrame, merge_fn) -> int:
+        """Merge ``batch`` (same columns as the table) into the buckets it touches; returns the version.
+
+        ``merge_fn(current, batch)`` combines current rows of the touched
+        buckets with the batch; it must be idempotent for replays to be no-ops.
+        """
+        version, buckets = self.manifest()
+        b = batch.withColumn("_bucket", self.bucket_of(F.col(self.key))).persist()
+        try:
+            touched = {r[0] for r in b.select("_bucket").distinct().collect()}
+            if not touched:
+                return version
+            current = self.read(only=touched & set(buckets))
+            new = b.drop("_bucket") if current is None else merge_fn(current, b.drop("_bucket"))
+            nxt = version + 1
+            out = new.withColumn("bucket", self.bucket_of(F.col(self.key)))
+            out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/v={nxt}")
+            buckets.update({t: nxt for t in touched})
+            self._write_manifest(nxt, buckets)
+            return nxt
+        finally:
+            b.unpersist()

@@ -25,7 +25,7 @@ from roadlens.operators import incidents as inc
 from roadlens.operators import summaries
 from roadlens.session import ship_package
 from roadlens.sources.messages import typed_fields, with_document
-from roadlens.sources.state_table import StateTable
+from roadlens.sources.state_table import BucketedStateTable, StateTable
 from roadlens.sources.weather_csv import OUTPUT_COLUMNS, grid_records, parse_weather_lines
 from roadlens.streaming.runner import start
 
@@ -123,16 +123,16 @@ def incident_status_totals(emergency: DataFrame, table: str, checkpoint: str, **
     return start(totals.writeStream.outputMode("complete").foreachBatch(_replace_totals(table)), checkpoint, **trigger)
 
 
-def incident_upsert(emergency: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Merge each batch of status reports into the incident state table."""
+def incident_upsert(emergency: DataFrame, table: str, checkpoint: str, buckets: int = 64, **trigger) -> StreamingQuery:
+    """Merge each batch of status reports into the incident state table.
+
+    The table is bucketed by incident id; a batch rewrites only the buckets
+    of the incidents it carries.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = StateTable(spark, table)
-        update = inc.incident_states(inc.usable_reports(batch))
-        current = state.read()
-        merged = update if current is None else inc.merge_states(current, update)
-        state.commit(merged)
+        state = BucketedStateTable(batch.sparkSession, table, "incident_id", buckets)
+        state.merge(inc.incident_states(inc.usable_reports(batch)), inc.merge_states)
 
     return start(emergency.writeStream.foreachBatch(merge), checkpoint, **trigger)
 

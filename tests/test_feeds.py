@@ -92,3 +92,19 @@ def test_publish_flat_feeds_keys(spark):
     assert {r.topic for r in out} == {"fixes"}
     assert out[0].key == out[1].key != out[2].key
     assert json.loads(out[2].value) == {"vehicle_id": "v", "timestamp": "t", "latitude": 1.0, "longitude": 2.0, "speed": None}
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark, scratch):
+    from roadlens.sources.state_table import BucketedStateTable
+
+    t = BucketedStateTable(spark, f"{scratch}/st", "k", buckets=8)
+    keep_max = lambda cur, new: cur.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+    t.merge(spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int"), keep_max)
+    v0, b0 = t.manifest()
+    t.merge(spark.createDataFrame([("k3", 100), ("k3", 5)], "k string, v int"), keep_max)
+    v1, b1 = t.manifest()
+    assert v1 == v0 + 1 and sum(b1[b] != b0[b] for b in b0) == 1
+    rows = {r.k: r.v for r in t.read().collect()}
+    assert len(rows) == 40 and rows["k3"] == 100 and rows["k7"] == 7
+    t.merge(spark.createDataFrame([("k3", 100)], "k string, v int"), keep_max)
+    assert {r.k: r.v for r in t.read().collect()} == rows

@@ -16,7 +16,7 @@ from roadlens.operators import summaries
 from roadlens.plans.streams import message_ingest_counts
 from roadlens.schemas import TOPICS
 from roadlens.sources.messages import decode_valid, with_document
-from roadlens.sources.state_table import StateTable
+from roadlens.sources.state_table import BucketedStateTable, StateTable
 from roadlens.sources.weather_csv import parse_weather_lines, weather_records
 from roadlens.streaming import jobs
 from roadlens.streaming.runner import read_stream, run_to_end
@@ -65,7 +65,7 @@ def test_speed_totals_stream_equals_batch(spark, sf0001, scratch):
 def test_incident_upsert_stream_equals_batch(spark, sf0001, scratch):
     src = os.path.join(sf0001, "emergency_reports.parquet")
     run_twice(spark, f"{scratch}/in", src, 3, lambda s: jobs.incident_upsert(s, f"{scratch}/state", f"{scratch}/ck"))
-    got = inc.state_rows(StateTable(spark, f"{scratch}/state").read())
+    got = inc.state_rows(BucketedStateTable(spark, f"{scratch}/state", "incident_id").read())
     expected = inc.incident_latest_status(spark.read.parquet(src))
     assert_same_rows(got, expected, expected.columns)
 
