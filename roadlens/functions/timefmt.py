@@ -7,15 +7,14 @@ empty text) is not an event time.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A zoneless date-time with an optional fraction of one to six digits.
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+# The epoch as a zoneless literal: no session time zone is involved.
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _col(c) -> Column:
@@ -36,4 +35,14 @@ def iso_text(ts) -> Column:
 
 def epoch_micros_ntz(ts) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp, read as UTC wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+
+
+def utc_wall_clock(ts) -> Column:
+    """A timestamp instant as zoneless UTC wall-clock time, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp instant."""
+    return F.to_date(utc_wall_clock(ts))

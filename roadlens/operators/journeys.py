@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_km
 from roadlens.functions.ids import uuid_from_text
-from roadlens.functions.timefmt import iso_text
+from roadlens.functions.timefmt import iso_text, utc_date, utc_wall_clock
 
 # Exact decimal types: legs carry at most six decimals, plans a handful.
 _LEG_DECIMAL = "decimal(18,6)"
@@ -98,7 +98,7 @@ def journey_tracks(journeys: DataFrame, legs: DataFrame) -> DataFrame:
     """Time-stamped kept track of every journey (plus ``start_day`` for partitioned storage)."""
     return kept_ticks(journeys, legs).select(
         "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude",
-        F.to_date(F.col("start_time")).alias("start_day"),
+        utc_date(F.col("start_time")).alias("start_day"),
     )
 
 
@@ -196,7 +196,7 @@ def journey_messages(journeys: DataFrame, legs: DataFrame, defaults: dict | None
     t = t.withColumn("topic", F.explode(F.array(*[F.lit(x) for x in _PUBLISH_TOPICS])))
     key = uuid_from_text(F.concat_ws(":", F.col("topic"), F.col("journey_id").cast("string"), F.col("seq").cast("string")))
     t = t.withColumn("key", key)
-    ts = iso_text(F.col("event_time").cast("timestamp_ntz"))
+    ts = iso_text(utc_wall_clock(F.col("event_time")))
     loc = F.array(F.col("latitude"), F.col("longitude"))
 
     def lit(name: str) -> Column:
