@@ -180,7 +180,9 @@ def journey_messages(journeys: DataFrame, legs: DataFrame, defaults: dict | None
     """Five broker records per kept tick, one per topic, keyed by a repeatable record id.
 
     Keys derive from (topic, journey_id, seq), so replaying the same journeys
-    yields the same keys and a keyed sink never stores a tick twice. Speed is
+    yields the same keys and a keyed sink never stores a tick twice. Each
+    record also carries ``start_day`` (UTC date of the journey start), the
+    sink's partition next to the topic. Speed is
     the tick's great-circle distance over its gap, in km/h; other attributes
     come from ``defaults`` (make, model, year, fuel_type, vehicle_type,
     camera_id, snapshot, description) or stay null.
@@ -192,7 +194,8 @@ def journey_messages(journeys: DataFrame, legs: DataFrame, defaults: dict | None
     prev_lon = F.coalesce(F.lag("longitude").over(order), F.col("origin_longitude"))
     km = haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"))
     speed = F.when(F.col("gap_s") > 0, km / F.col("gap_s") * F.lit(3600.0))
-    t = t.select("journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", speed.alias("speed"))
+    t = t.select("journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", speed.alias("speed"),
+                 utc_date(F.col("start_time")).alias("start_day"))
     t = t.withColumn("topic", F.explode(F.array(*[F.lit(x) for x in _PUBLISH_TOPICS])))
     key = uuid_from_text(F.concat_ws(":", F.col("topic"), F.col("journey_id").cast("string"), F.col("seq").cast("string")))
     t = t.withColumn("key", key)
@@ -233,5 +236,6 @@ def journey_messages(journeys: DataFrame, legs: DataFrame, defaults: dict | None
         js = F.to_json(body, {"ignoreNullFields": "false"})
         value = F.when(F.col("topic") == topic, js) if value is None else value.when(F.col("topic") == topic, js)
     return t.select(
-        "topic", "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", "key", value.alias("value")
+        "topic", "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", "key", value.alias("value"),
+        "start_day",
     )

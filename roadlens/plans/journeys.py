@@ -77,15 +77,17 @@ def journey_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_journey_messages(spark: SparkSession, journeys: DataFrame, legs: DataFrame, sink: str) -> DataFrame:
-    """Publish five records per kept tick into a topic-partitioned record folder.
+    """Publish five records per kept tick into a record folder partitioned by topic and start day.
 
-    Keys are repeatable, so publishing the same journeys again appends nothing.
+    Keys are repeatable, so publishing the same journeys again appends nothing;
+    the check reads only the start days being published.
     Returns the records of these journeys as stored in the sink.
     """
     records = ops.journey_messages(journeys, legs)
-    append_new_keys(spark, records, sink, ["topic", "key"], partition_by=["topic"])
+    keys = ["topic", "start_day", "key"]
+    append_new_keys(spark, records, sink, keys, partition_by=["topic", "start_day"], prune_on="start_day")
     stored = spark.read.parquet(sink)
-    return records.select("topic", "key").join(stored, ["topic", "key"]).select(
+    return records.select(*keys).join(stored, keys).select(
         "topic", "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", "key", "value"
     )
 

@@ -7,6 +7,7 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -44,16 +45,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> int:
+def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+                    partition_by: list[str] | None = None, prune_on: str | None = None) -> int:
     """Append rows whose ``keys`` are not yet in the table at ``path``; returns rows appended.
 
     The anti-join makes a replay of the same input a no-op, the behaviour of an
-    idempotent producer. ``df`` must carry unique keys.
+    idempotent producer. ``df`` must carry unique keys. With ``prune_on`` (a
+    partition column that is part of the key, such as a day), only the
+    table partitions holding this input's values are read for the check, so
+    the cost follows the input rather than the whole table.
     """
     new = df
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
-        new = df.join(existing, keys, "left_anti")
+        existing = spark.read.parquet(path)
+        if prune_on:
+            values = [r[0] for r in df.select(prune_on).distinct().collect()]
+            existing = existing.where(F.col(prune_on).isin(values))
+        new = df.join(existing.select(*keys), keys, "left_anti")
     new = new.persist()
     try:
         n = new.count()
