@@ -76,6 +76,7 @@ def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     train, model = _fit(spark, root, "logistic_regression")
     try:
         coef = ml.logistic_coefficients(spark, model, train, ml.FEATURES)
+        # One row per class: materialise it before the cached training rows are released.
         return spark.createDataFrame(coef.collect(), coef.schema)
     finally:
         train.unpersist()

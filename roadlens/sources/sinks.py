@@ -59,6 +59,7 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     if path_exists(spark, path):
         existing = spark.read.parquet(path)
         if prune_on:
+            # Partition values (days) of this input: a short list.
             values = [r[0] for r in df.select(prune_on).distinct().collect()]
             existing = existing.where(F.col(prune_on).isin(values))
         new = df.join(existing.select(*keys), keys, "left_anti")

@@ -113,6 +113,7 @@ class BucketedStateTable:
         version, buckets = self.manifest()
         b = batch.withColumn("_bucket", self.bucket_of(F.col(self.key))).persist()
         try:
+            # At most ``buckets`` small integers reach the driver.
             touched = {r[0] for r in b.select("_bucket").distinct().collect()}
             if not touched:
                 return version
