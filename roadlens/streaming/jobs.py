@@ -159,8 +159,10 @@ def camera_windows(traffic: DataFrame, sink: str, checkpoint: str, delay: str =
                    length: str = "1 hour", **trigger) -> StreamingQuery:
     """Vehicles per camera per event-time window, closed once the watermark passes.
 
-    Event time is read as UTC; rows arriving after their window has closed
-    (more than ``delay`` behind the latest event seen) are dropped.
+    Event time is read as UTC. A window is emitted once the watermark (latest
+    event time seen minus ``delay``) passes its end. Rows whose window had
+    already closed by the previous micro-batch are dropped (Spark checks late
+    rows against the watermark the previous batch ended with).
     """
     t = traffic.select(
         "camera_id", "vehicle_count",

@@ -132,3 +132,47 @@ def test_journey_tracker_equals_batch(spark, sf0001, scratch):
     legs = spark.read.parquet(src)
     expected = J.kept_ticks(plans, legs).select("journey_id", "seq", "event_time", "latitude", "longitude")
     assert_same_rows(got, expected, expected.columns, rel=0, abs_=0)
+
+
+def _land_rows(spark, rows, schema, folder, index):
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"part-{index:04d}.parquet")
+    pq.write_table(spark.createDataFrame(rows, schema).toArrow(), path)
+    os.utime(path, (time.time() + index, time.time() + index))
+
+
+def test_camera_windows_close_on_watermark_and_drop_late_rows(spark, scratch):
+    import datetime as dt
+
+    schema = "camera_id string, timestamp string, vehicle_count int, latitude double, longitude double, received_at timestamp"
+    r = dt.datetime(2026, 3, 2)
+    batches = [
+        [("c1", "2026-03-02T10:05:00", 5, None, None, r), ("c1", "2026-03-02T12:30:00", 7, None, None, r)],
+        [("c1", "2026-03-02T14:00:00", 1, None, None, r)],
+        # By now the watermark has passed 11:30: the 09:10 row belongs to a closed window.
+        [("c1", "2026-03-02T09:10:00", 100, None, None, r), ("c1", "2026-03-02T13:30:00", 3, None, None, r)],
+    ]
+    for i, rows in enumerate(batches):
+        _land_rows(spark, rows, schema, f"{scratch}/in", i)
+    q = jobs.camera_windows(read_stream(spark, f"{scratch}/in", 1), f"{scratch}/w", f"{scratch}/ck")
+    run_to_end(q)
+    dropped = sum(s.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for s in p["stateOperators"])
+    got = sorted((r.window_start.hour, r.total, r.readings) for r in spark.read.parquet(f"{scratch}/w").collect())
+    # Windows ending at or before the final watermark (13:00) are emitted; later ones stay open.
+    assert got == [(10, 5, 1), (12, 7, 1)]
+    assert dropped == 1
+
+
+def test_dashboard_panels_use_each_refresh_only(spark, sf0001, scratch):
+    src = os.path.join(sf0001, "emergency_reports.parquet")
+    whole = pq.read_table(src)
+    names = land(whole, f"{scratch}/in", 3)
+    qs = jobs.live_dashboard({"emergency": read_stream(spark, f"{scratch}/in", 1)}, f"{scratch}/p", f"{scratch}/ck")
+    for q in qs:
+        run_to_end(q)
+    panels = spark.read.parquet(f"{scratch}/p/emergency")
+    assert sorted(r.batch_id for r in panels.select("batch_id").distinct().collect()) == [0, 1, 2]
+    for i, name in enumerate(names):
+        expected = summaries.incidents_by_status(spark.read.parquet(name))
+        got = panels.where(f"batch_id = {i}").select(F.col("group_key").alias("status"), F.col("value").cast("long").alias("n"))
+        assert_same_rows(got, expected, ["status", "n"])
