@@ -179,7 +179,7 @@ def camera_windows(traffic: DataFrame, sink: str, checkpoint: str, delay: str =
 
 # --- journeys -----------------------------------------------------------------
 
-TRACK_SCHEMA = "journey_id long, seq long, event_time timestamp, latitude double, longitude double"
+TRACK_SCHEMA = "journey_id long, seq long, event_us long, latitude double, longitude double"
 TRACK_STATE_SCHEMA = "last_seq long, elapsed_s long, dlat_micro long, dlon_micro long, arrived boolean"
 
 
@@ -204,7 +204,7 @@ def _advance_journey(key, frames, state):
     first = pdf.iloc[0]
     o_lat, o_lon = Decimal(repr(float(first["origin_latitude"]))), Decimal(repr(float(first["origin_longitude"])))
     d_lat, d_lon = float(first["dest_latitude"]), float(first["dest_longitude"])
-    start_time = pd.Timestamp(first["start_time"])
+    start_us = int(first["start_us"])
     rows = []
     for leg in pdf.itertuples(index=False):
         if pd.notna(leg.gap_s):
@@ -219,10 +219,10 @@ def _advance_journey(key, frames, state):
         if _reached(Decimal(repr(lat)), o_lat, Decimal(repr(d_lat))) and _reached(Decimal(repr(lon)), o_lon, Decimal(repr(d_lon))):
             arrived = True
             break
-        rows.append((int(key[0]), last_seq, start_time + pd.Timedelta(seconds=elapsed), lat, lon))
+        rows.append((int(key[0]), last_seq, start_us + elapsed * 1_000_000, lat, lon))
     state.update((last_seq, elapsed, dlat_u, dlon_u, arrived))
     if rows:
-        yield pd.DataFrame(rows, columns=["journey_id", "seq", "event_time", "latitude", "longitude"])
+        yield pd.DataFrame(rows, columns=["journey_id", "seq", "event_us", "latitude", "longitude"])
 
 
 def track_journeys(legs: DataFrame, journeys: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -233,13 +233,16 @@ def track_journeys(legs: DataFrame, journeys: DataFrame, sink: str, checkpoint:
     rebuild's decimal sums) and the arrival flag.
     """
     ship_package(legs.sparkSession)
+    # Time crosses into Python as epoch microseconds, so no session time zone is involved.
     plan = journeys.select(
-        "journey_id", "origin_latitude", "origin_longitude", "dest_latitude", "dest_longitude", "start_time"
+        "journey_id", "origin_latitude", "origin_longitude", "dest_latitude", "dest_longitude",
+        F.unix_micros("start_time").alias("start_us"),
     )
     joined = legs.select("journey_id", "seq", "gap_s", "dlat", "dlon").join(plan, "journey_id")
-    out = joined.groupBy("journey_id").applyInPandasWithState(
+    ticks = joined.groupBy("journey_id").applyInPandasWithState(
         _advance_journey, TRACK_SCHEMA, TRACK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    out = ticks.select("journey_id", "seq", F.timestamp_micros("event_us").alias("event_time"), "latitude", "longitude")
     return start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, **trigger)
 
 
