@@ -77,7 +77,9 @@ def typed_fields(topic: str) -> dict[str, Column]:
             c = json_field(d, f"$.{wire}", kind)
             default = MESSAGE_DEFAULTS.get(topic, {}).get(name)
             if default is not None:
-                c = F.coalesce(c, F.lit(default))
+                # Only a missing value is filled: the field absent or JSON null.
+                node = F.variant_get(d, f"$.{wire}", "variant")
+                c = F.when(node.isNull() | F.is_variant_null(node), F.lit(default)).otherwise(c)
             cols[name] = c
     return cols
 

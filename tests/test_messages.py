@@ -43,6 +43,7 @@ def records(spark):
         rec("gps_data", 11, {"id": "g1", "vehicle_id": "car", "timestamp": "2026-03-02T01:02:03"}),
         rec("gps_data", 12, {"id": "g2", "vehicle_id": "car", "timestamp": "2026-03-02T01:02:03", "vehicleType": None}),
         rec("gps_data", 13, {"id": "g3", "vehicle_id": "car", "timestamp": "2026-03-02T01:02:03", "vehicleType": "bus"}),
+        rec("gps_data", 15, {"id": "g4", "vehicle_id": "car", "timestamp": "2026-03-02T01:02:03", "vehicleType": 7}),
         rec("emergency_data", 14, {"id": "e1", "vehicle_id": "car", "timestamp": "2026-03-02T01:02:03", "type": "None",
                                    "description": "道路 blocked", "location": [1.5, 2.5, 9.9]}),
     ]
@@ -67,7 +68,7 @@ def test_vehicle_decoding_types_fields_strictly(records):
 
 def test_gps_default_vehicle_type(records):
     rows = {r.id: r.vehicle_type for r in decode_topic(records, "gps_data").collect()}
-    assert rows == {"g1": "private", "g2": "private", "g3": "bus"}
+    assert rows == {"g1": "private", "g2": "private", "g3": "bus", "g4": None}
 
 
 def test_emergency_none_type_stays_text(records):
