@@ -13,7 +13,7 @@ from roadlens.sources.state_table import BucketedStateTable
 from roadlens.sources.tables import read_table
 from roadlens.plans.reports import ISO_EVENT_TIME_SQL
 
-# Reference SQL (DuckDB dialect) for the resolution-time report.
+# Equivalent SQL (DuckDB dialect) for the resolution-time report.
 INCIDENT_RESOLUTION_TIMES_SQL = """
 WITH r AS (SELECT incident_id, status, {et} AS event_time FROM emergency_reports)
 SELECT incident_id, min(event_time) AS first_report,
@@ -23,7 +23,7 @@ FROM r WHERE event_time IS NOT NULL GROUP BY incident_id
 HAVING min(CASE WHEN status = 'Resolved' THEN event_time END) IS NOT NULL
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
-# Reference SQL (DuckDB dialect): sessions by a plain per-vehicle window.
+# Equivalent SQL (DuckDB dialect): sessions by a plain per-vehicle window.
 VEHICLE_GPS_SESSIONS_SQL = """
 WITH f AS (
   SELECT vehicle_id, speed, {et} AS event_time FROM (SELECT DISTINCT * FROM gps_fixes)
@@ -38,7 +38,7 @@ SELECT vehicle_id, min(event_time) AS session_start, max(event_time) AS session_
 FROM s GROUP BY vehicle_id, sid
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
-# Reference SQL (DuckDB dialect): the as-of match by brute force over each vehicle's fixes.
+# Equivalent SQL (DuckDB dialect): the as-of match by brute force over each vehicle's fixes.
 READING_GPS_ASOF_SQL = """
 WITH r AS (
   SELECT DISTINCT id, vehicle_id, {et} AS event_time FROM vehicle_readings

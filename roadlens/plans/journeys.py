@@ -9,7 +9,7 @@ from roadlens.session import run_dir
 from roadlens.sources.sinks import append_new_keys, write_table
 from roadlens.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect) for the clock rebuild and the planned waypoints.
+# Equivalent SQL (DuckDB dialect) for the clock rebuild and the planned waypoints.
 REBUILD_EVENT_TIMES_SQL = """
 WITH l AS (SELECT DISTINCT journey_id, seq, gap_s FROM journey_legs)
 SELECT l.journey_id, l.seq,

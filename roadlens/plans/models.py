@@ -109,10 +109,10 @@ def fuel_type_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return ml.compare_models(spark, _rows(spark, root), ml.FEATURES, run_dir(spark, "model_comparison"))
 
 
-def fuel_type_reference_setup(spark: SparkSession, root: str) -> DataFrame:
+def fuel_type_leaked_label_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The same comparison with the label code also given as a feature (a leaked label)."""
     rows = _rows(spark, root).withColumn("fuel_code", F.col("label"))
-    return ml.compare_models(spark, rows, ml.FEATURES + ["fuel_code"], run_dir(spark, "model_reference_setup"))
+    return ml.compare_models(spark, rows, ml.FEATURES + ["fuel_code"], run_dir(spark, "model_leaked_label"))
 
 
 def auc_predicted_class(spark: SparkSession, root: str) -> DataFrame:

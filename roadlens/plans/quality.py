@@ -16,7 +16,7 @@ from roadlens.sources.tables import read_table
 from roadlens.sources.weather_csv import OUTPUT_COLUMNS, parse_weather_lines
 from roadlens.plans.reports import ISO_EVENT_TIME_SQL
 
-# Reference SQL (DuckDB dialect) for two of the flat-feed jobs.
+# Equivalent SQL (DuckDB dialect) for two of the flat-feed jobs.
 DEDUPE_VEHICLE_READINGS_SQL = "SELECT DISTINCT * FROM vehicle_readings"
 
 LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(

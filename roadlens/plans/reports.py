@@ -14,7 +14,7 @@ from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import read_table
 from roadlens.sources.weather_csv import grid_records
 
-# Reference SQL (DuckDB dialect, tables as views by name) stating what some
+# Equivalent SQL (DuckDB dialect, tables as views by name) stating what some
 # reports return; tests compare the Spark jobs with it.
 
 # Zoneless ISO event-time text to a timestamp, null for anything else.

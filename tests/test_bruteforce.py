@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-import reference_impl as ref
+import plain_python as ref
 from compare import assert_same_rows
 from roadlens.plans import incidents, journeys, messages, models, quality, reports
 
@@ -110,7 +110,7 @@ def test_weather_archive_ingest(spark, request, folder):
     assert_same_rows(quality.weather_archive_ingest(spark, root), expected, cols, rel=0, abs_=0)
 
 
-def _journey_reference(root):
+def _journeys_by_hand(root):
     plans = {j["journey_id"]: j for j in ref.table(root, "journeys")}
     legs = defaultdict(dict)
     for l in ref.table(root, "journey_legs"):
@@ -136,7 +136,7 @@ def _journey_reference(root):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_journey_summary_and_distance(spark, request, folder):
     root = request.getfixturevalue(folder)
-    plans, ticks = _journey_reference(root)
+    plans, ticks = _journeys_by_hand(root)
     summary, dist = [], []
     for jid, plan in plans.items():
         t = ticks[jid]
@@ -224,5 +224,5 @@ def test_model_comparison_laws(spark, request, folder):
     for r in models.fuel_type_model_comparison(spark, root).collect():
         assert r.accuracy >= floor, (r.model, r.accuracy, floor)
         assert r.test_rows == len(test_labels)
-    for r in models.fuel_type_reference_setup(spark, root).collect():
+    for r in models.fuel_type_leaked_label_comparison(spark, root).collect():
         assert r.accuracy >= 0.99
