@@ -226,3 +226,57 @@ def test_model_comparison_laws(spark, request, folder):
         assert r.test_rows == len(test_labels)
     for r in models.fuel_type_leaked_label_comparison(spark, root).collect():
         assert r.accuracy >= 0.99
+
+
+WIRE = ["id", "vehicle_id", "timestamp", "latitude", "longitude", "speed", "direction", "fuelType"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_csv_archive_reads_back_the_input(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    expected = [tuple(r[c] for c in WIRE) for r in ref.table(root, "vehicle_readings")]
+    assert_same_rows(quality.vehicle_csv_archive(spark, root), expected, WIRE, rel=0, abs_=0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_encoded_messages_decode_to_their_rows(spark, request, folder):
+    import json
+
+    root = request.getfixturevalue(folder)
+    rows = {r["id"]: r for r in ref.table(root, "vehicle_readings")}
+    got = quality.encode_vehicle_messages(spark, root).collect()
+    assert len(got) == len(rows)
+    for m in got:
+        doc = json.loads(m.value)
+        assert list(doc) == WIRE and m.key == doc["id"]
+        src = rows[m.key]
+        for c in WIRE:
+            v = src[c]
+            if isinstance(v, float) and math.isnan(v):
+                v = None
+            assert doc[c] == v, (c, doc[c], v)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stable_ids_follow_content(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    cols = ["vehicle_id", "timestamp", "latitude", "longitude", "speed"]
+    ids = defaultdict(set)
+    for r in quality.stable_record_ids(spark, root).collect():
+        content = tuple("nan" if isinstance(r[c], float) and math.isnan(r[c]) else r[c] for c in cols)
+        ids[content].add(r.record_id)
+    assert all(len(v) == 1 for v in ids.values())
+    assert len({next(iter(v)) for v in ids.values()}) == len(ids)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_iso_text_parses_back(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    expected = {r["id"]: ref.parse_time(r["timestamp"]) for r in ref.table(root, "vehicle_readings")}
+    got = quality.iso_event_times(spark, root).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        assert r.event_time == expected[r.id]
+        assert (r.iso_text is None) == (r.event_time is None)
+        if r.iso_text:
+            assert len(r.iso_text) == 26 and ref.parse_time(r.iso_text) == r.event_time
