@@ -86,8 +86,10 @@ def publish_journey_messages(spark: SparkSession, journeys: DataFrame, legs: Dat
     records = ops.journey_messages(journeys, legs)
     keys = ["topic", "start_day", "key"]
     append_new_keys(spark, records, sink, keys, partition_by=["topic", "start_day"], prune_on="start_day")
-    stored = spark.read.parquet(sink)
-    return records.select(*keys).join(stored, keys).select(
+    # Read the published records of these journeys back from the sink (the plans table is small;
+    # the legs pipeline is not run a second time).
+    stored = spark.read.parquet(sink).join(journeys.select("journey_id"), "journey_id", "left_semi")
+    return stored.select(
         "topic", "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", "key", "value"
     )
 

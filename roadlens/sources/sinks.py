@@ -38,7 +38,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as a parquet table; ``overwrite`` makes a rerun leave the same table."""
+    """Write ``df`` as a parquet table; ``overwrite`` makes a rerun leave the same table.
+
+    A partitioned write is rebalanced on its partition columns first: AQE
+    groups each partition value's rows into few tasks and splits large ones,
+    so every folder gets a few well-sized files rather than one small file
+    per upstream task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

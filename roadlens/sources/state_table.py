@@ -120,7 +120,7 @@ class BucketedStateTable:
             current = self.read(only=touched & set(buckets))
             new = b.drop("_bucket") if current is None else merge_fn(current, b.drop("_bucket"))
             nxt = version + 1
-            out = new.withColumn("bucket", self.bucket_of(F.col(self.key)))
+            out = new.withColumn("bucket", self.bucket_of(F.col(self.key))).hint("rebalance", "bucket")
             out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/v={nxt}")
             buckets.update({t: nxt for t in touched})
             self._write_manifest(nxt, buckets)
