@@ -24,7 +24,9 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
 
 def spread_narrow(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's default parallelism if it has fewer partitions."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < slots
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as planned
+        return df
+    return df.repartition(slots) if narrow else df
