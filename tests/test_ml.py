@@ -87,3 +87,14 @@ def test_model_rows_filter_and_dedupe(spark):
     df = spark.createDataFrame(rows, "id string, fuelType string, speed double, latitude double, longitude double")
     got = sorted((r.id, r.label) for r in ml.model_rows(df).collect())
     assert got == [("a", 3.0), ("f", 1.0)]
+
+
+@pytest.mark.parametrize("fit", [ml.fit_logistic, ml.fit_forest])
+def test_models_stay_at_chance_on_a_random_label(spark, fit):
+    rnd = random.Random(9)
+    rows = [(f"r{i}", rnd.uniform(10, 120), rnd.uniform(8, 37), rnd.uniform(79, 94), float(rnd.randint(0, 3))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id string, speed double, latitude double, longitude double, label double")
+    train, test = ml.split_train_test(df)
+    pred = ml.score(fit(ml.assemble(train, ml.FEATURES)), ml.assemble(test, ml.FEATURES), "m")
+    acc = ml.accuracy(pred).collect()[0].accuracy
+    assert 0.1 < acc < 0.4
