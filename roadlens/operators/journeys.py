@@ -142,6 +142,32 @@ def journey_distance(journeys: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
+def journey_speed_profile(journeys: DataFrame, legs: DataFrame, limit_kmh: float = 250.0) -> DataFrame:
+    """Per journey over its kept track: mean and top tick speed, and ticks faster than ``limit_kmh``.
+
+    A tick's speed is its great-circle step over its gap; the mean is the
+    track length over the elapsed time. Ticks without a gap have no speed.
+    Journeys without kept ticks get zero ticks and null speeds.
+    """
+    t = kept_ticks(journeys, legs)
+    order = Window.partitionBy("journey_id").orderBy("seq")
+    prev_lat = F.coalesce(F.lag("latitude").over(order), F.col("origin_latitude"))
+    prev_lon = F.coalesce(F.lag("longitude").over(order), F.col("origin_longitude"))
+    step = haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"))
+    t = t.select("journey_id", "elapsed_s", step.alias("km"),
+                 F.when(F.col("gap_s") > 0, step / F.col("gap_s") * F.lit(3600.0)).alias("kmh"))
+    per = t.groupBy("journey_id").agg(
+        F.count(F.lit(1)).alias("ticks"), F.sum("km").alias("km"), F.max("elapsed_s").alias("s"),
+        F.max("kmh").alias("max_tick_kmh"), F.count(F.when(F.col("kmh") > limit_kmh, 1)).alias("implausible_ticks"),
+    )
+    out = journeys.select("journey_id").join(per, "journey_id", "left")
+    return out.select(
+        "journey_id", F.coalesce(F.col("ticks"), F.lit(0)).cast("bigint").alias("ticks"),
+        F.when(F.col("s") > 0, F.col("km") / F.col("s") * F.lit(3600.0)).alias("mean_kmh"), "max_tick_kmh",
+        F.coalesce(F.col("implausible_ticks"), F.lit(0)).cast("bigint").alias("implausible_ticks"),
+    )
+
+
 def route_waypoints(journeys: DataFrame) -> DataFrame:
     """Evenly spaced planned waypoints k = 1..steps from origin to destination."""
     k = F.explode(F.sequence(F.lit(1), F.col("steps"))).alias("k")

@@ -65,6 +65,11 @@ def journey_plan_deviation(spark: SparkSession, root: str) -> DataFrame:
     return ops.journey_plan_deviation(*_inputs(spark, root))
 
 
+def journey_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and top tick speed of every journey, with ticks too fast to be real flagged."""
+    return ops.journey_speed_profile(*_inputs(spark, root))
+
+
 def write_journey_tracks(spark: SparkSession, journeys: DataFrame, legs: DataFrame, path: str) -> DataFrame:
     """Write the kept tracks partitioned by journey start day; return the written table."""
     write_table(ops.journey_tracks(journeys, legs), path, partition_by=["start_day"])
