@@ -14,21 +14,11 @@ from pyspark.sql import functions as F
 from roadlens.functions.jsonfields import json_field, json_pair
 from roadlens.functions.timefmt import parse_event_time
 from roadlens.schemas import MESSAGE_DEFAULTS, MESSAGE_FIELDS
+from roadlens.sources.tables import evaluate_once
 
 # A JSON object: braces around the whole text, whitespace aside.
 _OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
 
-def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
-    """Add column ``name`` = ``expr``, computed exactly once per row.
-
-    Filters on columns derived from an aliased expression are pushed below
-    the projection by the optimizer, which copies the expression into every
-    predicate that uses it. A one-row generator is a boundary the optimizer
-    does not push through, so an expensive parse runs once per row.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 REASONS = ["null_value", "not_utf8", "not_json", "missing_field", "bad_timestamp"]
 
 

@@ -1,8 +1,9 @@
-"""Reading the feed tables of a data folder."""
+"""Reading the feed tables of a data folder, and DataFrame helpers for what follows a scan."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,3 +31,14 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     except Exception:  # sessions without RDD access (remote clients) keep the scan as planned
         return df
     return df.repartition(slots) if narrow else df
+
+
+def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add column ``name`` = ``expr``, computed exactly once per row.
+
+    Filters on columns derived from an aliased expression are pushed below
+    the projection by the optimizer, which copies the expression into every
+    predicate that uses it. A one-row generator is a boundary the optimizer
+    does not push through, so an expensive parse runs once per row.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
