@@ -8,16 +8,36 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlens.sources.sinks import is_file
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Session setting that bounds the input of one micro-batch, e.g. "32g".
+MAX_BYTES_SETTING = "spark.roadlens.stream.maxBytesPerTrigger"
+
+
+def size_in_bytes(size: str | int) -> int:
+    """``"512m"``, ``"32g"`` or a plain number of bytes, as bytes."""
+    text = str(size).strip().lower().rstrip("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in scale:
+        return int(float(text[:-1]) * scale[text[-1]])
+    return int(text)
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: str | None = None) -> DataFrame:
     """A file stream over a parquet table (file or folder) with the table's own schema.
 
-    New files landing in a folder are picked up in order; each micro-batch
-    takes at most ``max_files_per_trigger`` files when set.
+    New files landing in a folder are picked up in order. Admission control
+    bounds each micro-batch: at most ``max_files_per_trigger`` files and
+    about ``max_bytes_per_trigger`` bytes (default from the session setting
+    ``spark.roadlens.stream.maxBytesPerTrigger``), so a large backlog is
+    worked off in several batches instead of one.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    max_bytes = max_bytes_per_trigger or spark.conf.get(MAX_BYTES_SETTING, None)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(size_in_bytes(max_bytes)))
     if is_file(spark, path):
         # A file source watches a folder: watch the file's folder, matching only this file.
         parent, name = path.rstrip("/").rsplit("/", 1)

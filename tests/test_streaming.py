@@ -176,3 +176,13 @@ def test_dashboard_panels_use_each_refresh_only(spark, sf0001, scratch):
         expected = summaries.incidents_by_status(spark.read.parquet(name))
         got = panels.where(f"batch_id = {i}").select(F.col("group_key").alias("status"), F.col("value").cast("long").alias("n"))
         assert_same_rows(got, expected, ["status", "n"])
+
+
+def test_byte_limit_splits_the_backlog(spark, sf0001, scratch):
+    src = os.path.join(sf0001, "emergency_reports.parquet")
+    land(pq.read_table(src), f"{scratch}/in", 4)
+    q = jobs.incident_status_totals(read_stream(spark, f"{scratch}/in", max_bytes_per_trigger="1k"), f"{scratch}/t", f"{scratch}/ck")
+    run_to_end(q)
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 2
+    expected = summaries.incidents_by_status(spark.read.parquet(src))
+    assert_same_rows(StateTable(spark, f"{scratch}/t").read(), expected, ["status", "n"])
