@@ -23,6 +23,7 @@ from roadlens.functions.numeric import narrow_float
 from roadlens.functions.timefmt import epoch_micros_ntz, parse_event_time
 from roadlens.operators import incidents as inc
 from roadlens.operators import summaries
+from roadlens.operators.feeds import publish_flat_feeds
 from roadlens.session import ship_package
 from roadlens.sources.messages import typed_fields, with_document
 from roadlens.sources.state_table import BucketedStateTable, StateTable
@@ -102,6 +103,23 @@ def message_ingest(records: DataFrame, target: str, checkpoint: str, topics: lis
     return [q1, q2]
 
 
+def publish_feeds(feeds: dict[str, DataFrame], sink: str, checkpoint: str, topics: dict[str, str] | None = None,
+                  **trigger) -> StreamingQuery:
+    """Continuously encode flat feeds as broker records, one topic per feed.
+
+    ``sink`` is a folder (records partitioned by topic, exactly once through
+    the file sink's log) or ``kafka://host:port`` for a broker (needs Spark's
+    Kafka connector). Topic names default to ``<feed>_data``.
+    """
+    records = publish_flat_feeds(feeds, topics)
+    if sink.startswith("kafka://"):
+        out = records.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        writer = out.writeStream.format("kafka").option("kafka.bootstrap.servers", sink[len("kafka://"):])
+    else:
+        writer = records.writeStream.format("parquet").option("path", sink).partitionBy("topic")
+    return start(writer.outputMode("append"), checkpoint, **trigger)
+
+
 def _replace_totals(table_path: str):
     def replace(batch: DataFrame, batch_id: int) -> None:
         StateTable(batch.sparkSession, table_path).commit(batch)

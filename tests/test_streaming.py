@@ -186,3 +186,15 @@ def test_byte_limit_splits_the_backlog(spark, sf0001, scratch):
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 2
     expected = summaries.incidents_by_status(spark.read.parquet(src))
     assert_same_rows(StateTable(spark, f"{scratch}/t").read(), expected, ["status", "n"])
+
+
+def test_publish_stream_equals_batch_encoding(spark, sf0001, scratch):
+    from roadlens.operators.feeds import publish_flat_feeds
+
+    streams = {"vehicle": read_stream(spark, os.path.join(sf0001, "vehicle_readings.parquet")),
+               "gps": read_stream(spark, os.path.join(sf0001, "gps_fixes.parquet"))}
+    run_to_end(jobs.publish_feeds(streams, f"{scratch}/records", f"{scratch}/ck", topics={"gps": "fixes"}))
+    got = spark.read.parquet(f"{scratch}/records")
+    batch = publish_flat_feeds({"vehicle": spark.read.parquet(os.path.join(sf0001, "vehicle_readings.parquet")),
+                                "gps": spark.read.parquet(os.path.join(sf0001, "gps_fixes.parquet"))}, {"gps": "fixes"})
+    assert_same_rows(got, batch, ["topic", "key", "value"])
