@@ -280,3 +280,186 @@ def test_iso_text_parses_back(spark, request, folder):
         assert (r.iso_text is None) == (r.event_time is None)
         if r.iso_text:
             assert len(r.iso_text) == 26 and ref.parse_time(r.iso_text) == r.event_time
+
+
+def _valid_docs(root):
+    out = defaultdict(dict)
+    for r in ref.table(root, "telemetry_messages"):
+        reason, doc = ref.classify(r["value"])
+        if reason is None:
+            out[r["topic"]][doc["id"]] = (doc, r)
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reassemble_ticks(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    docs = _valid_docs(root)
+    parts = {"vehicle_data": lambda d: (*ref.location(d), ref.typed(d, "speed", "double")),
+             "gps_data": lambda d: (ref.typed(d, "speed", "double"),),
+             "traffic_data": lambda d: (ref.typed(d, "camera_id", "string"),),
+             "weather_data": lambda d: (ref.typed(d, "temperature", "double"), ref.typed(d, "weatherCondition", "string")),
+             "emergency_data": lambda d: (ref.typed(d, "type", "string"), ref.typed(d, "status", "string"))}
+    best = defaultdict(dict)
+    for topic, items in docs.items():
+        for i, (d, _) in items.items():
+            k = (d["vehicle_id"], ref.parse_time(d["timestamp"]))
+            if topic not in best[k] or i < best[k][topic][0]:
+                best[k][topic] = (i, parts[topic](d))
+    expected = []
+    for k, t in best.items():
+        if "vehicle_data" not in t:
+            continue
+        row = list(k)
+        for topic, fn in parts.items():
+            row += list(t[topic][1]) if topic in t else [None] * (3 if topic == "vehicle_data" else 2 if topic in ("weather_data", "emergency_data") else 1)
+        expected.append(tuple(row))
+    cols = ["vehicle_id", "event_time", "latitude", "longitude", "speed", "gps_speed", "camera_id", "temperature",
+            "weather_condition", "incident_type", "incident_status"]
+    assert_same_rows(messages.reassemble_ticks(spark, root), expected, cols, rel=0, abs_=0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_broker_lag(spark, request, folder):
+    import datetime as dt
+
+    root = request.getfixturevalue(folder)
+    agg = {}
+    for r in ref.table(root, "telemetry_messages"):
+        reason, doc = ref.classify(r["value"])
+        if reason:
+            continue
+        et = ref.parse_time(doc["timestamp"]).replace(tzinfo=dt.timezone.utc)
+        lag = (r["broker_time"] - et).total_seconds()
+        k = (r["topic"], et.date())
+        n, late, mx = agg.get(k, (0, 0, None))
+        agg[k] = (n + 1, late + (lag > 3600), lag if mx is None else max(mx, lag))
+    expected = [(*k, *v) for k, v in agg.items()]
+    assert_same_rows(messages.broker_lag_by_topic(spark, root), expected, ["topic", "day", "records", "late", "max_lag_s"], rel=1e-12)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_camera_sliding_and_rush_hour(spark, request, folder):
+    import datetime as dt
+
+    root = request.getfixturevalue(folder)
+    win = defaultdict(lambda: [0, 0])
+    for r in ref.table(root, "traffic_counts"):
+        et = ref.parse_time(r["timestamp"])
+        if et is None or r["vehicle_count"] is None:
+            continue
+        base = et.replace(minute=et.minute - et.minute % 15, second=0, microsecond=0)
+        for back in range(4):
+            s = base - dt.timedelta(minutes=15 * back)
+            win[(r["camera_id"], s)][0] += r["vehicle_count"]
+            win[(r["camera_id"], s)][1] += 1
+    expected = [(c, s, s + dt.timedelta(hours=1), t, n) for (c, s), (t, n) in win.items()]
+    assert_same_rows(reports.camera_sliding_volume(spark, root), expected,
+                     ["camera_id", "window_start", "window_end", "total", "readings"], rel=0, abs_=0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hourly_speed_by_direction(spark, request, folder):
+    import numpy as np
+
+    root = request.getfixturevalue(folder)
+    rows = {r["id"]: r for r in ref.table(root, "vehicle_readings")}
+    g = defaultdict(list)
+    for r in rows.values():
+        et = ref.parse_time(r["timestamp"])
+        if et is not None:
+            g[(et.replace(minute=0, second=0, microsecond=0), r["direction"])].append(r["speed"])
+    expected = []
+    for (h, d), sp in g.items():
+        vals = [float(np.float32(x)) for x in sp if x is not None]
+        avg = (float("nan") if any(math.isnan(x) for x in vals) else sum(vals) / len(vals)) if vals else None
+        expected.append((h, d, len(sp), avg))
+    assert_same_rows(reports.hourly_speed_by_direction(spark, root), expected, ["hour_start", "direction", "readings", "avg_speed"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_weather_stats_and_rounding(spark, request, folder):
+    from decimal import ROUND_HALF_UP
+
+    root = request.getfixturevalue(folder)
+    docs = {i: d for i, (d, _) in _valid_docs(root)["weather_data"].items()}
+    g = defaultdict(list)
+    for d in docs.values():
+        g[ref.typed(d, "weatherCondition", "string")].append(d)
+
+    def mean(ds, f, kind="double"):
+        v = [ref.typed(d, f, kind) for d in ds]
+        v = [x for x in v if x is not None]
+        return sum(v) / len(v) if v else None
+
+    expected = [(c, len(ds), mean(ds, "temperature"), mean(ds, "precipitation"), mean(ds, "windSpeed"),
+                 mean(ds, "humidity", "int"), mean(ds, "airQualityIndex")) for c, ds in g.items()]
+    cols = ["weather_condition", "records", "avg_temperature", "avg_precipitation", "avg_wind_speed", "avg_humidity", "avg_air_quality_index"]
+    assert_same_rows(messages.weather_condition_stats(spark, root), expected, cols)
+
+    def rnd(x):
+        return None if x is None else float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    expected = [(i, rnd(ref.typed(d, "temperature", "double")), rnd(ref.typed(d, "precipitation", "double")),
+                 rnd(ref.typed(d, "windSpeed", "double"))) for i, d in docs.items()]
+    assert_same_rows(messages.round_weather_measures(spark, root), expected,
+                     ["id", "temperature", "precipitation", "wind_speed"], rel=0, abs_=0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_temperature_humidity_grid(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    cells = Counter()
+    for r in ref.table(root, "weather_csv_lines"):
+        kind, f = ref.weather_line(r["line"])
+        if kind not in ("flat", "message"):
+            continue
+        ts, t, h = (f[0], f[1], f[2]) if kind == "flat" else (f[3], f[4], f[8])
+        if ref.parse_time(ts) is None or t is None or h is None or not ref.NUMBER.fullmatch(t) or not ref.NUMBER.fullmatch(h):
+            continue
+        cells[(math.floor(float(t) / 5) * 5.0, math.floor(float(h) / 10) * 10.0)] += 1
+    expected = [(a, b, n) for (a, b), n in cells.items()]
+    assert_same_rows(reports.temperature_humidity_grid(spark, root), expected, ["temperature", "humidity", "n"], rel=0, abs_=0)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_quality(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    expected = []
+    for feed, t in [("vehicle", "vehicle_readings"), ("gps", "gps_fixes"), ("traffic", "traffic_counts"), ("emergency", "emergency_reports")]:
+        rows = ref.table(root, t)
+        for c in rows[0]:
+            bad = sum(1 for r in rows if r["timestamp"] is not None and ref.parse_time(r["timestamp"]) is None) if c == "timestamp" else 0
+            expected.append((feed, c, len(rows), sum(1 for r in rows if r[c] is None), bad))
+    assert_same_rows(quality.feed_quality_report(spark, root), expected, ["feed", "column_name", "rows", "nulls", "bad_time"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_codes_and_rule_metrics(spark, request, folder):
+    import hashlib
+
+    root = request.getfixturevalue(folder)
+    rows = {r["id"]: r for r in ref.table(root, "vehicle_readings")}
+    values = sorted({r["fuelType"] for r in rows.values() if r["fuelType"] is not None})
+    code = {v: i for i, v in enumerate(values)}
+    expected = [(i, r["fuelType"], code.get(r["fuelType"], -1)) for i, r in rows.items()]
+    assert_same_rows(models.encode_fuel_type(spark, root), expected, ["id", "fuel_type", "fuel_code"])
+
+    fuels = ["Diesel", "Electric", "Hybrid", "Petrol"]
+    ok = lambda x: x is not None and not math.isnan(x)
+    model = [(i, float(fuels.index(r["fuelType"]))) for i, r in rows.items()
+             if r["fuelType"] in fuels and ok(r["speed"]) and ok(r["latitude"]) and ok(r["longitude"])]
+    pred = []
+    for i, label in model:
+        h = int(hashlib.md5(i.encode()).hexdigest()[:8], 16)
+        pred.append((label, label if h % 5 < 3 else float(h % 4)))
+    pos = [p for l, p in pred if l > 0.5]
+    neg = [p for l, p in pred if l <= 0.5]
+    cnt = Counter(neg)
+    auc = sum(sum(c for s, c in cnt.items() if s < p) + cnt[p] / 2 for p in pos) / (len(pos) * len(neg))
+    got = models.auc_predicted_class(spark, root).collect()[0]
+    assert (got.positives, got.negatives) == (len(pos), len(neg)) and math.isclose(got.auc, auc, rel_tol=1e-12)
+    classes = sorted({int(x) for pair in pred for x in pair})
+    cm = Counter((int(a), int(b)) for a, b in pred)
+    expected = [(a, b, fuels[a], fuels[b], cm[(a, b)]) for a in classes for b in classes]
+    assert_same_rows(models.confusion_matrix(spark, root), expected, ["label", "prediction", "label_name", "prediction_name", "n"])
