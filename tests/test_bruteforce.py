@@ -463,3 +463,98 @@ def test_codes_and_rule_metrics(spark, request, folder):
     cm = Counter((int(a), int(b)) for a, b in pred)
     expected = [(a, b, fuels[a], fuels[b], cm[(a, b)]) for a in classes for b in classes]
     assert_same_rows(models.confusion_matrix(spark, root), expected, ["label", "prediction", "label_name", "prediction_name", "n"])
+
+
+def _model_rows_py(root):
+    fuels = ["Diesel", "Electric", "Hybrid", "Petrol"]
+    ok = lambda x: x is not None and not math.isnan(x)
+    rows = {r["id"]: r for r in ref.table(root, "vehicle_readings")}
+    return {i: (r["speed"], r["latitude"], r["longitude"], float(fuels.index(r["fuelType"])))
+            for i, r in rows.items() if r["fuelType"] in fuels and ok(r["speed"]) and ok(r["latitude"]) and ok(r["longitude"])}
+
+
+def _is_train(i):
+    import hashlib
+
+    return int(hashlib.md5(f"123:{i}".encode()).hexdigest()[:8], 16) % 100 < 80
+
+
+@pytest.mark.parametrize("folder", ["sf001"])
+def test_model_outputs_obey_their_laws(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    rows = _model_rows_py(root)
+    train = {i: v for i, v in rows.items() if _is_train(i)}
+    test = {i: v for i, v in rows.items() if not _is_train(i)}
+    labels = Counter(v[3] for v in train.values())
+    top, top_n = labels.most_common(1)[0]
+
+    assert_same_rows(models.assemble_features(spark, root), [(i, v[3], list(v[:3])) for i, v in rows.items()],
+                     ["id", "label"], rel=0, abs_=0)
+    coefs = models.fit_logistic(spark, root).collect()
+    assert sorted(r.class_code for r in coefs) == sorted(int(c) for c in labels)
+    hits = 0
+    for s, la, lo, label in train.values():
+        scores = {r.class_code: r.intercept + r.coef_speed * s + r.coef_latitude * la + r.coef_longitude * lo for r in coefs}
+        hits += max(scores, key=scores.get) == int(label)
+    assert hits / len(train) >= top_n / len(train) - 0.02
+
+    imp = {r.feature: r.importance for r in models.fit_forest(spark, root).collect()}
+    assert set(imp) == {"speed", "latitude", "longitude"} and all(v >= 0 for v in imp.values())
+    assert math.isclose(sum(imp.values()), 1.0, abs_tol=1e-9)
+
+    scored = models.score_holdout(spark, root).collect()
+    assert len(scored) == 2 * len(test)
+    share = sum(1 for v in test.values() if v[3] == top) / len(test)
+    for name in ("logistic_regression", "random_forest"):
+        preds = [r for r in scored if r.model == name]
+        assert {r.id for r in preds} == set(test)
+        assert all(r.prediction in labels for r in preds)
+        assert sum(r.prediction == r.label for r in preds) / len(preds) >= share - 0.02
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flat_ingest_counts(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    expected = []
+    for feed, t in [("vehicle", "vehicle_readings"), ("gps", "gps_fixes"), ("traffic", "traffic_counts"), ("emergency", "emergency_reports")]:
+        rows = ref.table(root, t)
+        ok = [r for r in rows if ref.parse_time(r["timestamp"]) is not None]
+        distinct = {tuple(("nan" if isinstance(v, float) and math.isnan(v) else v) for v in r.values()) for r in ok}
+        expected.append((feed, len(rows), len(rows) - len(ok), len(ok) - len(distinct), len(distinct)))
+    assert_same_rows(quality.flat_feed_ingest(spark, root), expected, ["feed", "rows_in", "rejected", "repeats", "written"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_publishers_obey_their_laws(spark, request, folder):
+    import json
+
+    root = request.getfixturevalue(folder)
+    flat = quality.publish_flat_feeds(spark, root).collect()
+    sizes = {t: len(ref.table(root, t)) for t in ["vehicle_readings", "gps_fixes", "traffic_counts", "emergency_reports"]}
+    by_topic = Counter(r.topic for r in flat)
+    assert by_topic == Counter({"vehicle_data": sizes["vehicle_readings"], "gps_data": sizes["gps_fixes"],
+                                "traffic_data": sizes["traffic_counts"], "emergency_data": sizes["emergency_reports"]})
+    for topic in ("gps_data", "traffic_data"):
+        by_value = defaultdict(set)
+        for r in flat:
+            if r.topic == topic:
+                by_value[r.value].add(r.key)
+        assert all(len(k) == 1 for k in by_value.values())
+        assert len({next(iter(k)) for k in by_value.values()}) == len(by_value)
+    for r in flat:
+        doc = json.loads(r.value)
+        if r.topic == "vehicle_data":
+            assert r.key == doc["id"]
+        if r.topic == "emergency_data":
+            assert r.key == doc["incident_id"]
+
+    pub = journeys.journey_message_publish(spark, root).collect()
+    kept = {(r.journey_id, r.seq) for r in journeys.truncate_at_arrival(spark, root).collect()}
+    assert len(pub) == 5 * len(kept) and len({r.key for r in pub}) == len(pub)
+    for r in pub:
+        doc = json.loads(r.value)
+        assert doc["id"] == r.key and doc["vehicle_id"] == r.vehicle_id
+        assert ref.parse_time(doc["timestamp"]) is not None and len(doc["timestamp"]) == 26
+        assert ("location" in doc) == (r.topic != "gps_data")
+        if "location" in doc:
+            assert doc["location"] == [r.latitude, r.longitude]
