@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     registered as its checkpoint folder; any other session must name one.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:

@@ -42,3 +42,17 @@ def evaluate_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     does not push through, so an expensive parse runs once per row.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a plan forks: both branches read the stored rows instead of
+    recomputing (rescanning and reshuffling) the common part. The stored copy
+    keeps its partitioning and cuts the lineage, so a lost executor does not
+    send recomputation back to the sources.
+    """
+    from roadlens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
