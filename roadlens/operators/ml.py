@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.ids import md5_prefix_uint
+from roadlens.sources.tables import materialize
 from roadlens.schemas import FUEL_TYPES
 
 FEATURES = ["speed", "latitude", "longitude"]
@@ -32,13 +33,15 @@ def fuel_name(code: Column) -> Column:
     return F.when((code >= 0) & (code < len(FUEL_TYPES)), F.element_at(names, code.cast("int") + 1))
 
 
-def encode_category(df: DataFrame, col: str, out: str) -> DataFrame:
+def encode_category(df: DataFrame, col: str, out: str, values_from: DataFrame | None = None) -> DataFrame:
     """Code the distinct non-null values of ``col`` 0..k-1 in binary (code point) order; null is -1.
 
     The value list is as long as the number of distinct spellings, so ranking
     it in one window is cheap; rows are then coded by a join on the value.
+    ``values_from`` may supply the values from a cheaper source holding the
+    same ones (for example the table before de-duplication).
     """
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    values = (values_from if values_from is not None else df).select(col).where(F.col(col).isNotNull()).distinct()
     codes = values.select(col, (F.row_number().over(Window.orderBy(col)) - 1).cast("int").alias(out))
     coded = df.join(codes, col, "left")
     return coded.withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
@@ -184,7 +187,10 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Counts for every ordered pair of classes seen as a label or a prediction, zeros included."""
     lab, pred = F.col("label").cast("int"), F.col("prediction").cast("int")
     counts = scored.groupBy(lab.alias("label"), pred.alias("prediction")).agg(F.count(F.lit(1)).alias("n"))
-    classes = scored.agg(F.array_sort(F.array_union(F.collect_set(lab), F.collect_set(pred))).alias("c"))
+    # The pair counts (at most classes squared rows) are stored once; the class list and
+    # the zero-filled grid both come from them, not from another pass over the rows.
+    counts = materialize(counts)
+    classes = counts.agg(F.array_sort(F.array_union(F.collect_set("label"), F.collect_set("prediction"))).alias("c"))
     grid = classes.select(F.explode("c").alias("label"), "c").select("label", F.explode("c").alias("prediction"))
     cm = grid.join(counts, ["label", "prediction"], "left")
     return cm.select(

@@ -43,8 +43,10 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_fuel_type(spark: SparkSession, root: str) -> DataFrame:
     """Alphabetical fuel codes per distinct record id; null fuel is -1."""
-    v = read_table(spark, root, "vehicle_readings").select("id", F.col("fuelType").alias("fuel_type")).dropDuplicates(["id"])
-    return ml.encode_category(v, "fuel_type", "fuel_code").select("id", "fuel_type", "fuel_code")
+    raw = read_table(spark, root, "vehicle_readings").select("id", F.col("fuelType").alias("fuel_type"))
+    # Copies of a record share its fuel type, so the value list can come from the raw rows.
+    coded = ml.encode_category(raw.dropDuplicates(["id"]), "fuel_type", "fuel_code", values_from=raw)
+    return coded.select("id", "fuel_type", "fuel_code")
 
 
 def vehicle_fuel_consistency(spark: SparkSession, root: str) -> DataFrame:
