@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import ship_package
 from roadlens.sources.csv_archive import FLAT_WIRE_DDL
 
 Transport = Callable[[str, dict], tuple[int, str]]
@@ -71,6 +72,7 @@ def fetch_feed(requests: DataFrame, feed: str, base_url: str, transport: Transpo
     parameters, e.g. a vehicle id). Failed requests and non-object replies
     keep their request id with null fields and ``status`` telling why.
     """
+    ship_package(requests.sparkSession)
     replies = fetch_replies(requests, feed, base_url, transport)
     ok = (F.col("status") == 200) & F.col("body").rlike(r"(?s)^\s*\{.*\}\s*$")
     rec = F.when(ok, F.from_json("body", FLAT_WIRE_DDL[feed]))
