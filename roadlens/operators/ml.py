@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadlens.concurrency import run_together
 from roadlens.functions.ids import md5_prefix_uint
 from roadlens.sources.tables import materialize
 from roadlens.schemas import FUEL_TYPES
@@ -234,7 +235,8 @@ def compare_models(spark: SparkSession, rows: DataFrame, features: list[str], ou
     train = assemble(train, features).persist(StorageLevel.MEMORY_AND_DISK)
     test = assemble(test, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = {"logistic_regression": fit_logistic(train), "random_forest": fit_forest(train)}
+        # The two fits are independent Spark jobs: run them side by side.
+        models = run_together({"logistic_regression": lambda: fit_logistic(train), "random_forest": lambda: fit_forest(train)})
         metrics = []
         for name, model in models.items():
             model.write().overwrite().save(f"{out_dir}/models/{name}")

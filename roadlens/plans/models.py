@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.concurrency import run_together
 from roadlens.operators import ml
 from roadlens.session import run_dir
 from roadlens.sources.tables import read_table
@@ -98,7 +99,7 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     train = ml.assemble(train, ml.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     test = ml.assemble(test, ml.FEATURES)
     try:
-        models = {"logistic_regression": ml.fit_logistic(train), "random_forest": ml.fit_forest(train)}
+        models = run_together({"logistic_regression": lambda: ml.fit_logistic(train), "random_forest": lambda: ml.fit_forest(train)})
         for name, model in models.items():
             ml.score(model, test, name).write.mode("overwrite").parquet(f"{out}/predictions/model={name}")
         return spark.read.parquet(f"{out}/predictions").select("id", "model", "label", "prediction")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.concurrency import run_together
 from roadlens.functions.timefmt import parse_event_time
 from roadlens.operators import feeds
 from roadlens.operators import quality as ops
@@ -53,8 +54,7 @@ def ingest_flat_feeds(spark: SparkSession, feeds: dict[str, DataFrame], target:
     leaves them unchanged. Input and reject counts are observed while the
     typed table is written, so they cost no extra pass over the feed.
     """
-    counts = []
-    for feed, df in feeds.items():
+    def ingest(feed: str, df: DataFrame) -> tuple:
         marked = df.withColumn("_ok", parse_event_time("timestamp").isNotNull())
         seen = Observation(f"ingest_{feed}")
         observed = marked.observe(
@@ -67,7 +67,11 @@ def ingest_flat_feeds(spark: SparkSession, feeds: dict[str, DataFrame], target:
         write_table(rej, f"{target}/quarantine/feed={feed}")
         written = spark.read.parquet(f"{target}/{feed}").count()
         m = seen.get
-        counts.append((feed, int(m["rows_in"]), int(m["rejected"]), int(m["rows_in"]) - int(m["rejected"]) - written, written))
+        return feed, int(m["rows_in"]), int(m["rejected"]), int(m["rows_in"]) - int(m["rejected"]) - written, written
+
+    # The feeds are independent: their jobs run side by side.
+    done = run_together({feed: (lambda f=feed, d=df: ingest(f, d)) for feed, df in feeds.items()})
+    counts = [done[feed] for feed in feeds]
     return spark.createDataFrame(counts, "feed string, rows_in bigint, rejected bigint, repeats bigint, written bigint")
 
 
