@@ -24,6 +24,7 @@ def plans(spark):
 
 
 def legs(spark):
+    # Movement legs made up for the test.
     rows = [
         # Journey 1: (9, 1), (8, 1.5), (8, 2) arrives, (9, 1) would be short again.
         (1, 1, 30, -1.0, 1.0), (1, 2, 40, -1.0, 0.5), (1, 2, 40, -1.0, 0.5), (1, 3, 50, 0.0, 0.5), (1, 4, 60, 1.0, -1.0),

@@ -146,6 +146,7 @@ def test_camera_windows_close_on_watermark_and_drop_late_rows(spark, scratch):
 
     schema = "camera_id string, timestamp string, vehicle_count int, latitude double, longitude double, received_at timestamp"
     r = dt.datetime(2026, 3, 2)
+    # Camera readings made up for the test.
     batches = [
         [("c1", "2026-03-02T10:05:00", 5, None, None, r), ("c1", "2026-03-02T12:30:00", 7, None, None, r)],
         [("c1", "2026-03-02T14:00:00", 1, None, None, r)],
