@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.sources.sinks import is_file
@@ -45,6 +46,28 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
+def read_broker_stream(spark: SparkSession, source: str, topics: list[str] | None = None,
+                       max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """Broker records as a stream: ``(topic, partition, offset, key, value, broker_time)``.
+
+    ``source`` is a parquet folder of landed records, or ``kafka://host:port``
+    to subscribe to ``topics`` from the earliest offsets (needs Spark's Kafka
+    connector on the classpath).
+    """
+    if not source.startswith("kafka://"):
+        return read_stream(spark, source, max_bytes_per_trigger=max_bytes_per_trigger)
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", source[len("kafka://"):])
+        .option("subscribe", ",".join(topics or []))
+        .option("startingOffsets", "earliest")
+        .option("failOnDataLoss", "false")
+    )
+    return reader.load().select(
+        "topic", "partition", "offset", "key", "value", F.col("timestamp").alias("broker_time")
+    )
+
+
 def start(writer, checkpoint: str, available_now: bool = True, every: str | None = None,
           name: str | None = None) -> StreamingQuery:
     """Start a prepared ``DataStreamWriter`` with its checkpoint.
