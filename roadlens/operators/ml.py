@@ -7,7 +7,6 @@ reach the driver; predictions and metrics stay DataFrames.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -232,20 +231,17 @@ def compare_models(spark: SparkSession, rows: DataFrame, features: list[str], ou
     table ``(model, auc, accuracy, test_rows)`` read back from storage.
     """
     train, test = split_train_test(rows)
-    train = assemble(train, features).persist(StorageLevel.MEMORY_AND_DISK)
-    test = assemble(test, features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # The two fits are independent Spark jobs: run them side by side.
-        models = run_together({"logistic_regression": lambda: fit_logistic(train), "random_forest": lambda: fit_forest(train)})
-        metrics = []
-        for name, model in models.items():
-            model.write().overwrite().save(f"{out_dir}/models/{name}")
-            score(model, test, name).write.mode("overwrite").parquet(f"{out_dir}/predictions/model={name}")
-            pred = spark.read.parquet(f"{out_dir}/predictions/model={name}")
-            confusion_matrix(pred).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix/model={name}")
-            metrics.append(auc_and_accuracy(pred).select(F.lit(name).alias("model"), "auc", "accuracy", "test_rows"))
-        metrics[0].unionByName(metrics[1]).write.mode("overwrite").parquet(f"{out_dir}/metrics")
-        return spark.read.parquet(f"{out_dir}/metrics")
-    finally:
-        train.unpersist()
-        test.unpersist()
+    # Stored once, with the partition count AQE chose; MLlib caches its own copy while it iterates.
+    train = materialize(assemble(train, features))
+    test = materialize(assemble(test, features))
+    # The two fits are independent Spark jobs: run them side by side.
+    models = run_together({"logistic_regression": lambda: fit_logistic(train), "random_forest": lambda: fit_forest(train)})
+    metrics = []
+    for name, model in models.items():
+        model.write().overwrite().save(f"{out_dir}/models/{name}")
+        score(model, test, name).write.mode("overwrite").parquet(f"{out_dir}/predictions/model={name}")
+        pred = spark.read.parquet(f"{out_dir}/predictions/model={name}")
+        confusion_matrix(pred).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix/model={name}")
+        metrics.append(auc_and_accuracy(pred).select(F.lit(name).alias("model"), "auc", "accuracy", "test_rows"))
+    metrics[0].unionByName(metrics[1]).write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    return spark.read.parquet(f"{out_dir}/metrics")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.concurrency import run_together
 from roadlens.operators import ml
 from roadlens.session import run_dir
-from roadlens.sources.tables import read_table
+from roadlens.sources.tables import materialize, read_table
 
 # Model rows in DuckDB SQL: distinct ids with a known fuel type and finite features.
 _MODEL_ROWS_SQL = """
@@ -68,7 +67,8 @@ def split_train_test(spark: SparkSession, root: str) -> DataFrame:
 
 def _fit(spark: SparkSession, root: str, kind: str):
     train, _ = ml.split_train_test(_rows(spark, root))
-    train = ml.assemble(train, ml.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored once with the partition count AQE chose; MLlib caches its own copy while it iterates.
+    train = materialize(ml.assemble(train, ml.FEATURES))
     model = ml.fit_logistic(train) if kind == "logistic_regression" else ml.fit_forest(train)
     model.write().overwrite().save(f"{run_dir(spark, 'models')}/{kind}")
     return train, model
@@ -77,18 +77,12 @@ def _fit(spark: SparkSession, root: str, kind: str):
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the logistic regression; return its intercept and coefficients per class."""
     train, model = _fit(spark, root, "logistic_regression")
-    try:
-        coef = ml.logistic_coefficients(spark, model, train, ml.FEATURES)
-        # One row per class: materialise it before the cached training rows are released.
-        return spark.createDataFrame(coef.collect(), coef.schema)
-    finally:
-        train.unpersist()
+    return ml.logistic_coefficients(spark, model, train, ml.FEATURES)
 
 
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the 10-tree forest; return its feature importances."""
-    train, model = _fit(spark, root, "random_forest")
-    train.unpersist()
+    _, model = _fit(spark, root, "random_forest")
     return ml.forest_importances(spark, model, ml.FEATURES)
 
 
@@ -96,15 +90,12 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Both models' predictions on every test row."""
     out = run_dir(spark, "score_holdout")
     train, test = ml.split_train_test(_rows(spark, root))
-    train = ml.assemble(train, ml.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    train = materialize(ml.assemble(train, ml.FEATURES))
     test = ml.assemble(test, ml.FEATURES)
-    try:
-        models = run_together({"logistic_regression": lambda: ml.fit_logistic(train), "random_forest": lambda: ml.fit_forest(train)})
-        for name, model in models.items():
-            ml.score(model, test, name).write.mode("overwrite").parquet(f"{out}/predictions/model={name}")
-        return spark.read.parquet(f"{out}/predictions").select("id", "model", "label", "prediction")
-    finally:
-        train.unpersist()
+    models = run_together({"logistic_regression": lambda: ml.fit_logistic(train), "random_forest": lambda: ml.fit_forest(train)})
+    for name, model in models.items():
+        ml.score(model, test, name).write.mode("overwrite").parquet(f"{out}/predictions/model={name}")
+    return spark.read.parquet(f"{out}/predictions").select("id", "model", "label", "prediction")
 
 
 def fuel_type_model_comparison(spark: SparkSession, root: str) -> DataFrame:
