@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,13 +70,32 @@ def read_broker_stream(spark: SparkSession, source: str, topics: list[str] | Non
     )
 
 
+# Session setting for the partition count of stream state (default: twice the task slots).
+STATE_PARTITIONS_SETTING = "spark.roadlens.stream.statePartitions"
+
+_START_LOCK = threading.Lock()
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for the state of a new stateful query.
+
+    A stateful operator keeps the partition count of its first run for the
+    life of its checkpoint, so it is sized here on purpose: the session
+    setting if given, else twice the cluster's task slots.
+    """
+    value = spark.conf.get(STATE_PARTITIONS_SETTING, None)
+    return int(value) if value else 2 * spark.sparkContext.defaultParallelism
+
+
 def start(writer, checkpoint: str, available_now: bool = True, every: str | None = None,
           name: str | None = None) -> StreamingQuery:
     """Start a prepared ``DataStreamWriter`` with its checkpoint.
 
     ``available_now`` processes everything present and stops (a catch-up run
     that can be repeated after a stop); otherwise ``every`` sets a
-    processing-time trigger for a continuously running query.
+    processing-time trigger for a continuously running query. A query starts
+    with its own copy of the session settings, so the state partition count
+    is set for this query only.
     """
     w = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -83,7 +104,16 @@ def start(writer, checkpoint: str, available_now: bool = True, every: str | None
         w = w.trigger(availableNow=True)
     elif every:
         w = w.trigger(processingTime=every)
-    return w.start()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return w.start()
+    with _START_LOCK:
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+        try:
+            return w.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def run_to_end(query: StreamingQuery) -> None:
