@@ -35,15 +35,6 @@ def build_session(master: str | None = None, app_name: str = "roadlens", conf: d
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime-settable defaults to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings of a running session stay as they are
-            pass
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and written tables.
 
