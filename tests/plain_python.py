@@ -8,7 +8,6 @@ import io
 import json
 import math
 import re
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 
