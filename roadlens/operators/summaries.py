@@ -32,26 +32,31 @@ def incidents_by_status(emergency: DataFrame) -> DataFrame:
     return emergency.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
 
 
-def grid_counts(df: DataFrame, x: str, y: str, x_width: float, y_width: float) -> DataFrame:
+def grid_counts(df: DataFrame, x: str, y: str, x_width: float | None, y_width: float | None) -> DataFrame:
     """Count rows per cell of a regular grid, each cell labelled by its lower edges.
 
-    Rows with a null or NaN coordinate are left out.
+    A width of None groups on the raw values of that axis (every distinct
+    point is its own cell). Rows with a null or NaN coordinate are left out.
     """
     xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
     ok = xv.isNotNull() & yv.isNotNull() & ~F.isnan(xv) & ~F.isnan(yv)
-    cx = (F.floor(xv / F.lit(float(x_width))) * F.lit(float(x_width))).cast("double")
-    cy = (F.floor(yv / F.lit(float(y_width))) * F.lit(float(y_width))).cast("double")
-    return df.where(ok).groupBy(cx.alias(x), cy.alias(y)).agg(F.count(F.lit(1)).alias("n"))
 
+    def cell(v, width):
+        if width is None:
+            return v
+        return (F.floor(v / F.lit(float(width))) * F.lit(float(width))).cast("double")
 
-def temperature_humidity_grid(weather: DataFrame, bins: tuple[float, float] = (5, 10)) -> DataFrame:
-    """Weather records per temperature x humidity cell (default 5 degrees by 10 points)."""
-    return grid_counts(weather, "temperature", "humidity", bins[0], bins[1])
+    return df.where(ok).groupBy(cell(xv, x_width).alias(x), cell(yv, y_width).alias(y)).agg(F.count(F.lit(1)).alias("n"))
 
 
-def gps_density_grid(gps: DataFrame, bins: tuple[float, float] = (1, 1)) -> DataFrame:
-    """GPS fixes per longitude x latitude cell (default one degree)."""
-    return grid_counts(gps, "longitude", "latitude", bins[0], bins[1])
+def temperature_humidity_grid(weather: DataFrame, bins: tuple[float, float] | None = (5, 10)) -> DataFrame:
+    """Weather records per temperature x humidity cell (default 5 degrees by 10 points; None: raw values)."""
+    return grid_counts(weather, "temperature", "humidity", *(bins or (None, None)))
+
+
+def gps_density_grid(gps: DataFrame, bins: tuple[float, float] | None = (1, 1)) -> DataFrame:
+    """GPS fixes per longitude x latitude cell (default one degree; None: raw values)."""
+    return grid_counts(gps, "longitude", "latitude", *(bins or (None, None)))
 
 
 def speed_and_camera_report(vehicle: DataFrame, traffic: DataFrame) -> DataFrame:
