@@ -13,7 +13,18 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.sources.sinks import list_dirs, path_exists
+from roadlens.sources.sinks import delete_path, list_dirs, path_exists
+
+# Version folders this process wrote, per table: only these may be removed once superseded.
+_WRITTEN: dict[str, set[str]] = {}
+
+
+def _forget_superseded(table: str, current: set[str], spark: SparkSession) -> None:
+    """Remove version folders this process wrote for ``table`` that no current version uses."""
+    mine = _WRITTEN.setdefault(table, set())
+    for path in sorted(mine - current):
+        delete_path(spark, path)
+        mine.discard(path)
 
 
 class StateTable:
@@ -35,10 +46,17 @@ class StateTable:
         return self.spark.read.parquet(f"{self.path}/v={v[-1]}") if v else None
 
     def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
+        """Write ``df`` as the next version and return its number.
+
+        Earlier versions written by this process are removed once the new one
+        is complete; versions from other runs are left alone.
+        """
         v = self.versions()
         nxt = (v[-1] + 1) if v else 0
-        df.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+        path = f"{self.path}/v={nxt}"
+        df.write.mode("overwrite").parquet(path)
+        _WRITTEN.setdefault(self.path, set()).add(path)
+        _forget_superseded(self.path, {path}, self.spark)
         return nxt
 
 
@@ -50,7 +68,9 @@ class BucketedStateTable:
     and then a manifest naming the current version of every bucket
     (``_manifest/<n>.json``, a new file per commit). Readers follow the newest
     manifest, so a commit becomes visible at once and a failed one not at
-    all; a replayed merge writes an equal next version.
+    all; a replayed merge writes an equal next version. Bucket versions this
+    process wrote are removed once a later commit supersedes them. One writer
+    per table is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
@@ -124,6 +144,9 @@ class BucketedStateTable:
             out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/v={nxt}")
             buckets.update({t: nxt for t in touched})
             self._write_manifest(nxt, buckets)
+            written = _WRITTEN.setdefault(self.path, set())
+            written.update(f"{self.path}/data/v={nxt}/bucket={t}" for t in touched)
+            _forget_superseded(self.path, set(self._paths(buckets)), self.spark)
             return nxt
         finally:
             b.unpersist()

@@ -108,3 +108,23 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, scratch):
     assert len(rows) == 40 and rows["k3"] == 100 and rows["k7"] == 7
     t.merge(spark.createDataFrame([("k3", 100)], "k string, v int"), keep_max)
     assert {r.k: r.v for r in t.read().collect()} == rows
+
+
+def test_superseded_versions_written_here_are_removed(spark, scratch):
+    import os
+
+    from roadlens.sources.state_table import BucketedStateTable, StateTable
+
+    t = BucketedStateTable(spark, f"{scratch}/st", "k", buckets=4)
+    keep_max = lambda cur, new: cur.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+    for v in range(3):
+        t.merge(spark.createDataFrame([(f"k{i}", v) for i in range(20)], "k string, v int"), keep_max)
+    _, buckets = t.manifest()
+    on_disk = {(int(d[2:]), int(b[7:])) for d in os.listdir(f"{scratch}/st/data")
+               for b in os.listdir(f"{scratch}/st/data/{d}") if b.startswith("bucket=")}
+    assert on_disk == {(v, b) for b, v in buckets.items()}
+    assert {r.v for r in t.read().collect()} == {2}
+    totals = StateTable(spark, f"{scratch}/tot")
+    for v in range(3):
+        totals.commit(spark.createDataFrame([(v,)], "v int"))
+    assert totals.versions() == [2] and totals.read().collect()[0].v == 2

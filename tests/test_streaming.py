@@ -58,7 +58,9 @@ def test_speed_totals_stream_equals_batch(spark, sf0001, scratch):
         F.avg(F.col("speed").cast("float")).alias("avg_speed"), F.count(F.lit(1)).alias("readings")
     )
     assert_same_rows(got, expected, ["direction", "avg_speed", "readings"], rel=1e-12)
-    assert len(StateTable(spark, f"{scratch}/totals").versions()) >= 4
+    # One commit per batch; superseded versions written here are gone.
+    versions = StateTable(spark, f"{scratch}/totals").versions()
+    assert len(versions) == 1 and versions[0] >= 3
 
 
 def test_incident_upsert_stream_equals_batch(spark, sf0001, scratch):
