@@ -7,6 +7,7 @@ lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators import summaries
 from roadlens.session import run_dir
@@ -102,9 +103,18 @@ def gps_density_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def write_speed_and_camera_report(spark: SparkSession, vehicle: DataFrame, traffic: DataFrame, target: str) -> DataFrame:
     """Write each batch panel to its own table under ``target`` and return both as one long table."""
-    report = summaries.speed_and_camera_report(vehicle, traffic)
-    write_table(report, target, partition_by=["panel"])
-    return spark.read.parquet(target).select("panel", "group_key", "value")
+    speed = summaries.avg_speed_by_direction(vehicle)
+    count = summaries.avg_count_by_camera(traffic)
+    write_table(speed, f"{target}/avg_speed_by_direction")
+    write_table(count, f"{target}/avg_vehicle_count_by_camera")
+    return spark.read.parquet(f"{target}/avg_speed_by_direction").select(
+        F.lit("avg_speed_by_direction").alias("panel"), F.col("direction").alias("group_key"), F.col("avg_speed").alias("value")
+    ).unionByName(
+        spark.read.parquet(f"{target}/avg_vehicle_count_by_camera").select(
+            F.lit("avg_vehicle_count_by_camera").alias("panel"), F.col("camera_id").alias("group_key"),
+            F.col("avg_vehicle_count").alias("value"),
+        )
+    )
 
 
 def speed_and_camera_report(spark: SparkSession, root: str) -> DataFrame:
