@@ -558,3 +558,11 @@ def test_publishers_obey_their_laws(spark, request, folder):
         assert ("location" in doc) == (r.topic != "gps_data")
         if "location" in doc:
             assert doc["location"] == [r.latitude, r.longitude]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_two_panel_report_equals_its_panels(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    expected = [("avg_speed_by_direction", r.direction, r.avg_speed) for r in reports.avg_speed_by_direction(spark, root).collect()]
+    expected += [("avg_vehicle_count_by_camera", r.camera_id, r.avg_vehicle_count) for r in reports.avg_count_by_camera(spark, root).collect()]
+    assert_same_rows(reports.speed_and_camera_report(spark, root), expected, ["panel", "group_key", "value"], rel=0, abs_=0)
