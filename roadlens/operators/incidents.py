@@ -127,14 +127,16 @@ def camera_positions(traffic: DataFrame) -> DataFrame:
 
 
 def points_within(left: DataFrame, right: DataFrame, left_id: str, right_id: str, radius_km: float,
-                  cell_deg: float = 0.05) -> DataFrame:
+                  cell_deg: float = 0.02) -> DataFrame:
     """All (left, right) point pairs within ``radius_km`` great-circle distance.
 
     Right points are hashed to one grid cell of ``cell_deg`` degrees; each left
     point is replicated to every cell its radius can reach (wider in longitude
     towards the poles). An equi-join on the cell then finds the candidates and
     the exact haversine distance filters them, so work grows with the number
-    of nearby pairs, not with the product of the two tables.
+    of nearby pairs, not with the product of the two tables. The default cell
+    (0.02 degrees, about the 2 km radius) keeps the candidates close to the
+    true neighbours while a point spans only a few cells.
     """
     r_deg = math.degrees(radius_km / EARTH_RADIUS_KM)
     n_lon = int(round(360.0 / cell_deg))
