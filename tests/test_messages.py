@@ -10,9 +10,8 @@ import json
 
 import pytest
 
+from roadlens.schemas import BROKER_SCHEMA as SCHEMA
 from roadlens.sources.messages import decode_topic, malformed
-
-SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, broker_time timestamp"
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
 
