@@ -68,6 +68,29 @@ SELECT vehicle_id, CAST(event_time AS DATE) AS day, count(*) AS readings,
 FROM r WHERE event_time IS NOT NULL GROUP BY 1, 2
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
+HOURLY_SPEED_BY_DIRECTION_SQL = """
+WITH r AS (
+  SELECT direction, speed, {et} AS event_time FROM (SELECT DISTINCT * FROM vehicle_readings)
+)
+SELECT date_trunc('hour', event_time) AS hour_start, direction, count(*) AS readings,
+       avg(CAST(speed AS FLOAT)) AS avg_speed
+FROM r WHERE event_time IS NOT NULL GROUP BY 1, 2
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
+CAMERA_SLIDING_VOLUME_SQL = """
+WITH t AS (
+  SELECT camera_id, vehicle_count, {et} AS event_time FROM traffic_counts
+), s AS (
+  SELECT camera_id, vehicle_count,
+         time_bucket(INTERVAL 15 MINUTE, event_time) - INTERVAL (15 * k) MINUTE AS window_start
+  FROM t, (SELECT unnest([0, 1, 2, 3]) AS k)
+  WHERE event_time IS NOT NULL AND vehicle_count IS NOT NULL
+)
+SELECT camera_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       CAST(sum(vehicle_count) AS BIGINT) AS total, count(*) AS readings
+FROM s GROUP BY 1, 2
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
 CAMERA_HOURLY_VOLUME_SQL = """
 WITH t AS (SELECT camera_id, vehicle_count, {et} AS event_time FROM traffic_counts)
 SELECT camera_id, date_trunc('hour', event_time) AS hour_start, CAST(sum(vehicle_count) AS BIGINT) AS total,
