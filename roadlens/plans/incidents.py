@@ -23,6 +23,20 @@ FROM r WHERE event_time IS NOT NULL GROUP BY incident_id
 HAVING min(CASE WHEN status = 'Resolved' THEN event_time END) IS NOT NULL
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
+# Equivalent SQL (DuckDB dialect): the latest usable report of each incident.
+INCIDENT_LATEST_STATUS_SQL = """
+WITH u AS (
+  SELECT *, {et} AS event_time,
+         CASE status WHEN 'Reported' THEN 0 WHEN 'In Progress' THEN 1 WHEN 'Resolved' THEN 2 ELSE -1 END AS rk
+  FROM (SELECT DISTINCT * FROM emergency_reports)
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY event_time DESC, received_at DESC, rk DESC) AS rn,
+         count(*) OVER (PARTITION BY incident_id) AS reports
+  FROM u WHERE status IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT incident_id, status, event_time, type, latitude, longitude, reports FROM w WHERE rn = 1
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
 # Equivalent SQL (DuckDB dialect): sessions by a plain per-vehicle window.
 VEHICLE_GPS_SESSIONS_SQL = """
 WITH f AS (

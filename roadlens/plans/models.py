@@ -20,6 +20,15 @@ WHERE fuelType IN ('Diesel', 'Electric', 'Hybrid', 'Petrol')
   AND NOT isnan(speed) AND NOT isnan(latitude) AND NOT isnan(longitude)
 """
 
+ENCODE_FUEL_TYPE_SQL = """
+WITH v AS (SELECT DISTINCT id, fuelType FROM vehicle_readings),
+c AS (
+  SELECT fuelType, CAST(row_number() OVER (ORDER BY fuelType) - 1 AS INTEGER) AS fuel_code
+  FROM (SELECT DISTINCT fuelType FROM v WHERE fuelType IS NOT NULL)
+)
+SELECT v.id, v.fuelType AS fuel_type, coalesce(c.fuel_code, -1) AS fuel_code FROM v LEFT JOIN c ON v.fuelType = c.fuelType
+"""
+
 SPLIT_TRAIN_TEST_SQL = """
 SELECT id, CASE WHEN CAST(('0x' || substr(md5('123:' || id), 1, 8)) AS UBIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS side
 FROM ({rows})
