@@ -37,6 +37,22 @@ WITH u AS (
 SELECT incident_id, status, event_time, type, latitude, longitude, reports FROM w WHERE rn = 1
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
+# Equivalent SQL (DuckDB dialect): consecutive status moves of each incident.
+INCIDENT_STATUS_TRANSITIONS_SQL = """
+WITH u AS (
+  SELECT *, {et} AS event_time,
+         CASE status WHEN 'Reported' THEN 0 WHEN 'In Progress' THEN 1 WHEN 'Resolved' THEN 2 ELSE -1 END AS rk
+  FROM (SELECT DISTINCT * FROM emergency_reports)
+), w AS (
+  SELECT type, status, rk,
+         lag(status) OVER (PARTITION BY incident_id ORDER BY event_time, received_at, rk) AS prev,
+         lag(rk) OVER (PARTITION BY incident_id ORDER BY event_time, received_at, rk) AS prev_rk
+  FROM u WHERE status IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT type, prev AS from_status, status AS to_status, count(*) AS transitions, bool_or(rk < prev_rk) AS backward
+FROM w WHERE prev IS NOT NULL AND prev <> status GROUP BY 1, 2, 3
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
 # Equivalent SQL (DuckDB dialect): sessions by a plain per-vehicle window.
 VEHICLE_GPS_SESSIONS_SQL = """
 WITH f AS (

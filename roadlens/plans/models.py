@@ -20,6 +20,15 @@ WHERE fuelType IN ('Diesel', 'Electric', 'Hybrid', 'Petrol')
   AND NOT isnan(speed) AND NOT isnan(latitude) AND NOT isnan(longitude)
 """
 
+VEHICLE_FUEL_CONSISTENCY_SQL = """
+WITH v AS (SELECT DISTINCT id, vehicle_id, fuelType FROM vehicle_readings),
+p AS (SELECT vehicle_id, fuelType, count(*) AS n FROM v GROUP BY 1, 2)
+SELECT vehicle_id, CAST(sum(n) AS BIGINT) AS readings, count(fuelType) AS fuel_types,
+       first(fuelType ORDER BY n DESC, fuelType) FILTER (WHERE fuelType IS NOT NULL) AS main_fuel_type,
+       max(n) FILTER (WHERE fuelType IS NOT NULL) / sum(n) FILTER (WHERE fuelType IS NOT NULL) AS main_share
+FROM p GROUP BY 1
+"""
+
 ENCODE_FUEL_TYPE_SQL = """
 WITH v AS (SELECT DISTINCT id, fuelType FROM vehicle_readings),
 c AS (

@@ -91,6 +91,13 @@ SELECT camera_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
 FROM s GROUP BY 1, 2
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
+CAMERA_RUSH_HOUR_PROFILE_SQL = """
+WITH t AS (SELECT camera_id, vehicle_count, {et} AS event_time FROM traffic_counts)
+SELECT camera_id, CAST(hour(event_time) AS INTEGER) AS hour_of_day, count(*) AS readings,
+       CAST(sum(vehicle_count) AS BIGINT) AS total, sum(vehicle_count) / count(*) AS avg_count
+FROM t WHERE event_time IS NOT NULL AND vehicle_count IS NOT NULL GROUP BY 1, 2
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
 CAMERA_HOURLY_VOLUME_SQL = """
 WITH t AS (SELECT camera_id, vehicle_count, {et} AS event_time FROM traffic_counts)
 SELECT camera_id, date_trunc('hour', event_time) AS hour_start, CAST(sum(vehicle_count) AS BIGINT) AS total,
