@@ -20,6 +20,17 @@ from roadlens.plans.reports import ISO_EVENT_TIME_SQL
 # Equivalent SQL (DuckDB dialect) for two of the flat-feed jobs.
 DEDUPE_VEHICLE_READINGS_SQL = "SELECT DISTINCT * FROM vehicle_readings"
 
+TYPED_VEHICLE_READINGS_SQL = """
+SELECT id, vehicle_id, {et} AS event_time, latitude, longitude, CAST(speed AS FLOAT) AS speed, direction,
+       fuelType AS fuel_type, received_at
+FROM vehicle_readings
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
+ISO_EVENT_TIMES_SQL = """
+WITH v AS (SELECT DISTINCT id, {et} AS event_time FROM vehicle_readings)
+SELECT id, event_time, strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f') AS iso_text FROM v
+""".format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
+
 LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(
     """
     SELECT '{feed}' AS feed, CAST(et AS DATE) AS day, count(*) AS rows,
