@@ -18,6 +18,16 @@ SELECT l.journey_id, l.seq,
 FROM l JOIN journeys j USING (journey_id)
 """
 
+REBUILD_POSITIONS_SQL = """
+WITH l AS (SELECT DISTINCT journey_id, seq, dlat, dlon FROM journey_legs)
+SELECT l.journey_id, l.seq,
+       CAST(CAST(j.origin_latitude AS DECIMAL(18,6))
+            + sum(CAST(coalesce(l.dlat, 0) AS DECIMAL(18,6))) OVER (PARTITION BY l.journey_id ORDER BY l.seq) AS DOUBLE) AS latitude,
+       CAST(CAST(j.origin_longitude AS DECIMAL(18,6))
+            + sum(CAST(coalesce(l.dlon, 0) AS DECIMAL(18,6))) OVER (PARTITION BY l.journey_id ORDER BY l.seq) AS DOUBLE) AS longitude
+FROM l JOIN journeys j USING (journey_id)
+"""
+
 ROUTE_WAYPOINTS_SQL = """
 SELECT journey_id, CAST(k AS INTEGER) AS k,
        CASE WHEN k = steps THEN dest_latitude ELSE origin_latitude + k * (dest_latitude - origin_latitude) / steps END AS latitude,

@@ -91,6 +91,14 @@ SELECT camera_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
 FROM s GROUP BY 1, 2
 """.format(et=ISO_EVENT_TIME_SQL.format(c="timestamp"))
 
+SPEED_AND_CAMERA_REPORT_SQL = """
+SELECT 'avg_speed_by_direction' AS panel, direction AS group_key, avg(CAST(speed AS FLOAT)) AS value
+FROM vehicle_readings GROUP BY direction
+UNION ALL
+SELECT 'avg_vehicle_count_by_camera' AS panel, camera_id AS group_key, avg(vehicle_count) AS value
+FROM traffic_counts GROUP BY camera_id
+"""
+
 CAMERA_RUSH_HOUR_PROFILE_SQL = """
 WITH t AS (SELECT camera_id, vehicle_count, {et} AS event_time FROM traffic_counts)
 SELECT camera_id, CAST(hour(event_time) AS INTEGER) AS hour_of_day, count(*) AS readings,
