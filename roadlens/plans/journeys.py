@@ -28,6 +28,34 @@ SELECT l.journey_id, l.seq,
 FROM l JOIN journeys j USING (journey_id)
 """
 
+JOURNEY_ARRIVAL_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT journey_id, seq, gap_s, dlat, dlon FROM journey_legs),
+t AS (
+  SELECT l.journey_id, l.seq, j.start_time, j.origin_latitude AS o_lat, j.origin_longitude AS o_lon,
+         j.dest_latitude AS d_lat, j.dest_longitude AS d_lon,
+         sum(coalesce(l.gap_s, 0)) OVER w AS elapsed,
+         CAST(CAST(j.origin_latitude AS DECIMAL(18,6)) + sum(CAST(coalesce(l.dlat, 0) AS DECIMAL(18,6))) OVER w AS DOUBLE) AS lat,
+         CAST(CAST(j.origin_longitude AS DECIMAL(18,6)) + sum(CAST(coalesce(l.dlon, 0) AS DECIMAL(18,6))) OVER w AS DOUBLE) AS lon
+  FROM l JOIN journeys j USING (journey_id)
+  WINDOW w AS (PARTITION BY l.journey_id ORDER BY l.seq)
+),
+a AS (
+  SELECT *, ((lat - d_lat) * sign(d_lat - o_lat) >= 0 AND (lon - d_lon) * sign(d_lon - o_lon) >= 0) AS reached FROM t
+),
+f AS (SELECT journey_id, min(seq) FILTER (WHERE reached) AS arrival_seq FROM a GROUP BY journey_id),
+g AS (
+  SELECT a.journey_id,
+         count(*) FILTER (WHERE f.arrival_seq IS NULL OR a.seq < f.arrival_seq) AS kept_ticks,
+         max(CASE WHEN a.seq = f.arrival_seq THEN a.start_time + to_seconds(CAST(a.elapsed AS BIGINT)) END) AS arrival_time,
+         max(CASE WHEN a.seq = f.arrival_seq THEN a.lat END) AS arrival_latitude,
+         max(CASE WHEN a.seq = f.arrival_seq THEN a.lon END) AS arrival_longitude
+  FROM a JOIN f USING (journey_id) GROUP BY a.journey_id
+)
+SELECT j.journey_id, coalesce(f.arrival_seq IS NOT NULL, false) AS arrived, coalesce(g.kept_ticks, 0) AS kept_ticks,
+       f.arrival_seq, g.arrival_time, g.arrival_latitude, g.arrival_longitude
+FROM journeys j LEFT JOIN f USING (journey_id) LEFT JOIN g USING (journey_id)
+"""
+
 ROUTE_WAYPOINTS_SQL = """
 SELECT journey_id, CAST(k AS INTEGER) AS k,
        CASE WHEN k = steps THEN dest_latitude ELSE origin_latitude + k * (dest_latitude - origin_latitude) / steps END AS latitude,
