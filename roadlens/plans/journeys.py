@@ -56,6 +56,36 @@ SELECT j.journey_id, coalesce(f.arrival_seq IS NOT NULL, false) AS arrived, coal
 FROM journeys j LEFT JOIN f USING (journey_id) LEFT JOIN g USING (journey_id)
 """
 
+JOURNEY_DISTANCE_SQL = """
+WITH l AS (SELECT DISTINCT journey_id, seq, gap_s, dlat, dlon FROM journey_legs),
+t AS (
+  SELECT l.journey_id, l.seq, j.origin_latitude AS o_lat, j.origin_longitude AS o_lon,
+         j.dest_latitude AS d_lat, j.dest_longitude AS d_lon,
+         sum(coalesce(l.gap_s, 0)) OVER w AS elapsed,
+         CAST(CAST(j.origin_latitude AS DECIMAL(18,6)) + sum(CAST(coalesce(l.dlat, 0) AS DECIMAL(18,6))) OVER w AS DOUBLE) AS lat,
+         CAST(CAST(j.origin_longitude AS DECIMAL(18,6)) + sum(CAST(coalesce(l.dlon, 0) AS DECIMAL(18,6))) OVER w AS DOUBLE) AS lon
+  FROM l JOIN journeys j USING (journey_id)
+  WINDOW w AS (PARTITION BY l.journey_id ORDER BY l.seq)
+),
+a AS (
+  SELECT *, ((lat - d_lat) * sign(d_lat - o_lat) >= 0 AND (lon - d_lon) * sign(d_lon - o_lon) >= 0) AS reached FROM t
+),
+k AS (
+  SELECT a.*, coalesce(lag(lat) OVER p, o_lat) AS p_lat, coalesce(lag(lon) OVER p, o_lon) AS p_lon
+  FROM a JOIN (SELECT journey_id, min(seq) FILTER (WHERE reached) AS arrival_seq FROM a GROUP BY journey_id) f USING (journey_id)
+  WHERE f.arrival_seq IS NULL OR a.seq < f.arrival_seq
+  WINDOW p AS (PARTITION BY a.journey_id ORDER BY a.seq)
+),
+d AS (
+  SELECT journey_id, elapsed,
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(lat - p_lat) / 2), 2)
+             + cos(radians(p_lat)) * cos(radians(lat)) * pow(sin(radians(lon - p_lon) / 2), 2)))) AS step_km
+  FROM k
+)
+SELECT j.journey_id, coalesce(sum(d.step_km), 0.0) AS distance_km, CAST(coalesce(max(d.elapsed), 0) AS BIGINT) AS duration_s
+FROM journeys j LEFT JOIN d USING (journey_id) GROUP BY j.journey_id
+"""
+
 ROUTE_WAYPOINTS_SQL = """
 SELECT journey_id, CAST(k AS INTEGER) AS k,
        CASE WHEN k = steps THEN dest_latitude ELSE origin_latitude + k * (dest_latitude - origin_latitude) / steps END AS latitude,
