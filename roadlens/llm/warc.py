@@ -109,31 +109,29 @@ def write_archives(pages: DataFrame, folder: str, most_bytes: int = ARCHIVE_BYTE
     files.create_dir(path, recursive=True)
     html = F.coalesce(F.col("html"), F.lit(""))
     digested = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"), F.octet_length(html).cast("long").alias("size"))
-    shared = digested.where(F.col("size") >= LEAST_REVISIT_BYTES)
-    first = stored(
-        shared.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"), F.sum("size").alias("bytes")), "warc-digests"
-    )
-    small = digested.where(F.col("size") < LEAST_REVISIT_BYTES).agg(F.sum("size")).first()[0] or 0
-    total = (first.agg(F.sum(F.col("bytes") / F.col("n"))).first()[0] or 0) + small
-    repeated = first.where("n > 1").select(F.col("digest").alias("same"), "first_id")
-    # Only the payloads that will be written travel to their place in page order.
-    planned = digested.join(repeated, F.col("digest") == F.col("same"), "left").select(
-        "page_id", "url", "digest", "size", "first_id",
-        F.when(F.col("same").isNull() | F.col("page_id").eqNullSafe(F.col("first_id")), F.col("html")).alias("html"),
-    )
-    ordered = planned.repartitionByRange(1 + int(total // PAYLOAD_BYTES_PER_TASK), "page_id", "digest")
-    ordered = ordered.sortWithinPartitions("page_id", "digest", "url")
+    narrow = stored(digested.select("page_id", "digest", "size"), "warc-digests")
+    total = narrow.agg(F.sum("size")).first()[0] or 0
+    shared = narrow.where(F.col("size") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
+    repeated = shared.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    revisits = shared.join(repeated, "digest").where(~F.col("page_id").eqNullSafe(F.col("first_id"))).select("page_id", "digest", "first_id").distinct()
+    # The short rows of revisits sort ahead of the pages they announce, so payloads are shuffled once and never joined.
+    announced = digested.unionByName(revisits, allowMissingColumns=True)
+    ordered = announced.repartitionByRange(1 + int(total // PAYLOAD_BYTES_PER_TASK), "page_id", "digest")
+    ordered = ordered.sortWithinPartitions("page_id", "digest", F.asc_nulls_last("first_id"), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, before, done = ArchiveWriter(folder, TaskContext.get().partitionId(), most_bytes), None, []
+        writer, done, seen, refers_to = ArchiveWriter(folder, TaskContext.get().partitionId(), most_bytes), [], None, None
         for batch in batches:
             for part in slices(batch):
                 for row in part.to_pylist():
-                    same_row = (row["page_id"], row["digest"])
-                    revisit = row["html"] is None or (same_row == before and row["size"] >= LEAST_REVISIT_BYTES)
-                    before = same_row
+                    page = (row["page_id"], row["digest"])
+                    if row["first_id"] is not None:
+                        seen, refers_to = page, row["first_id"]
+                        continue
+                    revisit = page == seen and row["size"] >= LEAST_REVISIT_BYTES
+                    if not revisit:
+                        seen, refers_to = page, row["page_id"]
                     payload = None if revisit else row["html"].encode()
-                    refers_to = row["first_id"] if revisit else None
                     done += writer.add(record(row["page_id"], row["url"], payload, row["digest"], row["size"], refers_to))
         if writer.out:
             done.append(writer.finish())
