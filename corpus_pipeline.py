@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.llm.bpe import VOCABULARY, round_trip_digests, vocabulary_file
 from roadlens.llm.exact_dedup import drop_copies
-from roadlens.llm.language import drop_undetermined
+from roadlens.llm.language import keep_known_languages
 from roadlens.llm.mixing import mix_documents
 from roadlens.llm.simhash import keep_one_per_group
 from roadlens.llm.tables import read_corpus, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    return drop_undetermined(docs)
+    """Drop documents without a recognisable language and label those that lack one."""
+    return keep_known_languages(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def training_sample(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, characte
 
     Held-out documents and those without label, id or letters are not used.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out() & F.col("text").rlike("\\p{L}"))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out() & legible())
     counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
         return []
@@ -63,26 +64,39 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     byte of every text. Null texts, texts without a letter, and all texts when no row is labelled get
     ``und`` with score 0. Repeated rows are kept; lang is used for learning only.
     """
-    languages, net = train_on(training_sample(docs))
+    predict = predictor(docs)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                texts = part["text"]
-                found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-                legible = np.flatnonzero(part["legible"].to_numpy(zero_copy_only=False))
-                if len(legible) and languages:
-                    data, starts, ends = text_bytes(texts)
-                    pooled = gru.pool_documents(net, data, starts[legible], ends[legible])
-                    scores[legible] = np.minimum(pooled.max(1), 1.0).round(6)
-                    for row, label in zip(legible, pooled.argmax(1)):
-                        found[row] = languages[label]
-                columns = [part["doc_id"], part["held_out"], pa.array(found, pa.string()), pa.array(scores)]
+                columns = [part["doc_id"], part["held_out"], *predict(part["text"], part["legible"])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "lang_pred", "score"])
 
-    legible = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("legible")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, lang_pred string, score double"
-    return docs.select("doc_id", "text", held_out().alias("held_out"), legible).mapInArrow(predict, schema)
+    return docs.select("doc_id", "text", held_out().alias("held_out"), legible().alias("legible")).mapInArrow(label, schema)
+
+
+def legible():
+    """Whether the text has a letter."""
+    return F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
+
+
+def predictor(docs: DataFrame) -> Callable[[pa.Array, pa.Array], tuple[pa.Array, pa.Array]]:
+    """Learn from ``docs``; the result maps texts, and whether each is legible, to languages and scores."""
+    languages, net = train_on(training_sample(docs))
+
+    def predict(texts: pa.Array, legible: pa.Array) -> tuple[pa.Array, pa.Array]:
+        found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        rows = np.flatnonzero(legible.to_numpy(zero_copy_only=False))
+        if len(rows) and languages:
+            data, starts, ends = text_bytes(texts)
+            pooled = gru.pool_documents(net, data, starts[rows], ends[rows])
+            scores[rows] = np.minimum(pooled.max(1), 1.0).round(6)
+            for row, label in zip(rows, pooled.argmax(1)):
+                found[row] = languages[label]
+        return pa.array(found, pa.string()), pa.array(scores)
+
+    return predict
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,12 +107,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), edges[:-1], edges[1:]
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all their columns."""
-    from roadlens.llm.tables import stored
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts that have no language; a missing lang becomes the predicted one.
+
+    Rows pass through the tasks that read them, so no text is shuffled.
+    """
+    predict = predictor(docs)
+
+    def filter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found, _ = predict(part.column(own.index("text")), part.column(len(own)))
+                columns = part.columns[: len(own)]
+                columns[own.index("lang")] = pc.coalesce(columns[own.index("lang")], found)
+                yield pa.RecordBatch.from_arrays(columns, own).filter(pc.not_equal(found, UNDETERMINED))
 
-    found = identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED).select(F.col("doc_id").alias("known_id")).distinct()
-    return docs.join(stored(found, "language-known"), F.col("doc_id").eqNullSafe(F.col("known_id")), "left_semi")
+    own = docs.columns
+    return docs.select("*", legible()).mapInArrow(filter_rows, docs.schema)
 
 
 def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:

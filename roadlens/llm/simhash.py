@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.bpe import slices
 from roadlens.llm.components import connected_components
-from roadlens.llm.tables import read_corpus, stored
+from roadlens.llm.tables import read_corpus, stored, without_dropped
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -149,8 +149,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of their near-duplicate group."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(stored(kept, "simhash-kept"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return without_dropped(docs, near_duplicates(docs).select("doc_id", kept))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

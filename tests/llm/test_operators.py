@@ -229,7 +229,9 @@ def test_language_learns_from_labels_and_predicts_held_out_texts(spark, nothing)
     assert np.mean([found[i].lang_pred == lang for i, lang in held]) > 0.95
     assert [found[i].lang_pred for i in (1000, 1001, 1002)] == ["und"] * 3 and found[None].lang_pred == "aa"
     assert all(0 <= r.score <= 1 for r in found.values())
-    assert language.identify_languages(nothing).isEmpty()
+    assert language.identify_languages(nothing).isEmpty() and language.keep_known_languages(nothing).isEmpty()
+    kept = {r.doc_id: r.lang for r in language.keep_known_languages(docs).collect()}
+    assert set(kept) == set(found) - {1000, 1001, 1002} and kept[None] == "aa" and kept[0] == "aa"
     unlabelled = language.identify_languages(docs.withColumn("lang", docs.lang.substr(9, 1)).where("false or lang is null"))
     assert {r.lang_pred for r in unlabelled.collect()} <= {"und"}
 
