@@ -30,9 +30,6 @@ from roadlens.sources.state_table import BucketedStateTable, StateTable
 from roadlens.sources.weather_csv import OUTPUT_COLUMNS, grid_records, parse_weather_lines
 from roadlens.streaming.runner import start
 
-# How long a record key is remembered for redelivery checks, in broker time.
-DEDUPE_HORIZON = "48 hours"
-
 
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
@@ -41,21 +38,19 @@ def _batch_dir(root: str, batch_id: int) -> str:
 def vehicle_messages(records: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Decode vehicle_data records continuously into the typed vehicle table.
 
-    Redelivered records are dropped by record id, remembering ids for
-    ``DEDUPE_HORIZON`` of broker time.
+    Redelivered records are dropped by record id, however late they arrive: every
+    id stays in the query's state, which lives on disk.
     """
-    parsed = with_document(records.where(F.col("topic") == "vehicle_data").select("value", "broker_time"))
+    parsed = with_document(records.where(F.col("topic") == "vehicle_data").select("value"))
     fields = typed_fields("vehicle_data")
-    typed = parsed.where(F.col("_reason").isNull()).select(*[c.alias(n) for n, c in fields.items()], "broker_time")
-    deduped = typed.withWatermark("broker_time", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(["id"])
-    out = deduped.drop("broker_time")
+    typed = parsed.where(F.col("_reason").isNull()).select(*[c.alias(n) for n, c in fields.items()])
+    out = typed.dropDuplicates(["id"])
     return start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, **trigger)
 
 
 def dedupe_messages(records: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Write each (topic, key) of the record stream once, valid or not."""
-    deduped = records.withWatermark("broker_time", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(["topic", "key"])
-    out = deduped.select("topic", "key", "value")
+    out = records.select("topic", "key", "value").dropDuplicates(["topic", "key"])
     return start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, **trigger)
 
 
@@ -66,7 +61,10 @@ def message_ingest(records: DataFrame, target: str, checkpoint: str, topics: lis
     rejects with their reason and per-batch counts), the other keeps valid
     records once per key and writes them to ``<target>/tables/<topic>``.
     """
-    parsed = with_document(records.select("topic", "partition", "offset", "key", "value", "broker_time"))
+    parsed = with_document(records.select("topic", "partition", "offset", "key", "value")).drop("value")
+    # A record of a topic without a table is kept in the quarantine.
+    reason = F.when(F.col("topic").isin(topics), F.col("_reason")).otherwise(F.coalesce("_reason", F.lit("unknown_topic")))
+    parsed = parsed.withColumn("_reason", reason)
 
     def classify(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -85,7 +83,7 @@ def message_ingest(records: DataFrame, target: str, checkpoint: str, topics: lis
     q1 = start(parsed.drop("_doc").writeStream.foreachBatch(classify), f"{checkpoint}/classify", **trigger)
 
     valid = parsed.where(F.col("_reason").isNull())
-    once = valid.withWatermark("broker_time", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(["topic", "key"])
+    once = valid.drop("partition", "offset", "_reason").dropDuplicates(["topic", "key"])
 
     def write_tables(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()

@@ -73,6 +73,10 @@ def read_broker_stream(spark: SparkSession, source: str, topics: list[str] | Non
 # Session setting for the partition count of stream state (default: twice the task slots).
 STATE_PARTITIONS_SETTING = "spark.roadlens.stream.statePartitions"
 
+# State that outgrows executor memory, such as the keys of all records seen, is kept on local disk
+# and backed up to the checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _START_LOCK = threading.Lock()
 
 
@@ -95,7 +99,7 @@ def start(writer, checkpoint: str, available_now: bool = True, every: str | None
     that can be repeated after a stop); otherwise ``every`` sets a
     processing-time trigger for a continuously running query. A query starts
     with its own copy of the session settings, so the state partition count
-    is set for this query only.
+    and the state store are set for this query only.
     """
     w = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -108,12 +112,18 @@ def start(writer, checkpoint: str, available_now: bool = True, every: str | None
     if spark is None:
         return w.start()
     with _START_LOCK:
-        before = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+        settings = {
+            "spark.sql.shuffle.partitions": str(state_partitions(spark)),
+            "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+        }
+        before = {key: spark.conf.get(key) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             return w.start()
         finally:
-            spark.conf.set("spark.sql.shuffle.partitions", before)
+            for key, value in before.items():
+                spark.conf.set(key, value)
 
 
 def run_to_end(query: StreamingQuery) -> None:
