@@ -16,18 +16,32 @@ from roadlens.functions.timefmt import parse_event_time
 from roadlens.schemas import MESSAGE_DEFAULTS, MESSAGE_FIELDS
 from roadlens.sources.tables import evaluate_once
 
-# A JSON object: braces around the whole text, whitespace aside.
-_OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
+# A JSON object: braces around the whole text, whitespace aside. Long texts are matched without recursion.
+_OBJECT_SHAPE = r"(?s)\A\s*\{.*\}\s*\z"
 
 REASONS = ["null_value", "not_utf8", "not_json", "missing_field", "bad_timestamp"]
 
 
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it is one JSON object and nothing else, null otherwise.
+
+    The parser ignores what follows a complete value. Text after the object therefore shows only when
+    the object is set into an array, where it must be the sole element, and into another object.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    sole = alone.isNotNull() & F.variant_get(alone, "$[1]", "variant").isNull()
+    return F.when(text.rlike(_OBJECT_SHAPE) & sole, F.variant_get(inside, "$.d", "variant"))
+
+
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``_doc`` (the parsed value) and ``_reason`` (null when the record is valid)."""
     value = F.col("value")
     utf8 = F.is_valid_utf8(value)
     text = value.cast("string")
-    doc = F.when(utf8 & text.rlike(_OBJECT_SHAPE), F.try_parse_json(text))
+    # An object may repeat a field name; the last one counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = F.when(utf8, parse_object(text))
     out = evaluate_once(messages, doc, "_doc")
     d = F.col("_doc")
     ident_ok = (
@@ -88,10 +102,3 @@ def decode_topic(messages: DataFrame, topic: str) -> DataFrame:
     """Typed feed of ``topic``: one row per distinct record id among valid records."""
     return decode_valid(messages, topic).dropDuplicates(["id"])
 
-
-def feed_columns(topic: str) -> list[str]:
-    """Output columns of a decoded topic, in order."""
-    out: list[str] = []
-    for _, name, kind in MESSAGE_FIELDS[topic]:
-        out += ["latitude", "longitude"] if kind == "location" else [name]
-    return out
