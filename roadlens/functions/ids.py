@@ -33,5 +33,7 @@ def content_uuid(*cols: str) -> Column:
     Rows equal in every column (nulls equal to nulls) get the same id; the
     canonical JSON text keeps null apart from empty text and NaN.
     """
-    canon = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    whole = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": f"{whole}XXX", "timestampNTZFormat": whole}
+    canon = F.to_json(F.struct(*[F.col(c) for c in cols]), options)
     return _uuid_shape(F.substring(F.sha2(canon, 256), 1, 32))

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A zoneless date-time with an optional fraction of one to six digits.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # The epoch as a zoneless literal: no session time zone is involved.
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -30,7 +30,9 @@ def parse_event_time(text) -> Column:
 
 def iso_text(ts) -> Column:
     """Write a timestamp as ``YYYY-MM-DDTHH:MM:SS.ffffff`` (always six digits, no zone)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    # A formatting function would read a zoneless time in the session's zone, where it may not exist.
+    text = _col(ts).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def epoch_micros_ntz(ts) -> Column:
