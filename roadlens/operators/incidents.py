@@ -144,8 +144,10 @@ def points_within(left: DataFrame, right: DataFrame, left_id: str, right_id: str
     r = right.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude"))
     lat = F.col("latitude")
     # Longitude reach at the most poleward latitude the radius touches.
-    far = F.least(F.lit(89.999), F.abs(lat) + F.lit(r_deg))
-    lon_reach = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(radius_km / EARTH_RADIUS_KM)) / F.cos(F.radians(far)))))
+    far = F.abs(lat) + F.lit(r_deg)
+    ratio = F.lit(math.sin(radius_km / EARTH_RADIUS_KM)) / F.cos(F.radians(far))
+    # A circle around or touching a pole reaches every longitude.
+    lon_reach = F.when((far < 90) & (ratio < 1), F.degrees(F.asin(F.least(F.lit(1.0), ratio)))).otherwise(F.lit(180.0))
     lat_lo, lat_hi = F.floor((lat - r_deg) / cell_deg), F.floor((lat + r_deg) / cell_deg)
     lon_lo = F.floor((F.col("longitude") - lon_reach) / cell_deg)
     lon_hi = F.floor((F.col("longitude") + lon_reach) / cell_deg)
