@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.concurrency import run_together
@@ -43,7 +43,7 @@ LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(
 
 
 def _flat_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {feed: read_table(spark, root, table, spread=True) for feed, table in FLAT_TABLES.items()}
+    return {feed: read_table(spark, root, table) for feed, table in FLAT_TABLES.items()}
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -62,23 +62,19 @@ def ingest_flat_feeds(spark: SparkSession, feeds: dict[str, DataFrame], target:
     Writes ``<target>/<feed>`` (typed rows, exact repeats removed, event time
     parsed, snake_case names) and ``<target>/quarantine/feed=<feed>`` (rejected
     rows as JSON). Tables are overwritten, so a rerun over the same input
-    leaves them unchanged. Input and reject counts are observed while the
-    typed table is written, so they cost no extra pass over the feed.
+    leaves them unchanged. Repeats are rows equal in every column as received. The
+    counts come from an aggregate, which a rerun task cannot count twice.
     """
     def ingest(feed: str, df: DataFrame) -> tuple:
         marked = df.withColumn("_ok", parse_event_time("timestamp").isNotNull())
-        seen = Observation(f"ingest_{feed}")
-        observed = marked.observe(
-            seen, F.count(F.lit(1)).alias("rows_in"), F.count(F.when(~F.col("_ok"), 1)).alias("rejected")
-        )
-        typed = ops.typed_flat_feed(observed.where("_ok").drop("_ok")).dropDuplicates()
+        rows_in, rejected = marked.agg(F.count(F.lit(1)), F.count(F.when(~F.col("_ok"), 1))).first()
+        typed = ops.typed_flat_feed(marked.where("_ok").drop("_ok").dropDuplicates())
         write_table(typed, f"{target}/{feed}")
         rej = marked.where(~F.col("_ok")).drop("_ok")
         rej = rej.select(F.to_json(F.struct(*rej.columns), {"ignoreNullFields": "false"}).alias("record"))
         write_table(rej, f"{target}/quarantine/feed={feed}")
         written = spark.read.parquet(f"{target}/{feed}").count()
-        m = seen.get
-        return feed, int(m["rows_in"]), int(m["rejected"]), int(m["rows_in"]) - int(m["rejected"]) - written, written
+        return feed, rows_in, rejected, rows_in - rejected - written, written
 
     # The feeds are independent: their jobs run side by side.
     done = run_together({feed: (lambda f=feed, d=df: ingest(f, d)) for feed, df in feeds.items()})
@@ -98,7 +94,7 @@ def typed_vehicle_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def iso_event_times(spark: SparkSession, root: str) -> DataFrame:
     """Event time of every vehicle record and its six-digit ISO text."""
-    return feeds.iso_event_times(read_table(spark, root, "vehicle_readings", spread=True))
+    return feeds.iso_event_times(read_table(spark, root, "vehicle_readings"))
 
 
 def stable_record_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -172,4 +168,4 @@ def ingest_weather_archive(spark: SparkSession, lines: DataFrame, target: str) -
 
 def weather_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse the mixed-layout weather archive lines into one typed table."""
-    return ingest_weather_archive(spark, read_table(spark, root, "weather_csv_lines", spread=True), run_dir(spark, "weather_ingest"))
+    return ingest_weather_archive(spark, read_table(spark, root, "weather_csv_lines"), run_dir(spark, "weather_ingest"))

@@ -9,7 +9,6 @@ result before reusing it: running the same plan twice fetches twice.
 
 from __future__ import annotations
 
-import json
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -78,7 +77,3 @@ def fetch_feed(requests: DataFrame, feed: str, base_url: str, transport: Transpo
     rec = F.when(ok, F.from_json("body", FLAT_WIRE_DDL[feed]))
     return replies.select("request_id", "status", rec.alias("r")).select("request_id", "status", "r.*")
 
-
-def json_reply(record: dict) -> str:
-    """The service's reply body for one record."""
-    return json.dumps(record)
