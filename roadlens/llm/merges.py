@@ -7,7 +7,7 @@ from heapq import heapify, heappop, heappush
 
 # Distinct words whose result a Python worker remembers. At about 250 bytes each this bounds
 # the memory; words met after that are merged every time they occur.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_LENGTH = 64
 
 
