@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.llm.merges import Remembered, merge_symbols
-from roadlens.llm.tables import read_corpus
+from roadlens.llm.tables import map_batches, read_corpus
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -105,7 +105,7 @@ def encode_texts(docs: DataFrame, vocabulary_json: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+    return map_batches(docs.select("doc_id", "text"), encode, schema)
 
 
 def decode_tokens(tokens: DataFrame, vocabulary_json: bytes) -> DataFrame:
@@ -120,7 +120,7 @@ def decode_tokens(tokens: DataFrame, vocabulary_json: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
 
     schema = f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, text string"
-    return tokens.select("doc_id", "ids").mapInArrow(decode, schema)
+    return map_batches(tokens.select("doc_id", "ids"), decode, schema)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary_json: bytes) -> DataFrame:
@@ -153,7 +153,7 @@ def round_trip_digests(docs: DataFrame, vocabulary_json: bytes) -> DataFrame:
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
         "n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
-    return docs.select("doc_id", "text").mapInArrow(digests, schema)
+    return map_batches(docs.select("doc_id", "text"), digests, schema)
 
 
 def slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,6 @@ step works on long contiguous rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 WINDOW = 96
@@ -135,30 +133,30 @@ def train(symbols: np.ndarray, labels: np.ndarray, count: int, steps: int = 400,
     return net
 
 
-def windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the texts ``data[start:end]`` into windows: (symbols (time, n), number of windows per text)."""
-    per_text = -(-(ends - starts) // WINDOW)
-    text = np.repeat(np.arange(len(starts)), per_text)
-    within = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+def windows_per_text(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return -(-(ends - starts) // WINDOW)
+
+
+def windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: int = 0, count: int | None = None) -> np.ndarray:
+    """Symbols (time, n) of the texts ``data[start:end]`` cut into windows, from the ``first`` window on."""
+    last_of_text = np.cumsum(windows_per_text(starts, ends))
+    total = int(last_of_text[-1]) if len(last_of_text) else 0
+    number = np.arange(first, total if count is None else min(total, first + count))
+    text = np.searchsorted(last_of_text, number, side="right")
+    within = number - np.concatenate([[0], last_of_text])[text]
     at = (starts[text] + within * WINDOW)[None, :] + np.arange(WINDOW)[:, None]
     symbols = np.full(at.shape, PAD, np.int16)
     real = at < ends[text]
     symbols[real] = data[at[real]]
-    return symbols, per_text
+    return symbols
 
 
 def pool_documents(net: dict, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 2048) -> np.ndarray:
     """Mean label probabilities (text, label) over every position of non-empty texts."""
-    per_text = -(-(ends - starts) // WINDOW)
+    per_text = windows_per_text(starts, ends)
     sums = np.zeros((int(per_text.sum()), len(net["bias"])))
-    for first, symbols in window_blocks(data, starts, ends, at_once):
+    for first in range(0, len(sums), at_once):
+        symbols = windows(data, starts, ends, first, at_once)
         probabilities = label_positions(net, symbols)
-        sums[first : first + symbols.shape[1]] = np.einsum("tlb,tb->bl", probabilities, (symbols != PAD).astype(np.float32))
+        sums[first : first + at_once] = np.einsum("tlb,tb->bl", probabilities, (symbols != PAD).astype(np.float32))
     return np.add.reduceat(sums, np.cumsum(per_text) - per_text) / (ends - starts)[:, None]
-
-
-def window_blocks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The windows of all texts, a bounded number at a time, with the number of the first."""
-    symbols, _ = windows(data, starts, ends)
-    for first in range(0, symbols.shape[1], at_once):
-        yield first, symbols[:, first : first + at_once]

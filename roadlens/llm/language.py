@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import gru
 from roadlens.llm.bpe import slices
-from roadlens.llm.tables import read_corpus
+from roadlens.llm.tables import map_batches, read_corpus
 
 UNDETERMINED = "und"
 # Bounds of the training sample: documents per language, and characters taken from each.
@@ -52,8 +52,8 @@ def train_on(sample: list) -> tuple[list[str], dict]:
     texts = [text.encode() for _, text in sample]
     ends = np.cumsum([len(text) for text in texts])
     starts = ends - [len(text) for text in texts]
-    symbols, per_text = gru.windows(np.frombuffer(b"".join(texts), np.uint8), starts, ends)
-    labels = np.repeat([languages.index(lang) for lang, _ in sample], per_text)
+    symbols = gru.windows(np.frombuffer(b"".join(texts), np.uint8), starts, ends)
+    labels = np.repeat([languages.index(lang) for lang, _ in sample], gru.windows_per_text(starts, ends))
     return languages, gru.train(symbols, labels, len(languages))
 
 
@@ -73,7 +73,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "lang_pred", "score"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, lang_pred string, score double"
-    return docs.select("doc_id", "text", held_out().alias("held_out"), legible().alias("legible")).mapInArrow(label, schema)
+    return map_batches(docs.select("doc_id", "text", held_out().alias("held_out"), legible().alias("legible")), label, schema)
 
 
 def legible():
@@ -123,7 +123,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, own).filter(pc.not_equal(found, UNDETERMINED))
 
     own = docs.columns
-    return docs.select("*", legible()).mapInArrow(filter_rows, docs.schema)
+    return map_batches(docs.select("*", legible()), filter_rows, docs.schema)
 
 
 def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.bpe import slices
 from roadlens.llm.components import connected_components
-from roadlens.llm.tables import read_corpus, stored, without_dropped
+from roadlens.llm.tables import map_batches, read_corpus, stored, without_dropped
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -74,7 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 found = np.array([fingerprint(text, shingle_words) for text in part["text"].to_pylist()], np.uint64)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "print"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
+    return map_batches(docs.select("doc_id", "text"), compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
 
 
 def pivots(count: int) -> list[int]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from roadlens.sources.tables import table_path
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 NOT_WHITE_SPACE = "[^\\x20\\x09-\\x0D]+"
 
+# Bytes of an Arrow batch, after which a further row starts a new one.
+BATCH_BYTES = 8 << 20
+
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read corpus table ``name`` of folder ``root`` and make this package importable in tasks."""
@@ -30,6 +35,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_batches(df: DataFrame, work: Callable, schema: str | object) -> DataFrame:
+    """``df.mapInArrow`` with batches bounded by their bytes, since texts differ widely in length.
+
+    Spark reads the bound when the job runs, so it stays set for the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
+    return df.mapInArrow(work, schema)
+
+
 def text_or_empty(col: str = "text") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 

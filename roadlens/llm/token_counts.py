@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.llm.bpe import slices, vocabulary_file
 from roadlens.llm.merges import Remembered, merge_symbols
-from roadlens.llm.tables import read_corpus
+from roadlens.llm.tables import map_batches, read_corpus
 
 VOCABULARY = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -106,7 +106,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = TOKEN_LIMIT) -> Dat
                 )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long, over_limit boolean"
-    return docs.select("doc_id", "text").mapInArrow(count, schema)
+    return map_batches(docs.select("doc_id", "text"), count, schema)
 
 
 def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
