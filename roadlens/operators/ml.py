@@ -19,6 +19,8 @@ from roadlens.schemas import FUEL_TYPES
 
 FEATURES = ["speed", "latitude", "longitude"]
 SPLIT_SEED = 123
+# Bytes up to which a list of category codes is sent to every executor.
+BROADCAST_BYTES = 8 << 20
 
 
 def fuel_code(fuel: Column) -> Column:
@@ -37,13 +39,16 @@ def encode_category(df: DataFrame, col: str, out: str, values_from: DataFrame |
     """Code the distinct non-null values of ``col`` 0..k-1 in binary (code point) order; null is -1.
 
     The value list is as long as the number of distinct spellings, so ranking
-    it in one window is cheap; rows are then coded by a join on the value.
+    it in one window is cheap. It is stored once and measured: a short list is
+    broadcast, so rows are not shuffled on a handful of values; a long one is
+    joined by a shuffle on the value.
     ``values_from`` may supply the values from a cheaper source holding the
     same ones (for example the table before de-duplication).
     """
     values = (values_from if values_from is not None else df).select(col).where(F.col(col).isNotNull()).distinct()
-    codes = values.select(col, (F.row_number().over(Window.orderBy(col)) - 1).cast("int").alias(out))
-    coded = df.join(codes, col, "left")
+    codes = materialize(values.select(col, (F.row_number().over(Window.orderBy(col)) - 1).cast("int").alias(out)))
+    size = codes.agg(F.sum(F.octet_length(F.col(col).cast("string")) + 16)).first()[0] or 0
+    coded = df.join(F.broadcast(codes) if size <= BROADCAST_BYTES else codes, col, "left")
     return coded.withColumn(out, F.coalesce(F.col(out), F.lit(-1)))
 
 
@@ -74,8 +79,9 @@ def model_rows(vehicle: DataFrame) -> DataFrame:
     """One row per distinct record id usable for training: known fuel type and finite features.
 
     Columns: id, speed, latitude, longitude, label (the fuel code as a double).
+    Measures that arrive as text are read as numbers; a text that is none counts as missing.
     """
-    v = vehicle.select("id", "fuelType", *FEATURES).dropDuplicates(["id"])
+    v = vehicle.select("id", "fuelType", *[F.col(c).try_cast("double").alias(c) for c in FEATURES]).dropDuplicates(["id"])
     ok = fuel_code(F.col("fuelType")).isNotNull()
     for c in FEATURES:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(c)
@@ -94,6 +100,15 @@ def split_train_test(rows: DataFrame, seed: int = SPLIT_SEED, train_percent: int
     return s.where(F.col("side") == "train").drop("side"), s.where(F.col("side") == "test").drop("side")
 
 
+def stored_split(rows: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Assembled (train, test) rows, both read from one stored table with each row's side.
+
+    The feed is scanned and de-duplicated once for both sides.
+    """
+    sided = materialize(assemble(rows, features).withColumn("side", split_side(F.col("id"))))
+    return sided.where("side = 'train'").drop("side"), sided.where("side = 'test'").drop("side")
+
+
 def assemble(rows: DataFrame, features: list[str]) -> DataFrame:
     """Add the MLlib ``features`` vector built from ``features`` columns."""
     return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
@@ -230,10 +245,7 @@ def compare_models(spark: SparkSession, rows: DataFrame, features: list[str], ou
     predictions and a confusion matrix per model, and returns the metrics
     table ``(model, auc, accuracy, test_rows)`` read back from storage.
     """
-    train, test = split_train_test(rows)
-    # Stored once, with the partition count AQE chose; MLlib caches its own copy while it iterates.
-    train = materialize(assemble(train, features))
-    test = materialize(assemble(test, features))
+    train, test = stored_split(rows, features)
     # The two fits are independent Spark jobs: run them side by side.
     models = run_together({"logistic_regression": lambda: fit_logistic(train), "random_forest": lambda: fit_forest(train)})
     metrics = []

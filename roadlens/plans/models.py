@@ -107,9 +107,7 @@ def fit_forest(spark: SparkSession, root: str) -> DataFrame:
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Both models' predictions on every test row."""
     out = run_dir(spark, "score_holdout")
-    train, test = ml.split_train_test(_rows(spark, root))
-    train = materialize(ml.assemble(train, ml.FEATURES))
-    test = ml.assemble(test, ml.FEATURES)
+    train, test = ml.stored_split(_rows(spark, root), ml.FEATURES)
     models = run_together({"logistic_regression": lambda: ml.fit_logistic(train), "random_forest": lambda: ml.fit_forest(train)})
     for name, model in models.items():
         ml.score(model, test, name).write.mode("overwrite").parquet(f"{out}/predictions/model={name}")

@@ -89,6 +89,25 @@ def test_model_rows_filter_and_dedupe(spark):
     assert got == [("a", 3.0), ("f", 1.0)]
 
 
+def test_model_rows_read_text_measures(spark):
+    rows = [("a", "Petrol", "12.5", "2", "3.0"), ("b", "Diesel", "fast", "2", "3.0"), ("c", "Diesel", None, "2", "3.0")]
+    df = spark.createDataFrame(rows, "id string, fuelType string, speed string, latitude string, longitude string")
+    assert [tuple(r) for r in ml.model_rows(df).collect()] == [("a", 12.5, 2.0, 3.0, 3.0)]
+
+
+def test_stored_split_equals_the_keyed_split(spark):
+    rows = spark.range(500).selectExpr("concat('r', id) AS id", "id * 1.0D AS speed", "0D AS latitude", "0D AS longitude", "0D AS label")
+    for stored, direct in zip(ml.stored_split(rows, ml.FEATURES), ml.split_train_test(rows)):
+        assert sorted(r.id for r in stored.collect()) == sorted(r.id for r in direct.collect())
+        assert stored.columns == [*direct.columns, "features"]
+
+
+def test_long_code_lists_are_not_broadcast(spark, monkeypatch):
+    df = spark.createDataFrame([("1", "b"), ("2", "a"), ("3", None)], "id string, f string")
+    monkeypatch.setattr(ml, "BROADCAST_BYTES", 0)
+    assert {r.id: r.code for r in ml.encode_category(df, "f", "code").collect()} == {"1": 1, "2": 0, "3": -1}
+
+
 @pytest.mark.parametrize("fit", [ml.fit_logistic, ml.fit_forest])
 def test_models_stay_at_chance_on_a_random_label(spark, fit):
     rnd = random.Random(9)
