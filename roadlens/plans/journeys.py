@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadlens.functions.timefmt import utc_date
 from roadlens.operators import journeys as ops
 from roadlens.session import run_dir
 from roadlens.sources.sinks import append_new_keys, write_table
@@ -152,16 +154,16 @@ def journey_tracks(spark: SparkSession, root: str) -> DataFrame:
 def publish_journey_messages(spark: SparkSession, journeys: DataFrame, legs: DataFrame, sink: str) -> DataFrame:
     """Publish five records per kept tick into a record folder partitioned by topic and start day.
 
-    Keys are repeatable, so publishing the same journeys again appends nothing;
-    the check reads only the start days being published.
-    Returns the records of these journeys as stored in the sink.
+    Keys are repeatable, so publishing the same journeys again appends nothing.
+    Both the check for that and the reading back touch only the start days being
+    published, a short list taken from ``journeys``. Returns the records of these
+    journeys as stored in the sink.
     """
     records = ops.journey_messages(journeys, legs)
-    keys = ["topic", "start_day", "key"]
-    append_new_keys(spark, records, sink, keys, partition_by=["topic", "start_day"], prune_on="start_day")
-    # Read the published records of these journeys back from the sink (the plans table is small;
-    # the legs pipeline is not run a second time).
-    stored = spark.read.parquet(sink).join(journeys.select("journey_id"), "journey_id", "left_semi")
+    days = [row.day for row in journeys.select(utc_date(F.col("start_time")).alias("day")).distinct().collect() if row.day]
+    published = F.col("start_day").isin(days) | F.col("start_day").isNull()
+    append_new_keys(spark, records, sink, ["topic", "key"], partition_by=["topic", "start_day"], within=published)
+    stored = spark.read.schema(records.schema).parquet(sink).where(published).join(journeys.select("journey_id"), "journey_id", "left_semi")
     return stored.select(
         "topic", "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", "key", "value"
     )

@@ -6,8 +6,7 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -61,28 +60,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str] | None = None, prune_on: str | None = None) -> int:
-    """Append rows whose ``keys`` are not yet in the table at ``path``; returns rows appended.
+                    partition_by: list[str] | None = None, within: Column | None = None) -> None:
+    """Append rows whose ``keys`` are not yet in the table at ``path``.
 
     The anti-join makes a replay of the same input a no-op, the behaviour of an
-    idempotent producer. ``df`` must carry unique keys. With ``prune_on`` (a
-    partition column that is part of the key, such as a day), only the
-    table partitions holding this input's values are read for the check, so
-    the cost follows the input rather than the whole table.
+    idempotent producer. ``df`` must carry unique keys. ``within`` is a condition on
+    the partition columns that holds for all of ``df``: the check then reads only those
+    partitions, so its cost follows the input rather than the whole table.
     """
-    new = df
     if path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        if prune_on:
-            # Partition values (days) of this input: a short list.
-            values = [r[0] for r in df.select(prune_on).distinct().collect()]
-            existing = existing.where(F.col(prune_on).isin(values))
-        new = df.join(existing.select(*keys), keys, "left_anti")
-    new = new.persist()
-    try:
-        n = new.count()
-        if n:
-            write_table(new, path, partition_by, mode="append")
-        return n
-    finally:
-        new.unpersist()
+        existing = spark.read.schema(df.schema).parquet(path)
+        if within is not None:
+            existing = existing.where(within)
+        df = df.join(existing.select(*keys), keys, "left_anti")
+    write_table(df, path, partition_by, mode="append")
