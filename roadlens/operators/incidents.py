@@ -38,44 +38,36 @@ def _state_order() -> Column:
     return F.struct(F.col("event_time"), F.col("received_at"), F.col("rank"))
 
 
-def incident_states(reports: DataFrame) -> DataFrame:
-    """Per incident: the winning report's fields and the set of distinct report keys.
+def _winner() -> Column:
+    """The winning report's fields, with those that decide between reports."""
+    report = F.struct(*[F.col(c) for c in STATE_FIELDS], F.col("received_at"), F.col("rank"))
+    return F.max_by(report, _state_order()).alias("s")
 
-    Output columns: incident_id, ``s`` (struct of the winning report with its
-    ordering fields) and ``report_keys`` (array of distinct report content ids).
-    """
-    winner = F.struct(*[F.col(c) for c in STATE_FIELDS], F.col("received_at"), F.col("rank"))
-    return reports.groupBy("incident_id").agg(
-        F.max_by(winner, _state_order()).alias("s"),
-        F.collect_set("report_key").alias("report_keys"),
-    )
+
+def incident_states(reports: DataFrame) -> DataFrame:
+    """Per incident: incident_id and ``s``, a struct of the winning report with its ordering fields."""
+    return reports.groupBy("incident_id").agg(_winner())
 
 
-def merge_states(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge incident states: the later report wins and report keys are united.
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per incident from any number of them: the later report wins.
 
-    The merge is commutative and idempotent, so replaying a batch, or merging
-    reports in any order, gives the same state.
+    States may come in any order and more than once.
     """
-    u = current.unionByName(batch)
     order = F.struct(F.col("s.event_time"), F.col("s.received_at"), F.col("s.rank"))
-    return u.groupBy("incident_id").agg(
-        F.max_by("s", order).alias("s"),
-        F.array_distinct(F.flatten(F.collect_list("report_keys"))).alias("report_keys"),
-    )
+    return states.groupBy("incident_id").agg(F.max_by("s", order).alias("s"))
 
 
-def state_rows(states: DataFrame, with_reports: bool = True) -> DataFrame:
-    """Flatten incident states into output rows."""
-    cols = [F.col("incident_id")] + [F.col(f"s.{c}").alias(c) for c in STATE_FIELDS]
-    if with_reports:
-        cols.append(F.size("report_keys").cast("bigint").alias("reports"))
-    return states.select(*cols)
+def state_rows(states: DataFrame) -> DataFrame:
+    """Flatten incident states into output rows, with ``reports`` where the states have it."""
+    counted = ["reports"] if "reports" in states.columns else []
+    return states.select("incident_id", *[F.col(f"s.{c}").alias(c) for c in STATE_FIELDS], *counted)
 
 
 def incident_latest_status(emergency: DataFrame) -> DataFrame:
     """Current state of every incident from its status reports, with its distinct report count."""
-    return state_rows(incident_states(usable_reports(emergency)))
+    reports = usable_reports(emergency)
+    return state_rows(reports.groupBy("incident_id").agg(_winner(), F.count_distinct("report_key").alias("reports")))
 
 
 def incident_status_transitions(emergency: DataFrame) -> DataFrame:

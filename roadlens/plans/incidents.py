@@ -9,7 +9,7 @@ from roadlens.functions.timefmt import parse_event_time
 from roadlens.operators import incidents as ops
 from roadlens.operators.sequences import asof_latest, sessionize
 from roadlens.session import run_dir
-from roadlens.sources.state_table import BucketedStateTable
+from roadlens.sources.state_table import StateTable
 from roadlens.sources.tables import read_table
 from roadlens.plans.reports import ISO_EVENT_TIME_SQL
 
@@ -102,15 +102,19 @@ def incidents_near_cameras(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_incident_reports(spark: SparkSession, emergency: DataFrame, state_path: str) -> DataFrame:
-    """Merge status reports into the incident state table at ``state_path``; return the new state rows.
+    """Merge status reports into the incident tables under ``state_path``; return the new state rows.
 
     New incidents are inserted and changed ones updated; merging the same
-    reports again leaves the table unchanged. Only the hash buckets of the
-    incidents in ``emergency`` are rewritten.
+    reports again leaves the result unchanged. ``states`` holds each incident's
+    winning report and ``reports`` the ids of all reports, which are counted on reading.
     """
-    table = BucketedStateTable(spark, state_path, "incident_id")
-    table.merge(ops.incident_states(ops.usable_reports(emergency)), ops.merge_states)
-    return ops.state_rows(table.read())
+    reports = ops.usable_reports(emergency)
+    states = StateTable(spark, f"{state_path}/states", ops.merge_states)
+    states.merge(ops.incident_states(reports))
+    seen = StateTable(spark, f"{state_path}/reports", DataFrame.distinct)
+    seen.merge(reports.select("incident_id", "report_key").distinct())
+    counts = seen.read().groupBy(F.col("incident_id").alias("counted_id")).agg(F.count(F.lit(1)).alias("reports"))
+    return ops.state_rows(states.read().join(counts, F.col("incident_id").eqNullSafe(F.col("counted_id"))))
 
 
 def incident_latest_status(spark: SparkSession, root: str) -> DataFrame:

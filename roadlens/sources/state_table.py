@@ -1,152 +1,99 @@
-"""Versioned tables that a job can read, merge into and replace.
+"""Tables that a job replaces or merges into while others read them.
 
 Spark cannot overwrite a folder it is reading from, so each commit writes a
-new version folder ``v=<n>`` and marks it complete with Spark's ``_SUCCESS``
-file. Readers take the newest complete version, which makes a failed commit
-invisible and a rerun of the same merge produce an equal table.
+new numbered folder, which Spark's ``_SUCCESS`` file marks as complete. A
+failed commit stays invisible, and a rerun of the same commit gives an equal
+table.
 """
 
 from __future__ import annotations
 
-import json
+import re
+import time
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.sources.sinks import delete_path, list_dirs, path_exists
 
-# Version folders this process wrote, per table: only these may be removed once superseded.
-_WRITTEN: dict[str, set[str]] = {}
+# How long a folder stays after a later commit replaced it, for readers that still use it.
+KEEP_SECONDS = 3600.0
 
-
-def _forget_superseded(table: str, current: set[str], spark: SparkSession) -> None:
-    """Remove version folders this process wrote for ``table`` that no current version uses."""
-    mine = _WRITTEN.setdefault(table, set())
-    for path in sorted(mine - current):
-        delete_path(spark, path)
-        mine.discard(path)
+# Folders this process wrote, each with the time at which it was replaced. Only these may be removed.
+_WRITTEN: dict[str, float | None] = {}
 
 
 class StateTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """The newest whole version (``v=<n>``) and the changes appended since (``change=<n>``).
+
+    ``merge`` writes no more than the batch it is given. Readers put the whole
+    version and its changes together with ``combine``, which gets all their rows
+    and returns one per key. It must give the same result in any order and when
+    a change comes twice, as happens when a batch is replayed. After
+    ``compact_after`` changes the table is written anew as a whole version. One
+    writer per table is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_after: int = 20, keep_seconds: float = KEEP_SECONDS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.combine = combine
+        self.compact_after = compact_after
+        self.keep_seconds = keep_seconds
+
+    def _folders(self) -> list[tuple[int, str]]:
+        """Number and kind of every folder, unfinished ones included, in order."""
+        named = [re.fullmatch(r"(v|change)=(\d+)", name) for name in list_dirs(self.spark, self.path)]
+        return sorted((int(m[2]), m[1]) for m in named if m)
+
+    def _complete(self, number: int, kind: str) -> bool:
+        return path_exists(self.spark, f"{self.path}/{kind}={number}/_SUCCESS")
 
     def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            if name.startswith("v=") and name[2:].isdigit():
-                if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        """Numbers of the whole versions present."""
+        return [n for n, kind in self._folders() if kind == "v" and self._complete(n, kind)]
+
+    def parts(self) -> list[str]:
+        """Folders that make up the current table."""
+        found: list[str] = []
+        for number, kind in reversed(self._folders()):
+            if self._complete(number, kind):
+                found.append(f"{self.path}/{kind}={number}")
+                if kind == "v":
+                    break
+        return found[::-1]
 
     def read(self) -> DataFrame | None:
-        """The newest committed version, or None for an empty table."""
-        v = self.versions()
-        return self.spark.read.parquet(f"{self.path}/v={v[-1]}") if v else None
+        """The current rows, or None for an empty table."""
+        parts = self.parts()
+        if not parts:
+            return None
+        rows = self.spark.read.parquet(*parts)
+        return self.combine(rows) if len(parts) > 1 else rows
+
+    def _write(self, df: DataFrame, kind: str) -> int:
+        number = max((n for n, _ in self._folders()), default=-1) + 1
+        path = f"{self.path}/{kind}={number}"
+        df.write.parquet(path)
+        _WRITTEN[path] = None
+        return number
 
     def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number.
-
-        Earlier versions written by this process are removed once the new one
-        is complete; versions from other runs are left alone.
-        """
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 0
-        path = f"{self.path}/v={nxt}"
-        df.write.mode("overwrite").parquet(path)
-        _WRITTEN.setdefault(self.path, set()).add(path)
-        _forget_superseded(self.path, {path}, self.spark)
-        return nxt
-
-
-class BucketedStateTable:
-    """A keyed state table that a merge rewrites only where a batch touches it.
-
-    Rows are spread over ``buckets`` hash buckets of the key. Each commit
-    writes new versions of the touched buckets only (``data/v=<n>/bucket=<b>``)
-    and then a manifest naming the current version of every bucket
-    (``_manifest/<n>.json``, a new file per commit). Readers follow the newest
-    manifest, so a commit becomes visible at once and a failed one not at
-    all; a replayed merge writes an equal next version. Bucket versions this
-    process wrote are removed once a later commit supersedes them. One writer
-    per table is assumed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    # -- manifest -------------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def manifest(self) -> tuple[int, dict[int, int]]:
-        """(version, {bucket: version of its data}) of the newest commit; (-1, {}) when empty."""
-        jvm, fs = self._fs()
-        mdir = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest")
-        if not fs.exists(mdir):
-            return -1, {}
-        names = [s.getPath().getName() for s in fs.listStatus(mdir)]
-        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-        if not versions:
-            return -1, {}
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/{versions[-1]}.json"))
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        doc = json.loads(text)
-        return int(doc["version"]), {int(b): int(v) for b, v in doc["buckets"].items()}
-
-    def _write_manifest(self, version: int, buckets: dict[int, int]) -> None:
-        jvm, fs = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest/{version}.json"), False)
-        try:
-            out.write(bytearray(json.dumps({"version": version, "buckets": {str(b): v for b, v in sorted(buckets.items())}}).encode()))
-        finally:
-            out.close()
-
-    # -- data -----------------------------------------------------------------
-    def bucket_of(self, key_col) -> Column:
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
-
-    def _paths(self, buckets: dict[int, int], only=None) -> list[str]:
-        return [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(buckets.items()) if only is None or b in only]
-
-    def read(self, only: set[int] | None = None) -> DataFrame | None:
-        """Current rows (of the ``only`` buckets when given); None when there are none."""
-        _, buckets = self.manifest()
-        paths = self._paths(buckets, only)
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def merge(self, batch: DataFrame, merge_fn) -> int:
-        """Merge ``batch`` (same columns as the table) into the buckets it touches; returns the version.
-
-        ``merge_fn(current, batch)`` combines current rows of the touched
-        buckets with the batch; it must be idempotent for replays to be no-ops.
-        """
-        version, buckets = self.manifest()
-        b = batch.withColumn("_bucket", self.bucket_of(F.col(self.key))).persist()
-        try:
-            # At most ``buckets`` small integers reach the driver.
-            touched = {r[0] for r in b.select("_bucket").distinct().collect()}
-            if not touched:
-                return version
-            current = self.read(only=touched & set(buckets))
-            new = b.drop("_bucket") if current is None else merge_fn(current, b.drop("_bucket"))
-            nxt = version + 1
-            out = new.withColumn("bucket", self.bucket_of(F.col(self.key))).hint("rebalance", "bucket")
-            out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/v={nxt}")
-            buckets.update({t: nxt for t in touched})
-            self._write_manifest(nxt, buckets)
-            written = _WRITTEN.setdefault(self.path, set())
-            written.update(f"{self.path}/data/v={nxt}/bucket={t}" for t in touched)
-            _forget_superseded(self.path, set(self._paths(buckets)), self.spark)
-            return nxt
-        finally:
-            b.unpersist()
+        """Replace the table by ``df``; returns the version number."""
+        number = self._write(df, "v")
+        now = time.monotonic()
+        for n, kind in self._folders():
+            path = f"{self.path}/{kind}={n}"
+            if n < number and path in _WRITTEN:
+                _WRITTEN[path] = replaced = _WRITTEN[path] or now
+                if now - replaced >= self.keep_seconds:
+                    delete_path(self.spark, path)
+                    del _WRITTEN[path]
+        return number
+
+    def merge(self, batch: DataFrame) -> None:
+        """Append ``batch``, which has the table's columns and one row per key."""
+        self._write(batch, "change")
+        if len(self.parts()) > self.compact_after:
+            self.commit(self.read())

@@ -11,10 +11,10 @@ without losing or repeating rows.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_CEILING, Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -26,7 +26,7 @@ from roadlens.operators import summaries
 from roadlens.operators.feeds import publish_flat_feeds
 from roadlens.session import ship_package
 from roadlens.sources.messages import typed_fields, with_document
-from roadlens.sources.state_table import BucketedStateTable, StateTable
+from roadlens.sources.state_table import StateTable
 from roadlens.sources.weather_csv import OUTPUT_COLUMNS, grid_records, parse_weather_lines
 from roadlens.streaming.runner import start
 
@@ -57,48 +57,40 @@ def dedupe_messages(records: DataFrame, sink: str, checkpoint: str, **trigger) -
 def message_ingest(records: DataFrame, target: str, checkpoint: str, topics: list[str], **trigger) -> list[StreamingQuery]:
     """Ingest broker records into one typed table per topic plus a quarantine.
 
-    Two queries share the source: one classifies every record (writing
-    rejects with their reason and per-batch counts), the other keeps valid
-    records once per key and writes them to ``<target>/tables/<topic>``.
+    The first query parses every record once. It writes valid records, one per
+    key, to ``<target>/tables/<topic>`` and the others with their reason to
+    ``<target>/quarantine``. The second only counts what came in per topic, for
+    which it reads no record values.
     """
     parsed = with_document(records.select("topic", "partition", "offset", "key", "value")).drop("value")
     # A record of a topic without a table is kept in the quarantine.
     reason = F.when(F.col("topic").isin(topics), F.col("_reason")).otherwise(F.coalesce("_reason", F.lit("unknown_topic")))
-    parsed = parsed.withColumn("_reason", reason)
-
-    def classify(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        try:
-            rej = b.where(F.col("_reason").isNotNull()).select(
-                "topic", "partition", "offset", F.col("_reason").alias("reason")
-            )
-            rej.write.mode("overwrite").parquet(_batch_dir(f"{target}/quarantine", batch_id))
-            counts = b.groupBy("topic").agg(
-                F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_reason").isNotNull(), 1)).alias("rejected")
-            )
-            counts.write.mode("overwrite").parquet(_batch_dir(f"{target}/counts", batch_id))
-        finally:
-            b.unpersist()
-
-    q1 = start(parsed.drop("_doc").writeStream.foreachBatch(classify), f"{checkpoint}/classify", **trigger)
-
-    valid = parsed.where(F.col("_reason").isNull())
-    once = valid.drop("partition", "offset", "_reason").dropDuplicates(["topic", "key"])
+    # Rejects get an id of their own, so that only valid records are dropped as repeats.
+    parsed = parsed.withColumn("_reason", reason).withColumn("_reject", F.when(F.col("_reason").isNotNull(), F.uuid()))
+    once = parsed.dropDuplicates(["topic", "key", "_reject"])
 
     def write_tables(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         try:
+            rejects = b.where(F.col("_reason").isNotNull()).select("topic", "partition", "offset", F.col("_reason").alias("reason"))
+            rejects.write.mode("overwrite").parquet(_batch_dir(f"{target}/quarantine", batch_id))
             for topic in topics:
                 fields = typed_fields(topic)
-                rows = b.where(F.col("topic") == topic).select(
+                rows = b.where(F.col("_reason").isNull() & (F.col("topic") == topic)).select(
                     F.col("key").cast("string").alias("record_key"), *[c.alias(n) for n, c in fields.items()]
                 )
                 rows.write.mode("overwrite").parquet(_batch_dir(f"{target}/tables/{topic}", batch_id))
         finally:
             b.unpersist()
 
-    q2 = start(once.writeStream.foreachBatch(write_tables), f"{checkpoint}/tables", **trigger)
-    return [q1, q2]
+    def count_records(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
+        counts.write.mode("overwrite").parquet(_batch_dir(f"{target}/counts", batch_id))
+
+    return [
+        start(once.writeStream.foreachBatch(write_tables), f"{checkpoint}/tables", **trigger),
+        start(records.select("topic").writeStream.foreachBatch(count_records), f"{checkpoint}/counts", **trigger),
+    ]
 
 
 def publish_feeds(feeds: dict[str, DataFrame], sink: str, checkpoint: str, topics: dict[str, str] | None = None,
@@ -139,20 +131,23 @@ def incident_status_totals(emergency: DataFrame, table: str, checkpoint: str, **
     return start(totals.writeStream.outputMode("complete").foreachBatch(_replace_totals(table)), checkpoint, **trigger)
 
 
-def incident_upsert(emergency: DataFrame, table: str, checkpoint: str, buckets: int = 64, **trigger) -> StreamingQuery:
+def incident_upsert(emergency: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Merge each batch of status reports into the incident state table.
 
-    The table is bucketed by incident id; a batch rewrites only the buckets
-    of the incidents it carries.
+    A batch appends the winning report of each incident it carries.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = BucketedStateTable(batch.sparkSession, table, "incident_id", buckets)
-        state.merge(inc.incident_states(inc.usable_reports(batch)), inc.merge_states)
+        incident_table(batch.sparkSession, table).merge(inc.incident_states(inc.usable_reports(batch)))
 
     return start(emergency.writeStream.foreachBatch(merge), checkpoint, **trigger)
 
 
+def incident_table(spark: SparkSession, path: str) -> StateTable:
+    """The state table that :func:`incident_upsert` keeps at ``path``."""
+    return StateTable(spark, path, inc.merge_states)
+
+
 def weather_archive(lines: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Type weather archive lines as they land; rejects go to ``<target>/quarantine``."""
 
@@ -195,50 +190,42 @@ def camera_windows(traffic: DataFrame, sink: str, checkpoint: str, delay: str =
 
 # --- journeys -----------------------------------------------------------------
 
-TRACK_SCHEMA = "journey_id long, seq long, event_us long, latitude double, longitude double"
-TRACK_STATE_SCHEMA = "last_seq long, elapsed_s long, dlat_micro long, dlon_micro long, arrived boolean"
+TRACK_SCHEMA = "journey_id long, seq long, event_us long, origin_latitude double, origin_longitude double, dlat long, dlon long"
+TRACK_STATE_SCHEMA = "last_seq long, elapsed_s long, dlat long, dlon long, arrived boolean"
 
 
-def _reached(pos: Decimal, origin: Decimal, dest: Decimal) -> bool:
-    d = dest - origin
-    sign = (d > 0) - (d < 0)
-    return (pos - dest) * sign >= 0
+def _reached(moved: pd.Series, origin: float, dest: float) -> pd.Series:
+    """Whether displacements from ``origin``, in whole micro-degrees, reach or pass ``dest``."""
+    if pd.isna(origin) or pd.isna(dest):
+        return moved != moved
+    if origin == dest:
+        return moved == moved
+    start, sign = Decimal(repr(float(origin))), 1 if dest > origin else -1
+    needed = int(((Decimal(repr(float(dest))) - start) * sign * 1_000_000).to_integral_value(ROUND_CEILING))
+    # A position a hair short of the destination may be the same double.
+    if float(start + sign * Decimal(needed - 1) / 1_000_000) == dest:
+        needed -= 1
+    return moved * sign >= needed
 
 
 def _advance_journey(key, frames, state):
-    """Carry one journey's clock and position over a batch of its legs (sorted by seq)."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        last_seq, elapsed, dlat_u, dlon_u, arrived = state.get
-    else:
-        last_seq, elapsed, dlat_u, dlon_u, arrived = -1, 0, 0, 0, False
-    if arrived or pdf.empty:
+    """Carry one journey's clock and position over a batch of its legs."""
+    last_seq, elapsed, dlat, dlon, arrived = state.get if state.exists else (-1, 0, 0, 0, False)
+    legs = pd.concat(list(frames), ignore_index=True)
+    legs = legs[legs["seq"] > last_seq].drop_duplicates("seq").sort_values("seq", ignore_index=True)
+    if arrived or legs.empty:
         return
-    pdf = pdf[pdf["seq"] > last_seq].drop_duplicates(subset=["seq"]).sort_values("seq")
-    if pdf.empty:
-        return
-    first = pdf.iloc[0]
-    o_lat, o_lon = Decimal(repr(float(first["origin_latitude"]))), Decimal(repr(float(first["origin_longitude"])))
-    d_lat, d_lon = float(first["dest_latitude"]), float(first["dest_longitude"])
-    start_us = int(first["start_us"])
-    rows = []
-    for leg in pdf.itertuples(index=False):
-        if pd.notna(leg.gap_s):
-            elapsed += int(leg.gap_s)
-        if pd.notna(leg.dlat):
-            dlat_u += int(round(float(leg.dlat) * 1_000_000))
-        if pd.notna(leg.dlon):
-            dlon_u += int(round(float(leg.dlon) * 1_000_000))
-        last_seq = int(leg.seq)
-        lat = float(o_lat + Decimal(dlat_u) / Decimal(1_000_000))
-        lon = float(o_lon + Decimal(dlon_u) / Decimal(1_000_000))
-        if _reached(Decimal(repr(lat)), o_lat, Decimal(repr(d_lat))) and _reached(Decimal(repr(lon)), o_lon, Decimal(repr(d_lon))):
-            arrived = True
-            break
-        rows.append((int(key[0]), last_seq, start_us + elapsed * 1_000_000, lat, lon))
-    state.update((last_seq, elapsed, dlat_u, dlon_u, arrived))
-    if rows:
-        yield pd.DataFrame(rows, columns=["journey_id", "seq", "event_us", "latitude", "longitude"])
+    legs[["gap_s", "dlat", "dlon"]] = legs[["gap_s", "dlat", "dlon"]].cumsum() + [elapsed, dlat, dlon]
+    plan = legs.iloc[0]
+    there = _reached(legs["dlat"], plan["origin_latitude"], plan["dest_latitude"]) & _reached(
+        legs["dlon"], plan["origin_longitude"], plan["dest_longitude"]
+    )
+    kept = int(there.argmax()) if there.any() else len(legs)
+    last = legs.loc[min(kept, len(legs) - 1), ["seq", "gap_s", "dlat", "dlon"]]
+    state.update((*map(int, last), bool(there.any())))
+    if kept:
+        track = legs.head(kept).assign(journey_id=key[0], event_us=legs["start_us"] + legs["gap_s"] * 1_000_000)
+        yield track[[column.split()[0] for column in TRACK_SCHEMA.split(", ")]]
 
 
 def track_journeys(legs: DataFrame, journeys: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -254,11 +241,23 @@ def track_journeys(legs: DataFrame, journeys: DataFrame, sink: str, checkpoint:
         "journey_id", "origin_latitude", "origin_longitude", "dest_latitude", "dest_longitude",
         F.unix_micros("start_time").alias("start_us"),
     )
-    joined = legs.select("journey_id", "seq", "gap_s", "dlat", "dlon").join(plan, "journey_id")
+
+    def micro(column: str) -> Column:
+        return F.coalesce((F.col(column).cast("decimal(18,6)") * 1_000_000).cast("long"), F.lit(0)).alias(column)
+
+    def position(origin: str, moved: str) -> Column:
+        degrees = F.col(moved).cast("decimal(12,0)") * F.lit(Decimal("0.000001"))
+        return (F.col(origin).try_cast("decimal(30,15)") + degrees).cast("double")
+
+    gap = F.coalesce(F.col("gap_s").cast("long"), F.lit(0)).alias("gap_s")
+    joined = legs.select("journey_id", "seq", gap, micro("dlat"), micro("dlon")).join(plan, "journey_id")
     ticks = joined.groupBy("journey_id").applyInPandasWithState(
         _advance_journey, TRACK_SCHEMA, TRACK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    out = ticks.select("journey_id", "seq", F.timestamp_micros("event_us").alias("event_time"), "latitude", "longitude")
+    out = ticks.select(
+        "journey_id", "seq", F.timestamp_micros("event_us").alias("event_time"),
+        position("origin_latitude", "dlat").alias("latitude"), position("origin_longitude", "dlon").alias("longitude"),
+    )
     return start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, **trigger)
 
 

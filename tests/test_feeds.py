@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from roadlens.plans.incidents import merge_incident_reports
 from roadlens.plans.journeys import publish_journey_messages
 from roadlens.plans.quality import ingest_flat_feeds
 from roadlens.sources.csv_archive import append_csv, read_csv_feed
+from roadlens.sources.state_table import StateTable
 
 VEHICLE = "id string, vehicle_id string, timestamp string, latitude double, longitude double, speed double, direction string, fuelType string, received_at timestamp"
 
@@ -94,37 +96,41 @@ def test_publish_flat_feeds_keys(spark):
     assert json.loads(out[2].value) == {"vehicle_id": "v", "timestamp": "t", "latitude": 1.0, "longitude": 2.0, "speed": None}
 
 
-def test_bucketed_state_rewrites_only_touched_buckets(spark, scratch):
-    from roadlens.sources.state_table import BucketedStateTable
+def largest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
 
-    t = BucketedStateTable(spark, f"{scratch}/st", "k", buckets=8)
-    keep_max = lambda cur, new: cur.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
-    t.merge(spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int"), keep_max)
-    v0, b0 = t.manifest()
-    t.merge(spark.createDataFrame([("k3", 100), ("k3", 5)], "k string, v int"), keep_max)
-    v1, b1 = t.manifest()
-    assert v1 == v0 + 1 and sum(b1[b] != b0[b] for b in b0) == 1
+
+def test_merge_writes_the_batch_and_not_the_table(spark, scratch):
+    t = StateTable(spark, f"{scratch}/st", largest)
+    t.merge(spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int"))
+    t.merge(spark.createDataFrame([("k3", 100)], "k string, v int"))
+    assert [spark.read.parquet(p).count() for p in t.parts()] == [40, 1]
     rows = {r.k: r.v for r in t.read().collect()}
     assert len(rows) == 40 and rows["k3"] == 100 and rows["k7"] == 7
-    t.merge(spark.createDataFrame([("k3", 100)], "k string, v int"), keep_max)
+    t.merge(spark.createDataFrame([("k3", 100)], "k string, v int"))
     assert {r.k: r.v for r in t.read().collect()} == rows
 
 
-def test_superseded_versions_written_here_are_removed(spark, scratch):
-    import os
+def test_open_readers_survive_later_commits(spark, scratch):
+    t = StateTable(spark, f"{scratch}/st", largest, compact_after=2)
+    t.merge(spark.createDataFrame([("a", 1)], "k string, v int"))
+    opened = t.read()
+    for v in range(2, 7):
+        t.merge(spark.createDataFrame([("a", v)], "k string, v int"))
+    assert t.versions() and len(t.parts()) <= 2
+    assert [r.v for r in opened.collect()] == [1] and [r.v for r in t.read().collect()] == [6]
 
-    from roadlens.sources.state_table import BucketedStateTable, StateTable
 
-    t = BucketedStateTable(spark, f"{scratch}/st", "k", buckets=4)
-    keep_max = lambda cur, new: cur.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
-    for v in range(3):
-        t.merge(spark.createDataFrame([(f"k{i}", v) for i in range(20)], "k string, v int"), keep_max)
-    _, buckets = t.manifest()
-    on_disk = {(int(d[2:]), int(b[7:])) for d in os.listdir(f"{scratch}/st/data")
-               for b in os.listdir(f"{scratch}/st/data/{d}") if b.startswith("bucket=")}
-    assert on_disk == {(v, b) for b, v in buckets.items()}
-    assert {r.v for r in t.read().collect()} == {2}
-    totals = StateTable(spark, f"{scratch}/tot")
+def test_replaced_versions_written_here_are_removed_in_time(spark, scratch):
+    totals = StateTable(spark, f"{scratch}/tot", keep_seconds=0)
     for v in range(3):
         totals.commit(spark.createDataFrame([(v,)], "v int"))
     assert totals.versions() == [2] and totals.read().collect()[0].v == 2
+
+
+def test_unfinished_commits_are_not_read(spark, scratch):
+    t = StateTable(spark, f"{scratch}/st", largest)
+    t.merge(spark.createDataFrame([("a", 1)], "k string, v int"))
+    os.makedirs(f"{scratch}/st/v=1")
+    t.merge(spark.createDataFrame([("a", 2)], "k string, v int"))
+    assert [r.v for r in t.read().collect()] == [2] and t.versions() == []
