@@ -32,13 +32,29 @@ EQUIVALENT_WORDS = {
     "utilisation": "utilization",
     "whilst": "while",
 }
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)(?:[ \t]+(?:\(c\)|©|<|\[|\d|by\b)[^\n]*|[ \t]*\d[^\n]*)$"
+# Words that follow "copyright" in running text, where a wrapped line can begin with it. Others name a holder.
+RUNNING_WORDS = (
+    "and|are|disclaimers?|doctrines?|for|holders?|if|in|interests?|is|laws?|licen[sc]es?|notices?|of|on|or|owners?|ownership|permissions?|"
+    "protection|resulting|statements?|the (?:software|library|program)|to|treat(?:y|ies)"
+)
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright|\(c\)|©)(?:[ \t]*(?:\(c\)|©|<|\[|\{|\d)|[ \t]+by\b)|©[ \t]*\p{L}"
+    rf"|copyright:?[ \t]+(?!(?:{RUNNING_WORDS})\b)\p{{L}})[^\n]*"
+    # The rest of its paragraph names further holders, unless terms follow there.
+    r"(?:(?:\n(?![^\n]*\b(?:permission|permitted|redistribution|licensed|this)\b)[^\n]*[\p{L}\p{N}][^\n]*){1,5}+(?=\n[^\p{L}\p{N}\n]*(?:\n|\z)|\z))?"
+)
+# A licence's name as the first line, with its version and address, before an empty or a copyright line.
+TITLE = (
+    r"^[^\p{L}\p{N}]*+[^\n]{0,80}\blicen[sc]e\b[^\n]{0,60}(?:\n[^\p{L}\p{N}]*version \d[^\n]{0,40})?"
+    r"(?:\n[^\p{L}\p{N}]*https?://\S+[^\p{L}\p{N}\n]*)?(?=\n[^\p{L}\p{N}\n]*(?:\n|copyright|\(c\)|©))"
+)
 RIGHTS_LINE = r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 
 
 def canonical_text(text: Column) -> Column:
-    """Lower-case words joined by single spaces, without copyright lines, in one spelling."""
-    text = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), RIGHTS_LINE, " ")
+    """Lower-case words joined by single spaces, without title and copyright lines, in one spelling."""
+    text = F.regexp_replace(F.lower(text), TITLE, "")
+    text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), RIGHTS_LINE, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     usual_words = words
     for spelling, usual in EQUIVALENT_WORDS.items():
@@ -58,14 +74,12 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     """Per document: doc_id, licence (null if the text is none of ``licences``), canonical_sha256.
 
     Entire texts are compared by the digest of their canonical form, so case, punctuation,
-    line breaks, copyright lines and usual variants in spelling do not matter. A licence name on its own
-    first line counts as part of the text or not. A text without words, null included, is no licence.
+    line breaks, copyright lines and usual variants in spelling do not matter, nor does a licence name on
+    its own first line. A text without words, null included, is no licence.
     Licences with one canonical text share a row: the first name by code point is returned.
     """
-    body = F.regexp_replace("text", r"^\s*[^\n]{0,80}\b[Ll][Ii][Cc][Ee][NnCc][SsCc][Ee]\b[^\n]{0,40}\n\s*\n", "")
-    variants = licences.select("licence", F.explode(F.array("text", body)).alias("text"))
     digests = (
-        variants.select("licence", canonical_text(F.col("text")).alias("words"))
+        licences.select("licence", canonical_text(F.col("text")).alias("words"))
         .where("words != ''")
         .groupBy(F.sha2("words", 256).alias("known_sha256"))
         .agg(F.min("licence").alias("licence"))

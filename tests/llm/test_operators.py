@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -280,6 +281,33 @@ def test_licences_are_found_by_entire_text(spark, nothing):
     assert licences.scan_licences(nothing, known).isEmpty()
 
 
+def test_licences_are_found_under_any_heading_and_holder(spark):
+    known = licences.known_licences(spark)
+    texts = {r.licence: r.text for r in known.collect()}
+    terms = texts["MIT"].split("\n\n", 2)[2]
+    # Made-up holders.
+    headings = [
+        "The MIT License (MIT)\n\nCopyright (c) 2021 Some Person\n\n",
+        "The MIT License\n===============\n\nCopyright Some Foundation and other contributors\n\n",
+        "MIT License\nCopyright The Example Authors\n",
+        "Copyright Some Person\n    and Another Person\nAll rights reserved.\n\n",
+        "Copyright 2020 Some Person\nCopyright Example Ltd, https://example.org/\n\n",
+        "",
+    ]
+    made = [(i, heading + terms, "MIT") for i, heading in enumerate(headings)]
+    made += [(100, "Copyright notices must be kept.\n\n" + terms, None), (101, "Copyright holders agree.\n" + terms, None)]
+    # Line breaks anywhere in the terms, so that lines begin with any word.
+    for name, text in texts.items():
+        paragraphs = re.split(r"\n\s*\n", text)
+        for width in range(20, 90, 3):
+            fixed = [i == 0 or re.search(r"(?im)^\W*copyright \W", p) for i, p in enumerate(paragraphs)]
+            wrapped = [p if keep else textwrap.fill(p, width, break_long_words=False) for keep, p in zip(fixed, paragraphs)]
+            made.append((len(made) + 1000, "\n\n".join(wrapped), name))
+    docs = spark.createDataFrame(made, "doc_id long, text string, licence string")
+    found = {r.doc_id: r.licence for r in licences.scan_licences(docs, known).collect()}
+    assert [(i, name, found[i]) for i, _, name in made if found[i] != name] == []
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long, longer = "<p>" + "x" * 200, "é" * 3_000_000
     made = [
