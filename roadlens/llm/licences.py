@@ -35,7 +35,7 @@ EQUIVALENT_WORDS = {
 # Words that follow "copyright" in running text, where a wrapped line can begin with it. Others name a holder.
 RUNNING_WORDS = (
     "and|are|disclaimers?|doctrines?|for|holders?|if|in|interests?|is|laws?|licen[sc]es?|notices?|of|on|or|owners?|ownership|permissions?|"
-    "protection|resulting|statements?|the (?:software|library|program)|to|treat(?:y|ies)"
+    "protection|resulting|statements?|the\\s+(?:software|library|program)|to|treat(?:y|ies)"
 )
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright|\(c\)|©)(?:[ \t]*(?:\(c\)|©|<|\[|\{|\d)|[ \t]+by\b)|©[ \t]*\p{L}"
@@ -48,6 +48,13 @@ TITLE = (
     r"^[^\p{L}\p{N}]*+[^\n]{0,80}\blicen[sc]e\b[^\n]{0,60}(?:\n[^\p{L}\p{N}]*version \d[^\n]{0,40})?"
     r"(?:\n[^\p{L}\p{N}]*https?://\S+[^\p{L}\p{N}\n]*)?(?=\n[^\p{L}\p{N}\n]*(?:\n|copyright|\(c\)|©))"
 )
+# Postal addresses of the Free Software Foundation, which moved while its licences stayed the same.
+FOUNDATION_ADDRESS = (
+    " (?:675 mass(?:achusetts)? ave(?:nue)? cambridge ma 02139|59 temple place (?:suite 330 )?boston ma 02111 1307"
+    "|51 franklin st(?:reet)? (?:(?:fifth|5th) floor )?boston ma 02110 1301)(?: usa)? "
+)
+# What follows the terms is advice on using the licence, which copies often leave out.
+AFTER_TERMS = r"(?s)(END OF TERMS AND CONDITIONS|\n\s*ADDENDUM: How to use this License).*"
 RIGHTS_LINE = r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 
 
@@ -56,11 +63,12 @@ def canonical_text(text: Column) -> Column:
     text = F.regexp_replace(F.lower(text), TITLE, "")
     text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, " "), RIGHTS_LINE, " ")
     words = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    usual_words = words
+    words = F.replace(words, F.lit(" https "), F.lit(" http "))
+    usual_words = F.regexp_replace(words, FOUNDATION_ADDRESS, " ")
     for spelling, usual in EQUIVALENT_WORDS.items():
         usual_words = F.regexp_replace(usual_words, f" {spelling}(s?) ", f" {usual}$1 ")
     # Most texts hold none of the variants and need one scan instead of one per variant.
-    variants = f" (?:{'|'.join(EQUIVALENT_WORDS)})s? "
+    variants = f" (?:{'|'.join(EQUIVALENT_WORDS)})s? |{FOUNDATION_ADDRESS}"
     return F.trim(F.when(words.rlike(variants), usual_words).otherwise(words))
 
 
@@ -75,11 +83,13 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
 
     Entire texts are compared by the digest of their canonical form, so case, punctuation,
     line breaks, copyright lines and usual variants in spelling do not matter, nor does a licence name on
-    its own first line. A text without words, null included, is no licence.
+    its own first line or advice after the end of the terms. A text without words, null included, is no licence.
     Licences with one canonical text share a row: the first name by code point is returned.
     """
+    shorter = [F.regexp_replace("text", AFTER_TERMS, kept) for kept in ("$1", "")]
+    variants = licences.select("licence", F.explode(F.array("text", *shorter)).alias("text"))
     digests = (
-        licences.select("licence", canonical_text(F.col("text")).alias("words"))
+        variants.select("licence", canonical_text(F.col("text")).alias("words"))
         .where("words != ''")
         .groupBy(F.sha2("words", 256).alias("known_sha256"))
         .agg(F.min("licence").alias("licence"))

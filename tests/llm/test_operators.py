@@ -296,11 +296,11 @@ def test_licences_are_found_under_any_heading_and_holder(spark):
     ]
     made = [(i, heading + terms, "MIT") for i, heading in enumerate(headings)]
     made += [(100, "Copyright notices must be kept.\n\n" + terms, None), (101, "Copyright holders agree.\n" + terms, None)]
-    # Line breaks anywhere in the terms, so that lines begin with any word.
+    # Line breaks anywhere in the terms, so that lines begin with any word. Titles and notices keep their lines.
     for name, text in texts.items():
         paragraphs = re.split(r"\n\s*\n", text)
         for width in range(20, 90, 3):
-            fixed = [i == 0 or re.search(r"(?im)^\W*copyright \W", p) for i, p in enumerate(paragraphs)]
+            fixed = [i < 2 or re.search(r"(?i)copyright\s+\W", p) for i, p in enumerate(paragraphs)]
             wrapped = [p if keep else textwrap.fill(p, width, break_long_words=False) for keep, p in zip(fixed, paragraphs)]
             made.append((len(made) + 1000, "\n\n".join(wrapped), name))
     docs = spark.createDataFrame(made, "doc_id long, text string, licence string")
@@ -308,6 +308,24 @@ def test_licences_are_found_under_any_heading_and_holder(spark):
     assert [(i, name, found[i]) for i, _, name in made if found[i] != name] == []
 
 
+def test_long_licences_are_found_in_their_usual_forms(spark):
+    known = licences.known_licences(spark)
+    texts = {r.licence: r.text for r in known.collect()}
+    names = "Apache-2.0 Artistic-1.0-Perl CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0".split()
+    moved = re.sub(r"51 Franklin Street, Fifth Floor,\s+Boston, MA\s+02110-1301,?\s+USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA", texts["GPL-2.0"])
+    made = [(name, texts.get(name), name) for name in names] + [
+        ("terms only", texts["Apache-2.0"].split("END OF TERMS")[0], "Apache-2.0"),
+        ("filled in", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Example Ltd"), "Apache-2.0"),
+        ("old address", moved, "GPL-2.0"),
+        ("old links", texts["GPL-3.0"].replace("https:", "http:"), "GPL-3.0"),
+        ("heading", texts["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE\n", "# GNU GENERAL PUBLIC LICENSE\n\n", 1), "GPL-3.0"),
+        ("half", texts["GPL-3.0"][:20_000], None),
+    ]
+    assert moved != texts["GPL-2.0"]
+    found = licences.scan_licences(spark.createDataFrame(made, "doc_id string, text string, licence string"), known)
+    assert {r.doc_id: r.licence for r in found.collect()} == {i: name for i, _, name in made}
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long, longer = "<p>" + "x" * 200, "é" * 3_000_000
     made = [
