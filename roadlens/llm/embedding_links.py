@@ -5,7 +5,9 @@ the coordinates are split into blocks. If a pair is that close, then in at least
 squared distance is within that block's share of the budget. Each block is range-joined on its first
 coordinate: pairs within the block's radius lie in the same slab or in neighbouring ones.
 Slabs are cut into tiles of bounded size, and each task compares two tiles: first in the block,
-then, for the few pairs left, exactly in double precision.
+then, for the pairs left, in double precision and a bounded number at a time. A task returns how
+many links each vector has and only those links that hold its groups together, so its result
+grows with the vectors and not with the pairs among them.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ from roadlens.llm.tables import read_corpus, stored
 LEAST_COSINE = 0.9
 BLOCK_DIMENSIONS = 16
 TILE_VECTORS = 16_384
-ROWS_AT_ONCE = 1024
+ROWS_AT_ONCE = 128
+PAIRS_AT_ONCE = 16_384
 ROUNDING = 1e-5
+# Coordinates as whole multiples of 1 / GRID: sums of their squares are exact, so all tasks agree on them.
+GRID = 1 << 24
 
 
 def rotation(dimensions: int) -> np.ndarray:
@@ -52,10 +57,10 @@ def comparable(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def slab_rows(vectors: DataFrame, least_cosine: float) -> DataFrame:
-    """Each vector once per block: dims, block, slab, node, vector (its float64 bytes)."""
+def turned_rows(vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """Per vector: dims, slabs (one per block), node, copies, vector (rotated, of length 1, as float64 bytes)."""
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch["embedding"]
             lengths = np.asarray(rows.value_lengths())
@@ -63,86 +68,116 @@ def slab_rows(vectors: DataFrame, least_cosine: float) -> DataFrame:
                 chosen = pa.array(np.flatnonzero(lengths == dims))
                 values = rows.take(chosen).flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
                 turned = unit_rows(values) @ rotation(dims)
-                raw = pa.array([row.tobytes() for row in values], pa.binary())
-                for number, (part, budget) in enumerate(blocks(int(dims), least_cosine)):
-                    slab = np.floor(turned[:, part.start] / (np.sqrt(budget) + ROUNDING)).astype(np.int32)
-                    same = np.ones(len(slab), np.int32)
-                    columns = [pa.array(same * int(dims)), pa.array(same * number), pa.array(slab), batch["node"].take(chosen), raw]
-                    yield pa.RecordBatch.from_arrays(columns, ["dims", "block", "slab", "node", "vector"])
+                slabs = [np.floor(turned[:, part.start] / (np.sqrt(budget) + ROUNDING)) for part, budget in blocks(int(dims), least_cosine)]
+                columns = [
+                    pa.array(np.full(len(values), dims, np.int32)),
+                    pa.array(np.stack(slabs, 1).astype(np.int32).tolist(), pa.list_(pa.int32())),
+                    batch["node"].take(chosen),
+                    batch["copies"].take(chosen),
+                    pa.array([row.tobytes() for row in turned], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["dims", "slabs", "node", "copies", "vector"])
 
-    return vectors.select("node", "embedding").mapInArrow(assign, "dims int, block int, slab int, node long, vector binary")
+    return vectors.select("node", "copies", "embedding").mapInArrow(turn, "dims int, slabs array<int>, node long, copies long, vector binary")
 
 
-def tile_pairs(counts: dict[tuple[int, int, int], int]) -> tuple[dict[tuple[int, int, int], int], list[tuple[int, ...]]]:
-    """Tiles per slab, and the pairs of tiles to compare as rows (pair, dims, block, slab, part)."""
-    parts = {slab: -(-n // TILE_VECTORS) for slab, n in counts.items()}
-    pairs = []
-    for (dims, block, slab), n in sorted(parts.items()):
-        own = [(dims, block, slab, i) for i in range(n)]
-        following = [(dims, block, slab + 1, i) for i in range(parts.get((dims, block, slab + 1), 0))]
-        pairs += [{a, b} for i, a in enumerate(own) for b in own[i:] + following]
-    return parts, [(number, *tile) for number, pair in enumerate(pairs) for tile in sorted(pair)]
+def tile_pairs(slabs: DataFrame) -> DataFrame:
+    """The tiles to compare, from the number of parts per slab: pair, dims, block, slab, part.
 
+    A tile is compared with itself, the later ones of its slab and all of the next slab.
+    """
+    tiles = slabs.select("dims", "block", "slab", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    others = tiles.select("dims", "block", F.explode(F.array(F.col("slab") - 1, "slab")).alias("slab"), F.col("slab").alias("other_slab"), F.col("part").alias("other_part"))
+    one, other = F.struct("slab", "part"), F.struct(F.col("other_slab").alias("slab"), F.col("other_part").alias("part"))
+    return (
+        tiles.join(others, ["dims", "block", "slab"])
+        .where("other_slab > slab or other_part >= part")
+        .select(F.struct("dims", "block", one.alias("one"), other.alias("other")).alias("pair"), "dims", "block", F.explode(F.array_distinct(F.array(one, other))).alias("tile"))
+        .select(F.to_json("pair").alias("pair"), "dims", "block", "tile.slab", "tile.part")
+    )
 
-def similar_pairs(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """All pairs of distinct ``vectors`` (node, embedding) with at least that cosine: a, b with a < b.
 
-    The number of slabs is bounded by the blocks and the cosine, so their counts fit the driver.
+def joining(parent: np.ndarray, i: np.ndarray, j: np.ndarray) -> list[int]:
+    """Positions of the links i-j that join two groups so far apart; ``parent`` holds each group's root and is updated."""
+    joined = []
+    for k in np.flatnonzero(parent[i] != parent[j]):
+        a, b = i[k], j[k]
+        while parent[a] != a:
+            a = parent[a]
+        while parent[b] != b:
+            b = parent[b]
+        if a != b:
+            parent[b] = a
+            joined.append(k)
+    while joined and (parent[parent] != parent).any():
+        parent[:] = parent[parent]
+    return joined
+
+
+def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
+    """Links among distinct ``vectors`` (node, copies, embedding) with at least that cosine: node, others, other.
+
+    A row has either others, a part of the number of vectors (copies counted) that node links with,
+    or other, a linked node. Those links connect the same nodes as all links do.
     """
-    spark, dtype = vectors.sparkSession, vectors.schema["embedding"].dataType.elementType.simpleString()
-    number = {"float": np.float32, "double": np.float64}[dtype]
-    rows = stored(slab_rows(vectors, least_cosine), "embedding-slabs")
-    counts = {(r.dims, r.block, r.slab): r.n for r in rows.groupBy("dims", "block", "slab").agg(F.count("*").alias("n")).collect()}
-    parts, pairs = tile_pairs(counts)
-    empty = spark.createDataFrame([], "a long, b long")
-    if not pairs:
-        return empty
-    slabs = spark.createDataFrame([(*slab, n) for slab, n in parts.items()], "dims int, block int, slab int, parts int")
+    turned = stored(turned_rows(vectors, least_cosine), "embedding-turned")
+    rows = turned.select("dims", F.posexplode("slabs").alias("block", "slab"), "node", "copies", "vector")
+    parts = F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("parts")
+    slabs = stored(rows.groupBy("dims", "block", "slab").agg(parts), "embedding-slabs")
     tile = ["dims", "block", "slab", "part"]
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows.iloc[0]
-        blob = {"nodes": rows["node"].to_numpy().tobytes(), "vectors": b"".join(rows["vector"])}
+        blob = {"nodes": rows["node"].to_numpy().tobytes(), "copies": rows["copies"].to_numpy().tobytes(), "vectors": b"".join(rows["vector"])}
         return pd.DataFrame([{name: first[name] for name in tile} | blob])
 
     def compare(tiles: pd.DataFrame) -> pd.DataFrame:
         dims, own_block = int(tiles["dims"].iloc[0]), int(tiles["block"].iloc[0])
-        layout, turn = blocks(dims, least_cosine), rotation(dims)
-        sides = []
-        for nodes, raw in zip(tiles["nodes"], tiles["vectors"]):
-            unit = unit_rows(np.frombuffer(raw, number).reshape(-1, dims))
-            sides.append((np.frombuffer(nodes, np.int64), unit, unit @ turn))
-        (nodes_a, unit_a, turned_a), (nodes_b, unit_b, turned_b) = sides[0], sides[-1]
+        layout = blocks(dims, least_cosine)
+        starts, widths = [p.start for p, _ in layout], np.array([p.stop - p.start for p, _ in layout])
+        nodes, copies = (np.frombuffer(b"".join(tiles[name]), np.int64) for name in ("nodes", "copies"))
+        vectors = np.frombuffer(b"".join(tiles["vectors"]), np.float64).reshape(-1, dims)
+        first = len(tiles["nodes"].iloc[0]) // 8
+        # The second tile follows the first; a single tile is compared with itself.
+        second = first if len(tiles) == 2 else 0
         part, budget = layout[own_block]
-        near_b = turned_b[:, part].astype(np.float32)
+        near = vectors[:, part].astype(np.float32)
+        halves = (near**2).sum(1) / 2
         # |a - b|^2 <= budget, rearranged so that one product and one comparison decide.
-        half_b = (near_b**2).sum(1) / 2 - budget / 2 - ROUNDING
-        found = []
-        for start in range(0, len(nodes_a), ROWS_AT_ONCE):
-            near_a = turned_a[start : start + ROWS_AT_ONCE, part].astype(np.float32)
-            close = near_a @ near_b.T - half_b >= (near_a**2).sum(1)[:, None] / 2
-            i, j = np.nonzero(close)
-            i += start
-            if len(sides) == 1:
-                i, j = i[i < j], j[i < j]
-            similar = np.einsum("ij,ij->i", unit_a[i], unit_b[j]) >= least_cosine
-            i, j = i[similar], j[similar]
-            # A pair can be near in several blocks; the one where it is nearest reports it.
-            gaps = (turned_a[i] - turned_b[j]) ** 2
-            shares = np.stack([gaps[:, p].sum(1) / b for p, b in layout])
-            nearest = shares[own_block] <= shares.min(0) + 1e-9
-            found.append(np.stack([nodes_a[i[nearest]], nodes_b[j[nearest]]]))
-        a, b = np.concatenate(found, axis=1)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        half_b = halves[second:] - budget / 2 - ROUNDING
+        others, parent, links = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), []
+        for start in range(0, first, ROWS_AT_ONCE):
+            end = min(start + ROWS_AT_ONCE, first)
+            all_i, all_j = np.nonzero(near[start:end] @ near[second:].T - half_b >= halves[start:end, None])
+            all_i, all_j = all_i + start, all_j + second
+            if not second:
+                all_i, all_j = all_i[all_i < all_j], all_j[all_i < all_j]
+            for at in range(0, len(all_i), PAIRS_AT_ONCE):
+                i, j = all_i[at : at + PAIRS_AT_ONCE], all_j[at : at + PAIRS_AT_ONCE]
+                a, b = vectors[i], vectors[j]
+                similar = np.einsum("ij,ij->i", a, b) >= least_cosine
+                i, j, a, b = i[similar], j[similar], a[similar], b[similar]
+                # A pair can be near in several blocks; the first one where it is nearest counts it.
+                gaps = (np.rint(a * GRID) - np.rint(b * GRID)).astype(np.int64) ** 2
+                own = (np.add.reduceat(gaps, starts, axis=1) / widths).argmin(1) == own_block
+                i, j = i[own], j[own]
+                np.add.at(others, i, copies[j])
+                np.add.at(others, j, copies[i])
+                joined = joining(parent, i, j)
+                links.append(np.stack([nodes[i[joined]], nodes[j[joined]]]))
+        linked = np.flatnonzero(others)
+        counts = pd.DataFrame({"node": nodes[linked], "others": pd.array(others[linked], "Int64"), "other": pd.array([None] * len(linked), "Int64")})
+        a, b = np.concatenate(links, axis=1) if links else np.empty((2, 0), np.int64)
+        spanning = pd.DataFrame({"node": a, "others": pd.array([None] * len(a), "Int64"), "other": pd.array(b, "Int64")})
+        return pd.concat([counts, spanning])
 
     tiles = (
         rows.join(slabs, ["dims", "block", "slab"])
         .withColumn("part", F.pmod("node", F.col("parts")).cast("int"))
         .groupBy(*tile)
-        .applyInPandas(pack, "dims int, block int, slab int, part int, nodes binary, vectors binary")
+        .applyInPandas(pack, "dims int, block int, slab int, part int, nodes binary, copies binary, vectors binary")
     )
-    work = spark.createDataFrame(pairs, "pair int, dims int, block int, slab int, part int")
-    return tiles.join(work, tile).groupBy("pair").applyInPandas(compare, "a long, b long").distinct()
+    return tiles.join(tile_pairs(slabs), tile).groupBy("pair").applyInPandas(compare, "node long, others long, other long")
 
 
 def link_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
@@ -158,14 +193,10 @@ def link_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
         nodes.where("node is not null").groupBy("node").agg(F.min("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")),
         "embedding-distinct",
     )
-    links = stored(similar_pairs(distinct, least_cosine), "embedding-links")
+    found = stored(similar_vectors(distinct, least_cosine), "embedding-links")
+    linked = found.where("others is not null").groupBy("node").agg(F.sum("others").alias("others"))
+    links = found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b"))
     sizes = distinct.select("node", "first_id", "copies")
-    linked = (
-        links.union(links.select("b", "a"))
-        .join(sizes.select(F.col("node").alias("b"), "copies"), "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.sum("copies").alias("others"))
-    )
     rooted = sizes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
     known = stored(

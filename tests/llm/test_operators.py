@@ -369,3 +369,14 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     frame = spark.createDataFrame([(i, v, 1, "clash") for i, v in made], "vec_id long, embedding array<float>, label int, node string")
     assert counted(embedding_links.link_vectors(frame)) == expected and len(links) > 500
     assert embedding_links.link_vectors(frame.limit(0)).isEmpty()
+
+
+def test_dense_vector_groups_are_counted_without_listing_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "TILE_VECTORS", 500)
+    listed = []
+    monkeypatch.setattr(embedding_links, "connected_components", lambda links: listed.append(links.count()) or connected_components(links))
+    draw = np.random.default_rng(3)
+    near = draw.normal(size=64) + draw.normal(size=(1200, 64)) * 0.01
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near)], "vec_id long, embedding array<double>")
+    assert counted(embedding_links.link_vectors(frame)) == Counter((i, 1199, 0, i == 0) for i in range(1200))
+    assert listed[0] < 60_000
