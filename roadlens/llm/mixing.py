@@ -52,8 +52,9 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume:
     targets = share_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], volume * sum(sizes))
     budgets = []
     for row, target in zip(sources, targets):
-        passes = int(target // row.words) if row.words else 0
-        budgets.append((row.source, row.words, target, passes, round(target - passes * row.words)))
+        # Rounded first, so that the rest is always less than the source.
+        passes, rest = divmod(round(target), row.words) if row.words else (0, 0)
+        budgets.append((row.source, row.words, target, passes, rest))
     budget = stored(spark.createDataFrame(budgets, "source string, source_size long, target double, passes int, rest long"), "mix-budgets")
 
     ordered = Window.partitionBy("source").orderBy("range")

@@ -261,6 +261,15 @@ def test_mix_meets_each_target_exactly(docs, rows, nothing):
     assert mixing.mix_counts(nothing).isEmpty() and mixing.mix_documents(nothing).isEmpty()
 
 
+def test_mix_takes_all_passes_of_a_target_just_below_them(spark):
+    made = [(i, "word", "a") for i in range(10)] + [(i, "word", "b") for i in range(10, 13)]
+    found = mixing.mix_counts(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    taken = Counter()
+    for r in found:
+        taken[r.source_size] += r.taken
+    assert taken == {10: 14, 3: 6}
+
+
 def test_licences_are_found_by_entire_text(spark, nothing):
     known = licences.known_licences(spark)
     texts = {r.licence: r.text for r in known.collect()}
