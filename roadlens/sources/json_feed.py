@@ -1,8 +1,9 @@
-"""Reading flat-family JSON records into typed feed tables.
+"""Reading JSON records into typed feed tables.
 
-Records come either as JSON-lines files or as a text/binary ``value``
+Flat records come either as JSON-lines files or as a text/binary ``value``
 column (for example records landed from a broker). Both paths use the feed's
-declared wire schema; nothing is inferred.
+declared wire schema; nothing is inferred. Broker records saved as JSON-lines
+files are validated and typed as those in a message table are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.sources.csv_archive import FLAT_WIRE_DDL
+from roadlens.sources.messages import decode_topic
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -18,6 +20,12 @@ def read_json_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return spark.read.schema(FLAT_WIRE_DDL[feed]).option("mode", "PERMISSIVE").json(path)
 
 
+def read_json_messages(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Typed feed of a broker ``topic`` from JSON-lines files at ``path``: one row per distinct id among valid records."""
+    lines = spark.read.text(path).select(F.lit(topic).alias("topic"), F.col("value").cast("binary").alias("value"))
+    return decode_topic(lines, topic)
+
+
 def parse_json_feed(df: DataFrame, feed: str, value: str | Column = "value") -> DataFrame:
     """Typed flat feed from a column of JSON text (or UTF-8 bytes), other columns kept."""
     v = F.col(value) if isinstance(value, str) else value
