@@ -28,8 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take each source to its share of the mix, repeating or cutting it."""
-    return mix_documents(docs)
+    """Take each source to its share of the mix in entire documents, repeating or leaving out some."""
+    return mix_documents(docs, entire=True)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -111,16 +111,20 @@ def first_words(count: Column) -> Column:
     return F.array_join(F.slice(words, F.lit(1), count.cast("int")), "")
 
 
-def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = VOLUME) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = VOLUME, entire: bool = False) -> DataFrame:
     """``docs`` mixed to the target weights: each row as often as the mix takes it.
 
     The document at which a source's budget ends appears with the words that fit. n_chars, where
-    there is such a column, then follows the cut text.
+    there is such a column, then follows the cut text. With ``entire``, no text is cut: that document
+    is taken if at least half of it fits, so a source ends at the document end nearest to its budget.
     """
     sized = stored(docs.select("source", word_count().alias("size"), random_key().alias("key")), "mix-sizes")
     plan = mixing_plan(sized, weights, volume)
     own = docs.columns
     whole, part = words_taken()
+    if entire:
+        fits = (F.col("key") == F.col("cut_key")) & (2 * F.col("cut_words") >= F.col("cut_size"))
+        whole, part = whole + F.when(fits, 1).otherwise(0), F.lit(0)
     keyed = docs.select(F.struct(*own).alias("doc"), "source", "text", word_count().alias("size"), random_key().alias("key"))
     copies = F.concat(F.array_repeat(F.lit(-1).cast("long"), F.col("whole")), F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<long>")))
     taken = (

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from roadlens.llm import bpe, embedding_links, exact_dedup, gru, language, licences, mixing, sharding, simhash, token_counts, warc
 from roadlens.llm.components import connected_components
 
@@ -270,6 +271,21 @@ def test_mix_takes_all_passes_of_a_target_just_below_them(spark):
     assert taken == {10: 14, 3: 6}
 
 
+def test_pipeline_mixes_entire_documents(spark):
+    made = [(i, " ".join(f"w{i}" for _ in range(5 + i % 7)), "abc"[i % 3]) for i in range(90)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {tuple(r) for r in mixed} <= set(made)
+    words = Counter()
+    for r in mixed:
+        words[r.source] += len(r.text.split())
+    sizes = Counter()
+    for _, text, source in made:
+        sizes[source] += len(text.split())
+    targets = mixing.share_targets([sizes[s] for s in "abc"], list(mixing.WEIGHTS), mixing.VOLUME * sum(sizes.values()))
+    assert all(abs(words[s] - target) <= 6 for s, target in zip("abc", targets))
+
+
 def test_licences_are_found_by_entire_text(spark, nothing):
     known = licences.known_licences(spark)
     texts = {r.licence: r.text for r in known.collect()}
