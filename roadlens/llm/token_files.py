@@ -50,11 +50,18 @@ PAIR_TABLE_BITS = 16
 
 SYMBOL = np.dtype("<u4")
 
+# Documents whose distinct words are looked up together.
+DOCUMENTS_AT_ONCE = 1024
+# A letter before punctuation always ends a token, so the two can be encoded apart.
+LETTER_BEFORE_PUNCTUATION = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
+# Combining characters (none below U+0300) and special tokens depend on the case of their letters.
+CASE_MATTERS = "<\\||[^\\x{00}-\\x{2FF}]"
+
 
 class WordEncoder:
     """Encode texts with the ``tokenizers`` library, each distinct word once.
 
-    For vocabularies whose tokens never span white space, which is dropped.
+    For vocabularies in lower case whose tokens never span white space, which is dropped, nor letters and punctuation.
     """
 
     def __init__(self, vocabulary_json: bytes):
@@ -68,7 +75,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the number of ids of each text."""
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(alike_words(texts))
         distinct = words.flatten().dictionary_encode()
         names = distinct.dictionary.to_pylist()
         unknown = [name for name in names if name not in self.known]
@@ -85,6 +92,12 @@ class WordEncoder:
         return ids, np.diff(ends, prepend=0)
 
 
+def alike_words(texts: pa.Array) -> pa.Array:
+    """The texts with the same token ids and fewer distinct words: in lower case, words apart from what follows them."""
+    lowered = pc.if_else(pc.match_substring_regex(texts, CASE_MATTERS), texts, pc.ascii_lower(texts))
+    return pc.replace_substring_regex(lowered, LETTER_BEFORE_PUNCTUATION, "\\1 \\2")
+
+
 def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The stretches ``flat[starts[w]:starts[w] + sizes[w]]`` for each w of ``wanted``, joined."""
     counts = sizes[wanted]
@@ -251,7 +264,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_json: bytes, end_id
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, DOCUMENTS_AT_ONCE):
                 ids, counts = encoder.encode(piece["text"])
                 held.append((piece["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1))
                 if sum(len(i) for _, i, _ in held) >= shard_ids:
