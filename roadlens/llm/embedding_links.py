@@ -173,7 +173,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
 
     tiles = (
         rows.join(slabs, ["dims", "block", "slab"])
-        .withColumn("part", F.pmod("node", F.col("parts")).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         .groupBy(*tile)
         .applyInPandas(pack, "dims int, block int, slab int, part int, nodes binary, copies binary, vectors binary")
     )
@@ -188,9 +188,13 @@ def link_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     they occur. Vectors that are null, empty, zero or hold null or non-finite components link with
     nothing, and so do vectors of different length. Labels are not read.
     """
-    nodes = embeddings.select("vec_id", "embedding", F.when(comparable(F.col("embedding")), F.xxhash64("embedding")).alias("node"))
+    valid = comparable(F.col("embedding"))
+    # Equal vectors are one node. Nodes are numbered, since a hash could stand for different vectors.
     distinct = stored(
-        nodes.where("node is not null").groupBy("node").agg(F.min("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")),
+        embeddings.where(valid)
+        .groupBy("embedding")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id()),
         "embedding-distinct",
     )
     found = stored(similar_vectors(distinct, least_cosine), "embedding-links")
@@ -205,11 +209,12 @@ def link_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
         .select("node", "smallest_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")),
         "embedding-nodes",
     )
-    component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("smallest_id"))
+    # Rows without a direction have no key and so match nothing.
+    rows = embeddings.select("vec_id", F.when(valid, F.col("embedding")).alias("embedding"))
+    of_vector = distinct.select("node", "embedding").join(known, "node").drop("node")
     return (
-        nodes.select("vec_id", "node")
-        .join(known, "node", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"))
+        rows.join(of_vector, "embedding", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("smallest_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
 

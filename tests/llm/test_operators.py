@@ -405,3 +405,10 @@ def test_dense_vector_groups_are_counted_without_listing_their_pairs(spark, monk
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near)], "vec_id long, embedding array<double>")
     assert counted(embedding_links.link_vectors(frame)) == Counter((i, 1199, 0, i == 0) for i in range(1200))
     assert listed[0] < 60_000
+
+
+def test_different_vectors_with_equal_hashes_are_not_linked(spark):
+    made = [(1, [1.0, 0.5]), (2, [-2.0, 2.9667592321979246e-286])]
+    frame = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    assert frame.selectExpr("xxhash64(embedding)").distinct().count() == 1
+    assert counted(embedding_links.link_vectors(frame)) == Counter([(1, 0, 1, True), (2, 0, 2, True)])

@@ -38,6 +38,7 @@ def encode(vocabulary):
 
 def test_files_hold_the_ids_of_the_library_in_document_order(spark, vocabulary, encode, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "TEXT_BYTES_PER_TASK", 6 << 20)
+    monkeypatch.setattr(token_files, "DOCUMENTS_AT_ONCE", 200)
     made = [(7 * i % 660, TEXTS[i % len(TEXTS)]) for i in range(660)] + [(3, "twice"), (3, "twice"), (None, "no id")]
     docs = spark.createDataFrame([(*row, "clash", "clash", 1) for row in made], SCHEMA).repartition(5)
     path = str(tmp_path / "tokens")
