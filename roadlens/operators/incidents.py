@@ -7,10 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.geo import EARTH_RADIUS_KM, haversine_km
+from roadlens.functions.geo import EARTH_RADIUS_KM, haversine_km, with_cell, with_cells_within
 from roadlens.functions.ids import content_uuid
 from roadlens.functions.timefmt import epoch_micros_ntz, parse_event_time
+from roadlens.operators.groups import connected_groups
 from roadlens.schemas import STATUS_ORDER
+from roadlens.sources.tables import materialize
 
 
 def status_rank(status: Column) -> Column:
@@ -130,39 +132,61 @@ def points_within(left: DataFrame, right: DataFrame, left_id: str, right_id: str
     (0.02 degrees, about the 2 km radius) keeps the candidates close to the
     true neighbours while a point spans only a few cells.
     """
-    r_deg = math.degrees(radius_km / EARTH_RADIUS_KM)
-    n_lon = int(round(360.0 / cell_deg))
-    l = left.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    r = right.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    lat = F.col("latitude")
-    # Longitude reach at the most poleward latitude the radius touches.
-    far = F.abs(lat) + F.lit(r_deg)
-    ratio = F.lit(math.sin(radius_km / EARTH_RADIUS_KM)) / F.cos(F.radians(far))
-    # A circle around or touching a pole reaches every longitude.
-    lon_reach = F.when((far < 90) & (ratio < 1), F.degrees(F.asin(F.least(F.lit(1.0), ratio)))).otherwise(F.lit(180.0))
-    lat_lo, lat_hi = F.floor((lat - r_deg) / cell_deg), F.floor((lat + r_deg) / cell_deg)
-    lon_lo = F.floor((F.col("longitude") - lon_reach) / cell_deg)
-    lon_hi = F.floor((F.col("longitude") + lon_reach) / cell_deg)
-    lon_hi = F.least(lon_hi, lon_lo + F.lit(n_lon - 1))
-    l = l.select(
-        F.col(left_id), F.col("latitude").alias("l_lat"), F.col("longitude").alias("l_lon"),
-        F.explode(F.sequence(lat_lo.cast("bigint"), lat_hi.cast("bigint"))).alias("cell_lat"),
-        lon_lo.cast("bigint").alias("_lo"), lon_hi.cast("bigint").alias("_hi"),
-    ).select(
-        left_id, "l_lat", "l_lon", "cell_lat", F.explode(F.sequence("_lo", "_hi")).alias("_cell_lon"),
-    ).select(left_id, "l_lat", "l_lon", "cell_lat", F.pmod(F.col("_cell_lon"), F.lit(n_lon)).alias("cell_lon"))
-    r = r.select(
-        F.col(right_id), F.col("latitude").alias("r_lat"), F.col("longitude").alias("r_lon"),
-        F.floor(F.col("latitude") / cell_deg).cast("bigint").alias("cell_lat"),
-        F.pmod(F.floor(F.col("longitude") / cell_deg).cast("bigint"), F.lit(n_lon)).alias("cell_lon"),
-    )
-    pairs = l.join(r, ["cell_lat", "cell_lon"])
+    def located(points: DataFrame, name: str, side: str) -> DataFrame:
+        full = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude"))
+        full = full.select(name, "latitude", "longitude")
+        full = with_cells_within(full, radius_km, cell_deg) if side == "l" else with_cell(full, cell_deg)
+        return full.withColumnsRenamed({"latitude": f"{side}_lat", "longitude": f"{side}_lon"})
+
+    pairs = located(left, left_id, "l").join(located(right, right_id, "r"), ["cell_lat", "cell_lon"])
     d = haversine_km(F.col("l_lat"), F.col("l_lon"), F.col("r_lat"), F.col("r_lon"))
-    # Each right point sits in one cell and a left point's cells are distinct
-    # (the longitude span is capped below a full turn), so a pair meets once.
     return pairs.select(left_id, right_id, d.alias("distance_km")).where(F.col("distance_km") <= radius_km)
 
 
 def incidents_near_cameras(emergency: DataFrame, traffic: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """Every (incident, camera) pair within ``radius_km`` of each other."""
     return points_within(incident_positions(emergency), camera_positions(traffic), "incident_id", "camera_id", radius_km)
+
+
+def merge_reports_of_one_incident(reports: DataFrame, minutes: int = 15, radius_km: float = 20.0) -> DataFrame:
+    """Which reports are about the same incident: id, incident_key (the smallest id among them).
+
+    ``reports`` holds id (unique), incident_type, event_time, latitude and longitude. Two reports are linked
+    when their types are equal, at most ``minutes`` lie between them and at most ``radius_km``; whatever is
+    connected by links is one incident.
+
+    All reports of a type within one small cell of space and time are linked with each other. Such a cell is one
+    node, named by its smallest id, so a crowd of reports about one accident costs no pairs. Only reports in
+    different cells near each other are compared.
+    """
+    span = minutes * 60_000_000
+    # The diagonal of a cell is just below the radius.
+    side = 0.999 * math.degrees(radius_km / EARTH_RADIUS_KM) / math.sqrt(2)
+    moment = epoch_micros_ntz("event_time")
+    cell = ["incident_type", F.floor(moment / span), F.floor(F.col("latitude") / side), F.floor(F.col("longitude") / side)]
+    nodes = materialize(
+        reports.select(
+            "id", "incident_type", "latitude", "longitude", moment.alias("moment"), F.floor(moment / span).alias("slot"),
+            F.min("id").over(Window.partitionBy(*cell)).alias("node"),
+        )
+    )
+    points = nodes.drop("id").distinct()
+    later = points.withColumnsRenamed({"node": "other", "moment": "other_moment", "latitude": "other_lat", "longitude": "other_lon"})
+    later = later.withColumns({"latitude": F.col("other_lat"), "longitude": F.col("other_lon")})
+    reached = points.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_next")).withColumn("slot", F.col("slot") + F.col("_next")).drop("_next")
+    reached = with_cells_within(reached, radius_km, 2 * side).withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
+    pairs = reached.join(with_cell(later, 2 * side).drop("latitude", "longitude"), ["incident_type", "slot", "cell_lat", "cell_lon"])
+    near = (
+        (F.col("node") != F.col("other")) & (F.abs(F.col("other_moment") - F.col("moment")) <= span)
+        & (haversine_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")) <= radius_km)
+    )
+    groups = connected_groups(pairs.where(near).select(F.col("node").alias("a"), F.col("other").alias("b")))
+    return nodes.join(groups, "node", "left").select("id", F.coalesce("root", "node").alias("incident_key"))
+
+
+def merged_incidents(reports: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per incident of ``keys`` (id, incident_key): type, reports, distinct vehicles, first and last time."""
+    return reports.join(keys, "id").groupBy("incident_key").agg(
+        F.first("incident_type").alias("type"), F.count(F.lit(1)).alias("records"), F.count_distinct("vehicle_id").alias("vehicles"),
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.jsonfields import json_field
 from roadlens.functions.timefmt import epoch_micros_ntz, parse_event_time
+from roadlens.operators.sequences import with_next_record
 from roadlens.sources.messages import decode_valid, typed_fields, with_document
 
 # Columns each topic contributes to a reassembled tick: (source column, output column).
@@ -112,3 +113,68 @@ def broker_lag_by_topic(messages: DataFrame, late_after_s: float = 3600.0) -> Da
         F.count(F.when(F.col("lag_s") > late_after_s, 1)).alias("late"),
         F.max("lag_s").alias("max_lag_s"),
     )
+
+
+def camera_flows(messages: DataFrame, within_minutes: int = 30) -> DataFrame:
+    """Moves between cameras: per ordered pair, how often vehicles pass one and then the other, and their mean time.
+
+    A move is a sighting and the vehicle's next one, at another camera and at most ``within_minutes`` later.
+    """
+    seen = decode_valid(messages, "traffic_data").select("id", "vehicle_id", "camera_id", "event_time")
+    seen = seen.where(F.col("camera_id").isNotNull()).dropDuplicates(["id"])
+    seen = with_next_record(seen, "vehicle_id", "event_time", ["id"], ["camera_id"])
+    took = epoch_micros_ntz("next.event_time") - epoch_micros_ntz("event_time")
+    moves = seen.select("vehicle_id", F.col("camera_id").alias("from_camera"), F.col("next.camera_id").alias("to_camera"), took.alias("took"))
+    moves = moves.where((F.col("from_camera") != F.col("to_camera")) & (F.col("took") <= within_minutes * 60_000_000))
+    per_vehicle = moves.groupBy("from_camera", "to_camera", "vehicle_id").agg(F.count(F.lit(1)).alias("moves"), F.sum("took").alias("took"))
+    return per_vehicle.groupBy("from_camera", "to_camera").agg(
+        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("vehicles"), (F.sum("took") / F.sum("moves") / 1e6).alias("mean_seconds"),
+    )
+
+
+def speed_by_weather(messages: DataFrame) -> DataFrame:
+    """Per weather condition: mean speed, and how far it lies from what the same vehicles usually drive.
+
+    Each vehicle record is paired with the weather record of the same vehicle and moment (the one with the smallest
+    id). Speeds are summed per vehicle and condition first; a vehicle's own mean comes from those few sums.
+    """
+    driven = decode_valid(messages, "vehicle_data").select("id", "vehicle_id", "event_time", "speed")
+    driven = driven.where(F.col("speed").isNotNull()).dropDuplicates(["id"])
+    weather = decode_valid(messages, "weather_data").groupBy("vehicle_id", "event_time").agg(
+        F.min(F.struct("id", "weather_condition")).alias("w")
+    )
+    pairs = driven.join(weather, ["vehicle_id", "event_time"])
+    sums = pairs.groupBy("vehicle_id", F.col("w.weather_condition").alias("weather_condition")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("speed").alias("total")
+    )
+    own = Window.partitionBy("vehicle_id")
+    sums = sums.withColumn("usual", F.col("n") * F.sum("total").over(own) / F.sum("n").over(own))
+    return sums.groupBy("weather_condition").agg(
+        F.sum("n").alias("pairs"), (F.sum("total") / F.sum("n")).alias("avg_speed"),
+        (F.sum(F.col("total") - F.col("usual")) / F.sum("n")).alias("avg_difference"),
+    )
+
+
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, array, object or null."""
+    kind = F.schema_of_variant(value)
+    named = F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+    return named.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("number")
+
+
+def message_schema(messages: DataFrame) -> DataFrame:
+    """Fields and JSON types that the records of each topic carry: records, share of the topic, first and last seen.
+
+    Every record whose value is one JSON object counts, whatever its fields; no list of expected fields is used.
+    """
+    objects = with_document(messages.select("topic", "value", "broker_time")).where(F.col("_doc").isNotNull())
+    objects = objects.select("topic", "broker_time", "_doc")
+    fields = objects.lateralJoin(messages.sparkSession.tvf.variant_explode_outer(F.col("_doc").outer()))
+    # The first field stands for its record, as does the row of an object without fields.
+    found = fields.groupBy("topic", F.col("key").alias("field"), _json_type(F.col("value")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("objects"),
+        F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"),
+    )
+    share = F.col("records") / F.sum("objects").over(Window.partitionBy("topic"))
+    shared = found.select("topic", "field", "json_type", "records", share.alias("share"), "first_seen", "last_seen")
+    return shared.where(F.col("field").isNotNull())

@@ -10,6 +10,8 @@ from roadlens.operators import incidents as ops
 from roadlens.operators.sequences import asof_latest, sessionize
 from roadlens.session import run_dir
 from roadlens.sources.state_table import StateTable
+from roadlens.sources.messages import decode_valid
+from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import read_table
 from roadlens.plans.reports import ISO_EVENT_TIME_SQL
 
@@ -151,3 +153,16 @@ def reading_gps_asof(spark: SparkSession, root: str) -> DataFrame:
         "id", "vehicle_id", "event_time", F.col("r_time").alias("gps_time"), F.col("r_latitude").alias("gps_latitude"),
         F.col("r_longitude").alias("gps_longitude"), F.col("r_speed").alias("gps_speed"),
     )
+
+
+def merge_duplicate_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents from emergency messages, each of which names a new one: messages near in space and time are merged.
+
+    Writes the table ``incident_ids``, which maps every record id to its incident.
+    """
+    reports = decode_valid(read_table(spark, root, "telemetry_messages"), "emergency_data")
+    told = F.col("incident_type").isNotNull() & (F.col("incident_type") != "None") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    reports = reports.where(told).select("id", "vehicle_id", "incident_type", "event_time", "latitude", "longitude").dropDuplicates(["id"])
+    path = f"{run_dir(spark, 'merged_incidents')}/incident_ids"
+    write_table(ops.merge_reports_of_one_incident(reports), path)
+    return ops.merged_incidents(reports, spark.read.parquet(path))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import messages as ops
+from roadlens.operators.registry import vehicle_registry
+from roadlens.session import run_dir
 from roadlens.sources import messages as msgs
+from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import read_table
 
 TABLE = "telemetry_messages"
@@ -68,3 +71,26 @@ def round_weather_measures(spark: SparkSession, root: str) -> DataFrame:
 def broker_lag_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and day: valid records, late records and the largest broker lag."""
     return ops.broker_lag_by_topic(_records(spark, root))
+
+
+def camera_flow_network(spark: SparkSession, root: str) -> DataFrame:
+    """Moves and mean travel time for each pair of cameras that vehicles pass in turn."""
+    return ops.camera_flows(_records(spark, root))
+
+
+def speed_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Whether vehicles drive slower than usual in each weather condition."""
+    return ops.speed_by_weather(_records(spark, root))
+
+
+def message_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that each topic's records carry, and since when."""
+    return ops.message_schema(_records(spark, root))
+
+
+def build_vehicle_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Write the registry of all vehicles seen in any feed and return it."""
+    feeds = [read_table(spark, root, name) for name in ("vehicle_readings", "gps_fixes", TABLE, "journeys")]
+    path = f"{run_dir(spark, 'vehicle_registry')}/vehicles"
+    write_table(vehicle_registry(*feeds), path)
+    return spark.read.parquet(path)

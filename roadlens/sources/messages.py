@@ -19,6 +19,9 @@ from roadlens.sources.tables import evaluate_once
 # A JSON object: braces around the whole text, whitespace aside. Long texts are matched without recursion.
 _OBJECT_SHAPE = r"(?s)\A\s*\{.*\}\s*\z"
 
+# Text that may close an array around the object.
+_ENDS_ARRAY = r"\}\s*\]"
+
 REASONS = ["null_value", "not_utf8", "not_json", "missing_field", "bad_timestamp"]
 
 
@@ -26,12 +29,17 @@ def parse_object(text: Column) -> Column:
     """The text as a variant if it is one JSON object and nothing else, null otherwise.
 
     The parser ignores what follows a complete value. Text after the object therefore shows only when
-    the object is set into an array, where it must be the sole element, and into another object.
+    the object is set into an array, where it must be the sole element. Only a text that could end that
+    array early is parsed a second time, inside an object.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    inside = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    sole = alone.isNotNull() & F.variant_get(alone, "$[1]", "variant").isNull()
-    return F.when(text.rlike(_OBJECT_SHAPE) & sole, F.variant_get(inside, "$.d", "variant"))
+    parsed = F.when(text.rlike(_OBJECT_SHAPE), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    whole = ~text.rlike(_ENDS_ARRAY) | F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+
+    def sole(array: Column) -> Column:
+        return F.when(F.variant_get(array, "$[1]", "variant").isNull() & whole, F.variant_get(array, "$[0]", "variant"))
+
+    # The lambda's argument is computed once, however often its body uses it.
+    return F.transform(F.array(parsed), sole)[0]
 
 
 def with_document(messages: DataFrame) -> DataFrame:
