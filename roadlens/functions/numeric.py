@@ -6,6 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A decimal number with or without an exponent, or one of the special values, with spaces around it.
+_NUMBER = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*\z"
+
+
+def number_from_text(c) -> Column:
+    """Read text as a double. Null stays null; text that is not a number, the empty text included, fails the job."""
+    c = F.col(c) if isinstance(c, str) else c
+    wrong = F.raise_error(F.concat(F.lit("not a number: '"), c, F.lit("'"))).cast("double")
+    return F.when(c.rlike(_NUMBER), F.regexp_extract(c, _NUMBER, 1).cast("double")).when(c.isNotNull(), wrong)
+
+
 def narrow_float(c) -> Column:
     """Narrow a double to a 32-bit float; null stays null, NaN stays NaN."""
     c = F.col(c) if isinstance(c, str) else c

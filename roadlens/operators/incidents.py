@@ -190,3 +190,55 @@ def merged_incidents(reports: DataFrame, keys: DataFrame) -> DataFrame:
         F.first("incident_type").alias("type"), F.count(F.lit(1)).alias("records"), F.count_distinct("vehicle_id").alias("vehicles"),
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
     )
+
+
+# Closed incidents are looked up by the slots of time they were open in; those open in more slots than this,
+# or for good, are looked up by place alone.
+SLOT_HOURS = 6
+MOST_SLOTS = 120
+ANY_SLOT = -1
+
+
+def _slot(ts: str) -> Column:
+    return F.floor(epoch_micros_ntz(ts) / F.lit(SLOT_HOURS * 3_600_000_000))
+
+
+def open_incidents(emergency: DataFrame) -> DataFrame:
+    """Where and when each incident was open: incident_id, latitude, longitude, opened, closed (null: still open).
+
+    An incident opens with its earliest report and closes with its earliest 'Resolved' one. Its position is that of
+    its earliest report, ties by smaller latitude, then longitude.
+    """
+    r = emergency.withColumn("event_time", parse_event_time("timestamp")).where(F.col("event_time").isNotNull())
+    first = F.min(F.struct("event_time", "latitude", "longitude")).alias("first")
+    closed = F.min(F.when(F.col("status") == "Resolved", F.col("event_time"))).alias("closed")
+    return r.groupBy("incident_id").agg(first, closed).select(
+        "incident_id", "first.latitude", "first.longitude", F.col("first.event_time").alias("opened"), "closed"
+    )
+
+
+def warning_zones(incidents: DataFrame, radius_km: float = 25.0, cell_deg: float = 0.25) -> DataFrame:
+    """:func:`open_incidents` spread over the grid cells and slots of time in which a driver may have to be warned."""
+    full = incidents.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude"))
+    short = F.col("closed").isNotNull() & (_slot("closed") - _slot("opened") < MOST_SLOTS)
+    slots = F.when(short, F.sequence(_slot("opened"), F.greatest(_slot("opened"), _slot("closed")))).otherwise(F.array(F.lit(ANY_SLOT).cast("bigint")))
+    spread = with_cells_within(full, radius_km, cell_deg).withColumn("slot", F.explode(slots))
+    return spread.withColumnsRenamed({"latitude": "incident_lat", "longitude": "incident_lon"})
+
+
+def nearest_open_incidents(readings: DataFrame, zones: DataFrame, radius_km: float = 25.0, cell_deg: float = 0.25) -> DataFrame:
+    """Per reading near an incident that was open at its event time: the nearest one, and how many there are.
+
+    ``readings`` holds unique id, vehicle_id, event_time, latitude and longitude; ``zones`` comes from
+    :func:`warning_zones` with the same radius and cells. Ties go to the smaller incident_id. Readings without such an
+    incident give no row.
+    """
+    placed = with_cell(readings, cell_deg).withColumn("slot", F.explode(F.array(_slot("event_time"), F.lit(ANY_SLOT).cast("bigint"))))
+    pairs = placed.join(zones, ["slot", "cell_lat", "cell_lon"])
+    is_open = (F.col("event_time") >= F.col("opened")) & (F.col("closed").isNull() | (F.col("event_time") < F.col("closed")))
+    away = haversine_km(F.col("latitude"), F.col("longitude"), F.col("incident_lat"), F.col("incident_lon"))
+    near = pairs.where(is_open).select("id", "vehicle_id", "event_time", "incident_id", away.alias("distance_km")).where(F.col("distance_km") <= radius_km)
+    nearest = near.groupBy("id", "vehicle_id", "event_time").agg(
+        F.min(F.struct("distance_km", "incident_id")).alias("nearest"), F.count(F.lit(1)).alias("open_incidents")
+    )
+    return nearest.select("id", "vehicle_id", "event_time", "nearest.incident_id", "nearest.distance_km", "open_incidents")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.concurrency import run_together
 from roadlens.functions.ids import md5_prefix_uint
+from roadlens.functions.numeric import number_from_text
 from roadlens.sources.tables import materialize
 from roadlens.schemas import FUEL_TYPES
 
@@ -75,13 +76,19 @@ def vehicle_fuel_consistency(vehicle: DataFrame) -> DataFrame:
     )
 
 
+def numeric_features(df: DataFrame) -> DataFrame:
+    """``df`` with its features as doubles, also where they arrive as text; a text that is no number fails the job."""
+    text = [name for name, kind in df.dtypes if name in FEATURES and kind == "string"]
+    return df.withColumns({name: number_from_text(name) if name in text else F.col(name).cast("double") for name in FEATURES})
+
+
 def model_rows(vehicle: DataFrame) -> DataFrame:
     """One row per distinct record id usable for training: known fuel type and finite features.
 
     Columns: id, speed, latitude, longitude, label (the fuel code as a double).
-    Measures that arrive as text are read as numbers; a text that is none counts as missing.
+    Measures that arrive as text are read as numbers; a text that is none fails the job.
     """
-    v = vehicle.select("id", "fuelType", *[F.col(c).try_cast("double").alias(c) for c in FEATURES]).dropDuplicates(["id"])
+    v = numeric_features(vehicle.select("id", "fuelType", *FEATURES)).dropDuplicates(["id"])
     ok = fuel_code(F.col("fuelType")).isNotNull()
     for c in FEATURES:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(c)

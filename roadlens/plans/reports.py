@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators import summaries
+from roadlens.operators import forecast, summaries
 from roadlens.session import run_dir
 from roadlens.sources.sinks import write_table
-from roadlens.sources.tables import read_table
+from roadlens.sources.tables import materialize, read_table
 from roadlens.sources.weather_csv import grid_records
 
 # Equivalent SQL (DuckDB dialect, tables as views by name) stating what some
@@ -208,3 +208,12 @@ def approx_distinct_vehicles_per_day(spark: SparkSession, root: str) -> DataFram
     return summaries.approx_distinct_vehicles_per_day(
         read_table(spark, root, "vehicle_readings"), read_table(spark, root, "gps_fixes")
     )
+
+
+def forecast_camera_volume(spark: SparkSession, root: str, test_from: str = "2026-03-23 00:00:00") -> DataFrame:
+    """Forecast vehicles per camera and hour from ``test_from`` on, learning from earlier hours, beside what was seen."""
+    hours = materialize(forecast.camera_hours(read_table(spark, root, "traffic_counts")))
+    split = F.lit(test_from).cast("timestamp_ntz")
+    path = f"{run_dir(spark, 'camera_forecast')}/model"
+    forecast.fit_camera_forecast(hours.where(F.col("hour_start") < split), path)
+    return forecast.forecast_camera_hours(spark, path, hours.where(F.col("hour_start") >= split))

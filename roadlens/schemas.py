@@ -94,6 +94,9 @@ MESSAGE_DEFAULTS = {
     "gps_data": {"vehicle_type": "private"},
 }
 
+# Field of each flat feed that names the source of a record.
+SOURCE_IDS = {"vehicle": "id", "gps": "vehicle_id", "traffic": "camera_id", "weather": "id", "emergency": "incident_id"}
+
 # Header lines of the two weather archive layouts.
 WEATHER_MESSAGE_HEADER = "id,vehicle_id,location,timestamp,temperature,weatherCondition,precipitation,windSpeed,humidity,airQualityIndex"
 WEATHER_FLAT_HEADER = "timestamp,temperature,humidity,wind_speed,weather_condition"

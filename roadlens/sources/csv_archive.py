@@ -8,6 +8,7 @@ and read back bit-equal. Text keeps case, surrounding spaces and Unicode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.schemas import FLAT_WIRE_FIELDS
 
@@ -48,3 +49,9 @@ def read_csv_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
         .options(**_COMMON, multiLine="true", nullValue=_READ_NULL_MARKER, mode="PERMISSIVE")
         .csv(feed_path(root, feed))
     )
+
+
+def read_csv_records(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """A feed's CSV archive with two more columns: ``file``, and ``malformed``, the text of a line of another layout."""
+    reader = spark.read.schema(f"{FLAT_WIRE_DDL[feed]}, malformed string").options(**_COMMON, multiLine="true", nullValue=_READ_NULL_MARKER)
+    return reader.option("columnNameOfCorruptRecord", "malformed").csv(feed_path(root, feed)).withColumn("file", F.col("_metadata.file_path"))

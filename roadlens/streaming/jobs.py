@@ -148,6 +148,21 @@ def incident_table(spark: SparkSession, path: str) -> StateTable:
     return StateTable(spark, path, inc.merge_states)
 
 
+def incident_warnings(readings: DataFrame, zones: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append a warning for every reading near an incident that was open at its event time.
+
+    ``zones`` is a static table from ``incidents.warning_zones``. A reading counts once, however often and in whichever
+    batches it arrives: its id stays in the query's state.
+    """
+    valid = F.col("event_time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
+    located = readings.select("id", "vehicle_id", parse_event_time("timestamp").alias("event_time"), "latitude", "longitude").where(valid)
+
+    def warn(batch: DataFrame, batch_id: int) -> None:
+        inc.nearest_open_incidents(batch, zones).write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
+
+    return start(located.dropDuplicates(["id"]).writeStream.foreachBatch(warn), checkpoint, **trigger)
+
+
 def weather_archive(lines: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Type weather archive lines as they land; rejects go to ``<target>/quarantine``."""
 

@@ -89,10 +89,19 @@ def test_model_rows_filter_and_dedupe(spark):
     assert got == [("a", 3.0), ("f", 1.0)]
 
 
+TEXT_ROWS = "id string, fuelType string, speed string, latitude string, longitude string"
+
+
 def test_model_rows_read_text_measures(spark):
-    rows = [("a", "Petrol", "12.5", "2", "3.0"), ("b", "Diesel", "fast", "2", "3.0"), ("c", "Diesel", None, "2", "3.0")]
-    df = spark.createDataFrame(rows, "id string, fuelType string, speed string, latitude string, longitude string")
-    assert [tuple(r) for r in ml.model_rows(df).collect()] == [("a", 12.5, 2.0, 3.0, 3.0)]
+    rows = [("a", "Petrol", " 1.25e1\t", "2", "+3.0"), ("b", "Diesel", "NaN", "2", "3.0"), ("c", "Diesel", None, "2", "3.0")]
+    assert [tuple(r) for r in ml.model_rows(spark.createDataFrame(rows, TEXT_ROWS)).collect()] == [("a", 12.5, 2.0, 3.0, 3.0)]
+
+
+@pytest.mark.parametrize("text", ["fast", "", " ", "1,5", "1d", "0x1p3", "1 2", "--1", "nan"])
+def test_text_that_is_no_number_fails_the_job(spark, text):
+    rows = spark.createDataFrame([("a", "Petrol", "1", text, "3")], TEXT_ROWS)
+    with pytest.raises(Exception, match="not a number"):
+        ml.numeric_features(rows).collect()
 
 
 def test_stored_split_equals_the_keyed_split(spark):
