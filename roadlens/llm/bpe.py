@@ -22,13 +22,28 @@ from roadlens.llm.tables import map_batches, read_corpus
 
 VOCABULARY = "byte_bpe_50k.json"
 
-# The split pattern of byte-level BPE vocabularies, with the white space that Unicode defines.
-WORDS = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+# Letters and numbers that Unicode gained after the version by which these vocabularies split words, where they count
+# as neither: letters first, then numbers.
+NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DF1"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    r"\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5"
+    r"\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+    r"\U00011DE0-\U00011DE9\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016FF4-\U00016FF6"
 )
 
 
+def split_pattern(letters: str = r"\p{L}", numbers: str = r"\p{N}", others: str = r"[^\p{White_Space}\p{L}\p{N}]") -> str:
+    """The split pattern of byte-level BPE vocabularies, with the white space that Unicode defines."""
+    return (
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letters}+| ?{numbers}+| ?{others}+"
+        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+    )
+
+
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary.
 
@@ -56,7 +71,10 @@ class BpeCodec:
         self.bytes_of = {i: bytes(bytes_of[c] for c in token) for token, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
-        self.words = regex.compile(WORDS)
+        self.words = regex.compile(split_pattern())
+        self.newer = regex.compile(f"[{NEWER_CHARACTERS}]")
+        older = rf"(?:(?![{NEWER_CHARACTERS}])\p{{L}})", rf"(?:(?![{NEWER_CHARACTERS}])\p{{N}})", rf"(?:[^\p{{White_Space}}\p{{L}}\p{{N}}]|[{NEWER_CHARACTERS}])"
+        self.older_words = regex.compile(split_pattern(*older))
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
         self.of_word = Remembered(self._merged).__getitem__
@@ -66,14 +84,15 @@ class BpeCodec:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of the whole text; strings of special tokens become those tokens."""
+        words = self.words if text.isascii() or not self.newer.search(text) else self.older_words
         if self.specials is None or not any(s in text for s in self.special):
-            return list(chain.from_iterable(map(self.of_word, self.words.findall(text))))
+            return list(chain.from_iterable(map(self.of_word, words.findall(text))))
         ids: list[int] = []
         for part in self.specials.split(text):
             if part in self.special:
                 ids.append(self.special[part])
             else:
-                ids.extend(chain.from_iterable(map(self.of_word, self.words.findall(part))))
+                ids.extend(chain.from_iterable(map(self.of_word, words.findall(part))))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:

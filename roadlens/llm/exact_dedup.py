@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import WHITE_SPACE, read_corpus, stored, text_or_empty, without_dropped
+from roadlens.llm.tables import WHITE_SPACE, read_corpus, spare_name, stored, text_or_empty, without_dropped
 from roadlens.session import run_dir
 
 # Leading key bits the directory may use, which bounds it to 65,536 slots, and the entries a
@@ -105,20 +105,21 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     found = stored(find_copies(docs), "dedup-found")
     left = without_dropped(docs, found)
     # An id with kept and dropped rows is a repeated one. Only those rows need to be told apart by their text.
-    repeated = found.groupBy(F.col("doc_id").alias("repeated_id")).agg(F.min("kept").alias("all"), F.max("kept").alias("any")).where("any and not all")
-    repeated = stored(repeated.select("repeated_id"), "dedup-repeated")
+    names = [spare_name(docs, name) for name in ("repeated_id", "digest_of_text", "kept_sha256", "repeat_of_row")]
+    repeated_id, digest, kept_sha256, repeat = names
+    repeated = found.groupBy(F.col("doc_id").alias(repeated_id)).agg(F.min("kept").alias("all"), F.max("kept").alias("any")).where("any and not all")
+    repeated = stored(repeated.select(repeated_id), "dedup-repeated")
     if repeated.isEmpty():
         return left
-    same_id = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
-    kept = found.where("kept").select(F.col("doc_id").alias("repeated_id"), F.col("text_sha256").alias("kept_sha256"))
-    first = F.row_number().over(Window.partitionBy("doc_id", "digest_of_text").orderBy("doc_id"))
+    same_id = F.col("doc_id").eqNullSafe(F.col(repeated_id))
+    kept = found.where("kept").select(F.col("doc_id").alias(repeated_id), F.col("text_sha256").alias(kept_sha256))
     once = (
         left.join(repeated, same_id, "left_semi")
-        .withColumn("digest_of_text", F.sha2(normalised_text(), 256))
-        .join(kept, same_id & (F.col("digest_of_text") == F.col("kept_sha256")), "left_semi")
-        .withColumn("repeat_of_row", first)
-        .where("repeat_of_row = 1")
-        .drop("digest_of_text", "repeat_of_row")
+        .withColumn(digest, F.sha2(normalised_text(), 256))
+        .join(kept, same_id & (F.col(digest) == F.col(kept_sha256)), "left_semi")
+        .withColumn(repeat, F.row_number().over(Window.partitionBy("doc_id", digest).orderBy("doc_id")))
+        .where(F.col(repeat) == 1)
+        .drop(digest, repeat)
     )
     return left.join(repeated, same_id, "left_anti").unionByName(once)
 

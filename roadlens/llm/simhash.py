@@ -1,9 +1,10 @@
 """SimHash fingerprints of whole texts and the groups they form within a few bits.
 
 Pairs are found with tables of Hamming distances to reference fingerprints ("pivots"). Two
-fingerprints that differ in at most 4 of 64 bits agree in two of six blocks of bits, and
-then have equal distances to every pivot within those blocks. That makes the distances a
-join key. A pair that meets is dropped if its distances to any whole pivot differ by more than the
+fingerprints that differ in at most 4 of 64 bits agree in two of six blocks of bits (or in three of
+seven, and so on), and then have equal distances to every pivot within those blocks. That makes the
+distances a join key. The more fingerprints there are, the more blocks have to agree, so that the number
+of fingerprints with equal keys stays the same. A pair that meets is dropped if its distances to any whole pivot differ by more than the
 allowed bits, since the triangle inequality rules such a pair out. The rest are compared exactly.
 """
 
@@ -93,19 +94,28 @@ def bit_blocks(count: int) -> list[int]:
     return [int(np.uint64((1 << b) - (1 << a)).view(np.int64)) for a, b in zip(edges, edges[1:])]
 
 
-def near_pairs(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+def agreeing_blocks(prints: int, most_bits: int = MOST_BITS) -> int:
+    """How many blocks must agree for keys of about as many bits as it takes to number all ``prints``."""
+    agree = 2
+    while 64 * agree // (most_bits + agree) < prints.bit_length() and agree < 8:
+        agree += 1
+    return agree
+
+
+def near_pairs(prints: DataFrame, most_bits: int = MOST_BITS, agree: int = 2) -> DataFrame:
     """Every pair of distinct fingerprints at most ``most_bits`` bits apart: a, b with a < b.
 
-    ``prints`` has the distinct fingerprints in a column named print.
+    ``prints`` has the distinct fingerprints in a column named print. Pairs meet where ``agree`` blocks of bits
+    are equal, which finds the same pairs whatever that number is.
     """
-    blocks = bit_blocks(most_bits + 2)
+    blocks = bit_blocks(most_bits + agree)
     node = F.col("print")
     of_block = [
         packed([F.bit_count(node.bitwiseXOR(F.lit(p)).bitwiseAND(F.lit(block))) for p in pivots(BLOCK_PIVOTS)], 5)
         for block in blocks
     ]
-    agreeing = list(combinations(range(len(blocks)), 2))
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col(f"block{x}"), F.col(f"block{y}")) for i, (x, y) in enumerate(agreeing)])
+    agreeing = list(combinations(range(len(blocks)), agree))
+    keys = F.array(*[F.xxhash64(F.lit(i), *[F.col(f"block{x}") for x in group]) for i, group in enumerate(agreeing)])
     table = (
         prints.select(node, packed([F.bit_count(node.bitwiseXOR(F.lit(p))) for p in pivots(WHOLE_PIVOTS)], 8).alias("whole"), *[c.alias(f"block{i}") for i, c in enumerate(of_block)])
         .select("print", "whole", F.posexplode(keys).alias("agree", "key"))
@@ -117,9 +127,9 @@ def near_pairs(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 
     farthest = F.greatest(*[F.abs(coordinate("a", i) - coordinate("b", i)) for i in range(WHOLE_PIVOTS)])
     apart = F.col("a.print").bitwiseXOR(F.col("b.print"))
-    # Near pairs agree in more than two blocks; the first two that agree report the pair.
+    # Near pairs may agree in more blocks; the first group that agrees reports the pair.
     same = [apart.bitwiseAND(F.lit(block)) == 0 for block in blocks]
-    first = F.coalesce(*[F.when(same[x] & same[y], F.lit(i)) for i, (x, y) in enumerate(agreeing)])
+    first = F.coalesce(*[F.when(reduce(Column.__and__, [same[x] for x in group]), F.lit(i)) for i, group in enumerate(agreeing)])
     return a.join(
         b,
         (F.col("a.key") == F.col("b.key"))
@@ -140,7 +150,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     """
     by_doc = stored(fingerprints(docs, shingle_words), "simhash-prints")
     prints = stored(by_doc.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = connected_components(near_pairs(prints.select("print"), most_bits))
+    roots = connected_components(near_pairs(prints.select("print"), most_bits, agreeing_blocks(prints.count(), most_bits)))
     rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = stored(rooted.join(smallest, "root").select("print", "component_id"), "simhash-components")

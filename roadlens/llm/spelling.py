@@ -10,17 +10,15 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import read_corpus, stored
+from roadlens.llm.tables import stored
 
 LEAST_LENGTH = 6
 LEAST_COUNT = 5
 # How many times as frequent as a word its form must be.
 FORM_RATIO = 5
-# One in so many runs of letters loses a character, which plants misspellings at a known rate.
-SLIP_EVERY = 199
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
@@ -31,14 +29,6 @@ def letter_runs(docs: DataFrame) -> DataFrame:
     return runs.select("doc_id", lowered.alias("run"))
 
 
-def with_slips(runs: DataFrame, every: int = SLIP_EVERY) -> DataFrame:
-    """Take a character out of one in ``every`` runs, chosen by checksum of document and run: word."""
-    mark = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("run")))
-    at = (F.col("mark") % F.length("run")).cast("int")
-    slipped = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
-    return runs.select("run", mark.alias("mark")).select(F.when(F.col("mark") % every == 0, slipped).otherwise(F.col("run")).alias("word"))
-
-
 def frequent_words(words: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Distinct words of enough characters and occurrences: word, n."""
     return words.where(F.length("word") >= LEAST_LENGTH).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
@@ -102,14 +92,14 @@ def spelling_forms(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:
-    """Spelling variants among the words of all ``docs`` (doc_id, text), with planted slips.
+    """Spelling variants among the words of all ``docs`` (doc_id, text).
 
-    Null and empty texts have no words; a null doc_id counts as empty text. Repeated rows count as often as
-    they occur, an empty table gives no words, and other columns are not read.
+    Null and empty texts have no words. Repeated rows count as often as they occur, an empty table gives no words, and
+    other columns are not read.
     """
-    return spelling_forms(stored(frequent_words(with_slips(letter_runs(docs))), "spelling-words"))
+    return variants_of_words(letter_runs(docs).select(F.col("run").alias("word")))
 
 
-def document_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
-    """Spelling variants among the words of ``documents``."""
-    return spelling_variants(read_corpus(spark, root, "documents"))
+def variants_of_words(words: DataFrame) -> DataFrame:
+    """Spelling variants among all occurrences of words (word)."""
+    return spelling_forms(stored(frequent_words(words), "spelling-words"))

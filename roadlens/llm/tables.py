@@ -58,11 +58,20 @@ def word_count(col: str = "text") -> Column:
     return F.length(F.translate(one_per_word, " \t\n\x0b\x0c\r", "")).cast("long")
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def without_dropped(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """The rows of ``docs`` but those whose id has no kept row in ``decided`` (doc_id, kept).
 
     What a filter drops is usually little, so only those ids are joined; Spark broadcasts them if
     they are few enough and otherwise shuffles.
     """
-    ids = decided.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.max("kept").alias("any")).where("not any").select("dropped_id")
-    return docs.join(stored(ids, "dropped-ids"), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    dropped = spare_name(docs, "dropped_id")
+    ids = decided.groupBy(F.col("doc_id").alias(dropped)).agg(F.max("kept").alias("any")).where("not any").select(dropped)
+    return docs.join(stored(ids, "dropped-ids"), F.col("doc_id").eqNullSafe(F.col(dropped)), "left_anti")

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadlens.llm import bpe, embedding_links, exact_dedup, gru, language, licences, mixing, sharding, simhash, token_counts, warc
@@ -412,3 +413,32 @@ def test_different_vectors_with_equal_hashes_are_not_linked(spark):
     frame = spark.createDataFrame(made, "vec_id long, embedding array<double>")
     assert frame.selectExpr("xxhash64(embedding)").distinct().count() == 1
     assert counted(embedding_links.link_vectors(frame)) == Counter([(1, 0, 1, True), (2, 0, 2, True)])
+
+
+def test_newer_characters_split_words_as_in_the_library():
+    from tokenizers import Tokenizer
+
+    vocabulary = bpe.vocabulary_file(bpe.VOCABULARY, tokenizer_dir())
+    library, own = Tokenizer.from_str(vocabulary.decode()), bpe.codec(vocabulary)
+    newer = [chr(i) for i in [0x558, 0x88F, 0xA7F1, 0x10940, 0x11DE0, 0x12550, 0x187F8, 0x323B0, 0x3FC3F]]
+    for text in [f"{a}{c}{b}" for c in newer for a in ("a", "1", "!", " ", "é") for b in ("a", "1", "!", " x", "")]:
+        assert own.encode(text) == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_near_pairs_do_not_depend_on_how_many_blocks_agree(spark):
+    draw = np.random.default_rng(4)
+    made = {int(v) for v in draw.integers(-(2**62), 2**62, 40)}
+    made |= {v ^ int(sum(1 << int(b) for b in draw.choice(63, draw.integers(1, 6), replace=False))) for v in list(made) for _ in range(5)}
+    prints = spark.createDataFrame([(v,) for v in made], "print long")
+    near = {(a, b) for a in made for b in made if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 4}
+    for agree in (2, 3, 4):
+        assert {tuple(r) for r in simhash.near_pairs(prints, agree=agree).collect()} == near
+    assert [simhash.agreeing_blocks(n) for n in (1, 10**6, 10**8, 10**9, 10**11)] == [2, 2, 3, 4, 6]
+
+
+def test_stages_keep_columns_of_any_name(spark, docs):
+    names = "dropped_id repeated_id digest_of_text repeat_of_row kept_sha256 any all group_size keep_id print component_id node root".split()
+    wide = docs.select("*", *[F.lit(name).alias(name) for name in names]).drop("kept")
+    for drop in (exact_dedup.drop_copies, simhash.keep_one_per_group):
+        left = drop(wide)
+        assert left.columns == wide.columns and counted(left.select(*docs.drop("kept").columns)) == counted(drop(docs.drop("kept")))
