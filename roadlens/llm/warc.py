@@ -21,7 +21,7 @@ from roadlens.session import run_dir
 # Equal payloads of at least this many bytes are stored once; later records refer to the first.
 LEAST_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 64 << 20
-PAYLOAD_BYTES_PER_TASK = 32 << 20
+PAYLOAD_BYTES_PER_TASK = 512 << 20
 # Archives state when their records were written. A fixed time makes reruns byte-equal.
 RECORD_DATE = "2000-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
