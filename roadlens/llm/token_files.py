@@ -22,7 +22,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.bpe import slices, vocabulary_file
-from roadlens.llm.merges import REMEMBERED_LENGTH, REMEMBERED_WORDS
+from roadlens.llm.merges import REMEMBERED_LENGTH
 from roadlens.llm.tables import map_batches, read_corpus, text_or_empty
 from roadlens.session import run_dir
 
@@ -51,7 +51,13 @@ PAIR_TABLE_BITS = 16
 SYMBOL = np.dtype("<u4")
 
 # Documents whose distinct words are looked up together.
-DOCUMENTS_AT_ONCE = 1024
+DOCUMENTS_AT_ONCE = 4096
+# Words of letters alone are one unit to the tokenizer, whose last token ends in a mark. So many are encoded together.
+PLAIN_WORD = "^[a-zÀ-ÖØ-öø-ÿ]+$"
+WORD_END = "</w>"
+WORDS_AT_ONCE = 200
+# Words a Python worker remembers, at about 150 bytes each.
+REMEMBERED_WORDS = 600_000
 # A letter before punctuation always ends a token, so the two can be encoded apart.
 LETTER_BEFORE_PUNCTUATION = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
 # Combining characters (none below U+0300) and special tokens depend on the case of their letters.
@@ -71,25 +77,51 @@ class WordEncoder:
         self.library = Tokenizer.from_str(vocabulary_json.decode())
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[str, list[int]] = {"": []}
+        strings = self.library.get_vocab()
+        self.ends_word = np.zeros(max(strings.values()) + 1, bool)
+        self.ends_word[[i for string, i in strings.items() if string.endswith(WORD_END)]] = True
+        # Remembered words by their number, with the ids of all of them in a row.
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes = np.empty(0, SYMBOL), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the number of ids of each text."""
         words = pc.ascii_split_whitespace(alike_words(texts))
         distinct = words.flatten().dictionary_encode()
-        names = distinct.dictionary.to_pylist()
-        unknown = [name for name in names if name not in self.known]
-        fresh = {name: found.ids for name, found in zip(unknown, self.library.encode_batch_fast(unknown, add_special_tokens=False))}
-        ids_of = [self.known[name] if name in self.known else fresh[name] for name in names]
-        for name, ids in fresh.items():
-            if len(self.known) < REMEMBERED_WORDS and len(name) <= REMEMBERED_LENGTH:
-                self.known[name] = ids
-        sizes = np.fromiter(map(len, ids_of), np.int64, len(ids_of))
-        flat = np.fromiter(chain.from_iterable(ids_of), SYMBOL, int(sizes.sum()))
-        of_word = distinct.indices.to_numpy()
-        ids = gather(flat, np.cumsum(sizes) - sizes, sizes, of_word)
-        ends = np.concatenate([[0], np.cumsum(sizes[of_word])])[np.cumsum(pc.list_value_length(words).to_numpy())]
-        return ids, np.diff(ends, prepend=0)
+        names = distinct.dictionary
+        number = np.fromiter(map(self.known.get, names.to_pylist(), repeat(-1)), np.int64, len(names))
+        fresh = np.flatnonzero(number < 0)
+        # Plain words come first, so that they can be encoded together.
+        plain = pc.match_substring_regex(names.take(pa.array(fresh)), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        fresh = np.concatenate([fresh[plain], fresh[~plain]])
+        ids, sizes = self._encode_words(names.take(pa.array(fresh)).to_pylist(), int(plain.sum()))
+        number[fresh] = len(self.sizes) + np.arange(len(fresh))
+        flat, all_sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        self._remember(names, fresh, ids, sizes)
+        of_word = number[distinct.indices.to_numpy()]
+        found = gather(flat, np.cumsum(all_sizes) - all_sizes, all_sizes, of_word)
+        ends = np.concatenate([[0], np.cumsum(all_sizes[of_word])])[np.cumsum(pc.list_value_length(words).to_numpy())]
+        return found, np.diff(ends, prepend=0)
+
+    def _encode_words(self, words: list[str], plain: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row and the number of ids of each; the first ``plain`` of them hold letters alone."""
+        joined = [" ".join(words[i : min(i + WORDS_AT_ONCE, plain)]) for i in range(0, plain, WORDS_AT_ONCE)]
+        found = [e.ids for e in self.library.encode_batch_fast(joined + words[plain:], add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), SYMBOL, sum(map(len, found)))
+        together = sum(map(len, found[: len(joined)]))
+        # A plain word ends at the first id that ends a word.
+        sizes = np.diff(np.flatnonzero(self.ends_word[ids[:together]]), prepend=-1)
+        return ids, np.concatenate([sizes, np.fromiter(map(len, found[len(joined) :]), np.int64, len(words) - plain)])
+
+    def _remember(self, names: pa.Array, fresh: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep new words while there is room, but no very long ones."""
+        short = pc.less_equal(pc.binary_length(names), REMEMBERED_LENGTH).to_numpy(zero_copy_only=False)[fresh]
+        chosen = np.flatnonzero(short)[: max(REMEMBERED_WORDS - len(self.sizes), 0)]
+        if len(chosen):
+            first = len(self.sizes)
+            self.known.update(zip(names.take(pa.array(fresh[chosen])).to_pylist(), range(first, first + len(chosen))))
+            self.ids = np.concatenate([self.ids, gather(ids, np.cumsum(sizes) - sizes, sizes, chosen)])
+            self.sizes = np.concatenate([self.sizes, sizes[chosen]])
 
 
 def alike_words(texts: pa.Array) -> pa.Array:
