@@ -264,3 +264,21 @@ def compare_models(spark: SparkSession, rows: DataFrame, features: list[str], ou
         metrics.append(auc_and_accuracy(pred).select(F.lit(name).alias("model"), "auc", "accuracy", "test_rows"))
     metrics[0].unionByName(metrics[1]).write.mode("overwrite").parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
+
+
+def learn_fuel_types(readings: DataFrame) -> DataFrame:
+    """Most frequent fuel type of each vehicle among ``readings`` (vehicle_id, fuelType): vehicle_id, fuel_type.
+
+    Ties go to the alphabetically first. The row of a null vehicle_id holds the most frequent type of all.
+    """
+    counts = readings.where(F.col("fuelType").isNotNull()).groupBy("vehicle_id", "fuelType").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min_by("fuelType", F.struct(-F.col("n"), F.col("fuelType"))).alias("fuel_type")
+    overall = counts.groupBy("fuelType").agg(F.sum("n").alias("n")).agg(best)
+    return counts.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(best).unionByName(overall.withColumn("vehicle_id", F.lit(None).cast("string")))
+
+
+def predict_fuel_types(readings: DataFrame, learned: DataFrame) -> DataFrame:
+    """Add ``predicted`` to ``readings`` from :func:`learn_fuel_types`; unknown vehicles get the most frequent type of all."""
+    overall = learned.where("vehicle_id IS NULL").first()
+    known = learned.where("vehicle_id IS NOT NULL").withColumnRenamed("fuel_type", "_fuel")
+    return readings.join(known, "vehicle_id", "left").withColumn("predicted", F.coalesce("_fuel", F.lit(overall and overall.fuel_type))).drop("_fuel")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlens.concurrency import run_together
 from roadlens.operators import ml
 from roadlens.session import run_dir
+from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import materialize, read_table
 
 # Model rows in DuckDB SQL: distinct ids with a known fuel type and finite features.
@@ -138,3 +139,19 @@ def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Confusion matrix of the reproducible rule classifier, zero cells included."""
     return ml.confusion_matrix(ml.rule_predictions(_rows(spark, root)))
+
+
+def fill_missing_fuel_types(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the fuel type of readings that lack it, and of held-out ones to measure how often that is right.
+
+    Writes what was learned per vehicle, and all readings with missing fuel types filled in and marked as filled.
+    """
+    path = run_dir(spark, "fuel_types")
+    readings = read_table(spark, root, "vehicle_readings").dropDuplicates(["id"])
+    held_out = F.col("fuelType").isNotNull() & (ml.split_side(F.col("id")) == "test")
+    write_table(ml.learn_fuel_types(readings.where(~held_out)), f"{path}/learned")
+    predicted = ml.predict_fuel_types(readings.withColumn("held_out", held_out), spark.read.parquet(f"{path}/learned"))
+    missing = F.col("fuelType").isNull()
+    write_table(predicted.withColumns({"actual": F.col("fuelType"), "fuelType": F.coalesce("fuelType", "predicted"), "filled": missing}), f"{path}/readings")
+    written = spark.read.parquet(f"{path}/readings")
+    return written.where("held_out OR filled").select("id", "vehicle_id", "actual", "predicted")

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators import forecast, summaries
+from roadlens.operators import areas, forecast, summaries
+from roadlens.operators.incidents import incident_positions
 from roadlens.session import run_dir
+from roadlens.sources.messages import decode_valid
 from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import materialize, read_table
 from roadlens.sources.weather_csv import grid_records
@@ -217,3 +219,30 @@ def forecast_camera_volume(spark: SparkSession, root: str, test_from: str = "202
     path = f"{run_dir(spark, 'camera_forecast')}/model"
     forecast.fit_camera_forecast(hours.where(F.col("hour_start") < split), path)
     return forecast.forecast_camera_hours(spark, path, hours.where(F.col("hour_start") >= split))
+
+
+def origin_destination_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, vehicles and mean duration between one-degree areas, from vehicle messages."""
+    records = decode_valid(read_table(spark, root, "telemetry_messages"), "vehicle_data").dropDuplicates(["id"])
+    located = records.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return areas.origin_destinations(located.select("id", "vehicle_id", "event_time", "latitude", "longitude"))
+
+
+def incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Where emergency incidents cluster more than chance explains, per quarter-degree cell of the region."""
+    return areas.incident_hotspots(spark, incident_positions(read_table(spark, root, "emergency_reports")))
+
+
+def publish_open_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle readings as open data: groups of time and place coarse enough that five vehicles share each.
+
+    Writes the published groups and, as table ``withheld``, the number of readings that no level could publish.
+    """
+    path = run_dir(spark, "open_readings")
+    left = materialize(areas.traffic_by_vehicle(read_table(spark, root, "vehicle_readings")))
+    for level in range(1, len(areas.LEVELS) + 1):
+        groups, left = areas.publishable_groups(left, level)
+        write_table(groups, f"{path}/published", mode="append")
+        left = materialize(left)
+    write_table(left.agg(F.coalesce(F.sum("readings"), F.lit(0)).alias("readings")), f"{path}/withheld")
+    return spark.read.parquet(f"{path}/published")
