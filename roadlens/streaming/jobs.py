@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from roadlens.functions.numeric import narrow_float
 from roadlens.functions.timefmt import epoch_micros_ntz, parse_event_time
 from roadlens.operators import incidents as inc
+from roadlens.operators import shared_ids as shared
 from roadlens.operators import summaries
 from roadlens.operators.feeds import publish_flat_feeds
 from roadlens.session import ship_package
@@ -48,10 +49,33 @@ def vehicle_messages(records: DataFrame, sink: str, checkpoint: str, **trigger)
     return start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, **trigger)
 
 
-def dedupe_messages(records: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Write each (topic, key) of the record stream once, valid or not."""
-    out = records.select("topic", "key", "value").dropDuplicates(["topic", "key"])
-    return start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, **trigger)
+def _earliest(records: DataFrame) -> DataFrame:
+    """One row per (topic, key): the least of the structs ``first``."""
+    return records.groupBy("topic", "key").agg(F.min("first").alias("first"))
+
+
+def message_table(spark: SparkSession, path: str) -> StateTable:
+    """The state table that :func:`dedupe_messages` keeps at ``path``."""
+    return StateTable(spark, path, _earliest)
+
+
+def dedupe_messages(records: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep each (topic, key) of the record stream once, valid or not.
+
+    If a key comes with several values, that of the smallest partition and offset stays, in whichever order
+    the records arrive. The table itself is the memory of the keys seen; none is forgotten.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        copies = batch.select("topic", "key", F.struct("partition", "offset", "value").alias("first"))
+        message_table(batch.sparkSession, table).merge(_earliest(copies))
+
+    return start(records.writeStream.foreachBatch(merge), checkpoint, **trigger)
+
+
+def unique_messages(spark: SparkSession, table: str) -> DataFrame:
+    """The records in the table of :func:`dedupe_messages`: topic, key, value."""
+    return message_table(spark, table).read().select("topic", "key", "first.value")
 
 
 def message_ingest(records: DataFrame, target: str, checkpoint: str, topics: list[str], **trigger) -> list[StreamingQuery]:
@@ -163,6 +187,37 @@ def incident_warnings(readings: DataFrame, zones: DataFrame, sink: str, checkpoi
     return start(located.dropDuplicates(["id"]).writeStream.foreachBatch(warn), checkpoint, **trigger)
 
 
+def shared_vehicle_ids(readings: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the table of vehicle ids that several vehicles must share up to date with every batch of readings.
+
+    ``<target>/readings`` holds the readings, each once, ``slots`` and ``vehicles`` what they add up to. A batch reads again
+    only the slots of time that its readings fall into, and the summaries of the vehicles that it names.
+    """
+    once = shared.placed_readings(readings).dropDuplicates(["id"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timeline = StateTable(spark, f"{target}/readings", lambda rows: rows.dropDuplicates(["id"]).sortWithinPartitions("slot"))
+        # Sorted by slot, so that later batches skip what lies outside theirs.
+        new = timeline.merge(batch.sortWithinPartitions("slot"))
+        first, last = new.agg(F.min("slot"), F.max("slot")).first()
+        if first is None:
+            return
+        touched = new.select("vehicle_id", "slot").distinct()
+        near = timeline.rows().where(F.col("slot").between(first, last)).join(touched, ["vehicle_id", "slot"], "left_semi")
+        slots = StateTable(spark, f"{target}/slots", shared.newest_slots)
+        changed = slots.merge(shared.slot_summaries(near.dropDuplicates(["id"]))).select("vehicle_id").distinct()
+        known = shared.newest_slots(slots.rows().join(changed, "vehicle_id", "left_semi"))
+        shared_id_table(spark, target).merge(shared.vehicle_summaries(known))
+
+    return start(once.writeStream.foreachBatch(update), checkpoint, **trigger)
+
+
+def shared_id_table(spark: SparkSession, target: str) -> StateTable:
+    """The state of every vehicle that :func:`shared_vehicle_ids` keeps under ``target``."""
+    return StateTable(spark, f"{target}/vehicles", shared.newest_vehicles)
+
+
 def weather_archive(lines: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Type weather archive lines as they land; rejects go to ``<target>/quarantine``."""
 

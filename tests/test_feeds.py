@@ -111,6 +111,17 @@ def test_merge_writes_the_batch_and_not_the_table(spark, scratch):
     assert {r.k: r.v for r in t.read().collect()} == rows
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, scratch):
+    t = StateTable(spark, f"{scratch}/st", largest, compact_after=3)
+    t.merge(spark.range(100_000).selectExpr("cast(id as string) k", "cast(id as int) v"))
+    large = t.parts()[0]
+    for v in range(1, 12):
+        t.merge(spark.createDataFrame([("7", 100 * v), (f"new{v}", v)], "k string, v int"))
+        assert large in t.parts() and len(t.parts()) <= 3
+    rows = {r.k: r.v for r in t.read().where("k = '7' or k like 'new%'").collect()}
+    assert rows == {"7": 1100} | {f"new{v}": v for v in range(1, 12)} and t.read().count() == 100_011
+
+
 def test_open_readers_survive_later_commits(spark, scratch):
     t = StateTable(spark, f"{scratch}/st", largest, compact_after=2)
     t.merge(spark.createDataFrame([("a", 1)], "k string, v int"))

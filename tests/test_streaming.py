@@ -87,13 +87,29 @@ def test_dedupe_and_vehicle_streams(spark, sf0001, scratch):
     run_to_end(jobs.dedupe_messages(read_stream(spark, f"{scratch}/in", 1), f"{scratch}/dd", f"{scratch}/ck1"))
     run_to_end(jobs.vehicle_messages(read_stream(spark, f"{scratch}/in", 1), f"{scratch}/veh", f"{scratch}/ck2"))
     batch = spark.read.parquet(src)
-    dd = spark.read.parquet(f"{scratch}/dd")
+    dd = jobs.unique_messages(spark, f"{scratch}/dd")
     assert dd.count() == batch.select("topic", "key").distinct().count()
     veh = spark.read.parquet(f"{scratch}/veh")
     expected = decode_valid(batch, "vehicle_data").dropDuplicates(["id"])
     assert_same_rows(veh, expected, expected.columns)
 
 
+def test_the_earliest_value_of_a_key_stays(spark, scratch):
+    """Made-up records: keys come again with another value, earlier and later offsets in any batch."""
+    schema = "topic string, partition int, offset bigint, key binary, value binary"
+    batches = [
+        [("t", 0, 7, b"a", b"seven"), ("t", 0, 3, b"b", b"three"), ("u", 0, 1, b"a", None)],
+        [("t", 0, 5, b"a", b"five"), ("t", 0, 9, b"b", b"nine"), ("t", 1, 0, b"a", b"later partition")],
+        [("t", 0, 2, b"a", b"seven"), ("t", 0, 3, b"b", b"three"), ("u", 0, 2, b"a", b"two")],
+    ]
+    for i, rows in enumerate(batches):
+        _land_rows(spark, rows, schema, f"{scratch}/in", i)
+        run_to_end(jobs.dedupe_messages(read_stream(spark, f"{scratch}/in", 1), f"{scratch}/table", f"{scratch}/ck"))
+        time.sleep(1.1)
+    found = {(r.topic, bytes(r.key)): r.value and bytes(r.value) for r in jobs.unique_messages(spark, f"{scratch}/table").collect()}
+    assert found == {("t", b"a"): b"seven", ("t", b"b"): b"three", ("u", b"a"): None}
+
+
 def test_message_ingest_counts(spark, sf0001, scratch):
     src = os.path.join(sf0001, "telemetry_messages.parquet")
     run_twice(spark, f"{scratch}/in", src, 2,
