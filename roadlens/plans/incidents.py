@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.timefmt import parse_event_time
 from roadlens.operators import incidents as ops
+from roadlens.operators.dispatch import nearest_vehicles
 from roadlens.operators.sequences import asof_latest, sessionize
 from roadlens.session import run_dir
 from roadlens.sources.state_table import StateTable
@@ -155,6 +156,12 @@ def reading_gps_asof(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nearest_vehicles_to_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The five vehicles nearest to each incident when it was first reported, for dispatchers to call."""
+    feeds = [read_table(spark, root, "vehicle_readings"), read_table(spark, root, "gps_fixes")]
+    return nearest_vehicles(read_table(spark, root, "emergency_reports"), feeds)
+
+
 def merge_duplicate_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incidents from emergency messages, each of which names a new one: messages near in space and time are merged.
 
