@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions.timefmt import utc_date
+from roadlens.functions.timefmt import utc_date, utc_wall_clock
+from roadlens.operators import arrivals
 from roadlens.operators import journeys as ops
 from roadlens.session import run_dir
 from roadlens.sources.sinks import append_new_keys, write_table
-from roadlens.sources.tables import read_table
+from roadlens.sources.tables import materialize, read_table
 
 # Equivalent SQL (DuckDB dialect) for the clock rebuild and the planned waypoints.
 REBUILD_EVENT_TIMES_SQL = """
@@ -172,3 +173,12 @@ def publish_journey_messages(spark: SparkSession, journeys: DataFrame, legs: Dat
 def journey_message_publish(spark: SparkSession, root: str) -> DataFrame:
     """Replay every journey up to arrival and publish its five records per tick."""
     return publish_journey_messages(spark, *_inputs(spark, root), f"{run_dir(spark, 'journey_messages')}/records")
+
+
+def predict_arrival_times(spark: SparkSession, root: str, test_from: str = "2026-03-20 00:00:00") -> DataFrame:
+    """Seconds until arrival for every tick of journeys that start from ``test_from`` (UTC) on, learned from earlier ones."""
+    ticks = materialize(arrivals.ticks_under_way(read_table(spark, root, "journeys"), read_table(spark, root, "journey_legs")))
+    earlier = utc_wall_clock("start_time") < F.lit(test_from).cast("timestamp_ntz")
+    path = f"{run_dir(spark, 'arrival_times')}/model"
+    arrivals.fit_arrival_model(ticks.where(earlier), path)
+    return arrivals.predict_remaining(ticks.where(~earlier), path).select("journey_id", "seq", "remaining_s", "predicted_s")

@@ -11,6 +11,7 @@ from roadlens.operators import feeds
 from roadlens.operators import quality as ops
 from roadlens.schemas import FLAT_TABLES, FLAT_WIRE_FIELDS
 from roadlens.session import run_dir
+from roadlens.sources import daily_tables
 from roadlens.sources.csv_archive import append_csv, read_csv_feed
 from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import read_table
@@ -87,6 +88,13 @@ def flat_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_flat_feeds(spark, _flat_feeds(spark, root), run_dir(spark, "flat_ingest"))
 
 
+def update_daily_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly runs over the flat feeds, one for each day on which rows were received; report the tables per event day."""
+    feeds_received, target = _flat_feeds(spark, root), run_dir(spark, "daily_tables")
+    daily_tables.catch_up(feeds_received, target)
+    return daily_tables.daily_table_report(feeds_received, target)
+
+
 def typed_vehicle_readings(spark: SparkSession, root: str) -> DataFrame:
     """The flat vehicle feed typed: parsed event time, float speed, snake_case names."""
     return feeds.typed_vehicle_readings(read_table(spark, root, "vehicle_readings"))
