@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.ids import content_uuid, uuid_from_text
 from roadlens.functions.numeric import narrow_float
-from roadlens.functions.timefmt import iso_text, parse_event_time
-from roadlens.schemas import FLAT_WIRE_FIELDS, TOPICS
+from roadlens.functions.timefmt import iso_text, parse_event_time, utc_wall_clock
+from roadlens.schemas import FLAT_WIRE_FIELDS, MESSAGE_FIELDS, TOPICS
+
 
 def typed_vehicle_readings(vehicle: DataFrame) -> DataFrame:
     """Flat vehicle feed with parsed event time, speed narrowed to float and snake_case names.
@@ -118,9 +119,14 @@ def assign_ids(df: DataFrame, name: str = "id", keys: list[str] | None = None) -
     return df.withColumn(name, content_uuid(*keys) if keys else F.expr("uuid()"))
 
 
+def location_pair(lat: str = "latitude", lon: str = "longitude") -> Column:
+    """The wire pair ``[latitude, longitude]``, null without either."""
+    return F.when(F.col(lat).isNotNull() | F.col(lon).isNotNull(), F.array(F.col(lat), F.col(lon)))
+
+
 def locations_to_pair(df: DataFrame, lat: str = "latitude", lon: str = "longitude", out: str = "location") -> DataFrame:
     """Two coordinate columns to the wire pair ``[latitude, longitude]``."""
-    return df.withColumn(out, F.when(F.col(lat).isNotNull() | F.col(lon).isNotNull(), F.array(F.col(lat), F.col(lon)))).drop(lat, lon)
+    return df.withColumn(out, location_pair(lat, lon)).drop(lat, lon)
 
 
 def pair_to_locations(df: DataFrame, col: str = "location") -> DataFrame:
@@ -150,16 +156,28 @@ TICK_FEEDS = {
 }
 
 
-def split_feeds(ticks: DataFrame, id_keys: tuple[str, ...] = ("vehicle_id", "event_time")) -> dict[str, DataFrame]:
+def split_feeds(ticks: DataFrame, id_keys: tuple[str, ...] = ("vehicle_id", "event_time"), keep: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Split wide tick rows into the five message feeds.
 
     Every feed keeps vehicle and time, all but GPS keep the position, and each
     record gets its own repeatable id from the tick key and the topic. Columns
-    a tick lacks come out null.
+    a tick lacks come out null. Columns ``keep`` of the ticks stay with every feed.
     """
     out = {}
     for topic, cols in TICK_FEEDS.items():
         sel = [F.col(c) if c in ticks.columns else F.lit(None).alias(c) for c in cols]
         key = F.concat_ws(":", F.lit(topic), *[F.col(k).cast("string") for k in id_keys])
-        out[topic] = ticks.select(uuid_from_text(key).alias("id"), *sel)
+        out[topic] = ticks.select(uuid_from_text(key).alias("id"), *sel, *[c for c in keep if c not in cols])
     return out
+
+
+def message_json(topic: str) -> Column:
+    """A row of a message feed as JSON text in the topic's layout; ``event_time`` is an instant, nulls are written."""
+
+    def field(wire: str, name: str | None, kind: str) -> Column:
+        if kind == "location":
+            return location_pair()
+        return iso_text(utc_wall_clock(name)) if kind == "timestamp" else F.col(name).cast(kind)
+
+    fields = [field(*f).alias(f[0]) for f in MESSAGE_FIELDS[topic]]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

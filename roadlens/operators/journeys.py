@@ -14,12 +14,15 @@ Displacements are summed as decimals, which makes positions exact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_km
-from roadlens.functions.ids import uuid_from_text
-from roadlens.functions.timefmt import iso_text, utc_date, utc_wall_clock
+from roadlens.functions.timefmt import utc_date
+from roadlens.operators.feeds import fill_defaults, message_json, split_feeds
+from roadlens.sources.tables import materialize
 
 # Exact decimal types: legs carry at most six decimals, plans a handful.
 _LEG_DECIMAL = "decimal(18,6)"
@@ -197,11 +200,6 @@ def journey_plan_deviation(journeys: DataFrame, legs: DataFrame) -> DataFrame:
     return j.select("journey_id", "seq", "latitude", "longitude", "plan_latitude", "plan_longitude", d.alias("deviation_km"))
 
 
-# Message layouts the journey publisher emits per tick; measures it cannot
-# know from the legs are left null.
-_PUBLISH_TOPICS = ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data"]
-
-
 def journey_messages(journeys: DataFrame, legs: DataFrame, defaults: dict | None = None) -> DataFrame:
     """Five broker records per kept tick, one per topic, keyed by a repeatable record id.
 
@@ -212,56 +210,22 @@ def journey_messages(journeys: DataFrame, legs: DataFrame, defaults: dict | None
     the tick's great-circle distance over its gap, in km/h; other attributes
     come from ``defaults`` (make, model, year, fuel_type, vehicle_type,
     camera_id, snapshot, description) or stay null.
+
+    The ticks are rebuilt and stored once; each feed is a projection of them.
     """
-    d = {"vehicle_type": "private", **(defaults or {})}
     t = kept_ticks(journeys, legs)
     order = Window.partitionBy("journey_id").orderBy("seq")
     prev_lat = F.coalesce(F.lag("latitude").over(order), F.col("origin_latitude"))
     prev_lon = F.coalesce(F.lag("longitude").over(order), F.col("origin_longitude"))
     km = haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"))
     speed = F.when(F.col("gap_s") > 0, km / F.col("gap_s") * F.lit(3600.0))
-    t = t.select("journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", speed.alias("speed"),
-                 utc_date(F.col("start_time")).alias("start_day"))
-    t = t.withColumn("topic", F.explode(F.array(*[F.lit(x) for x in _PUBLISH_TOPICS])))
-    key = uuid_from_text(F.concat_ws(":", F.col("topic"), F.col("journey_id").cast("string"), F.col("seq").cast("string")))
-    t = t.withColumn("key", key)
-    ts = iso_text(utc_wall_clock(F.col("event_time")))
-    loc = F.array(F.col("latitude"), F.col("longitude"))
-
-    def lit(name: str) -> Column:
-        v = d.get(name)
-        return F.lit(v) if v is not None else F.lit(None).cast("string")
-
-    layouts = {
-        "vehicle_data": F.struct(
-            F.col("key").alias("id"), "vehicle_id", ts.alias("timestamp"), loc.alias("location"), "speed",
-            lit("direction").alias("direction"), lit("make").alias("make"), lit("model").alias("model"),
-            lit("year").alias("year"), lit("fuel_type").alias("fuelType"),
-        ),
-        "gps_data": F.struct(
-            F.col("key").alias("id"), "vehicle_id", ts.alias("timestamp"), "speed",
-            lit("direction").alias("direction"), lit("vehicle_type").alias("vehicleType"),
-        ),
-        "traffic_data": F.struct(
-            F.col("key").alias("id"), "vehicle_id", lit("camera_id").alias("camera_id"), loc.alias("location"),
-            ts.alias("timestamp"), lit("snapshot").alias("snapshot"),
-        ),
-        "weather_data": F.struct(
-            F.col("key").alias("id"), "vehicle_id", loc.alias("location"), ts.alias("timestamp"),
-            F.lit(None).cast("double").alias("temperature"), lit("weather_condition").alias("weatherCondition"),
-            F.lit(None).cast("double").alias("precipitation"), F.lit(None).cast("double").alias("windSpeed"),
-            F.lit(None).cast("int").alias("humidity"), F.lit(None).cast("double").alias("airQualityIndex"),
-        ),
-        "emergency_data": F.struct(
-            F.col("key").alias("id"), "vehicle_id", lit("incident_id").alias("incidentId"), lit("incident_type").alias("type"),
-            ts.alias("timestamp"), loc.alias("location"), lit("status").alias("status"), lit("description").alias("description"),
-        ),
-    }
-    value = None
-    for topic, body in layouts.items():
-        js = F.to_json(body, {"ignoreNullFields": "false"})
-        value = F.when(F.col("topic") == topic, js) if value is None else value.when(F.col("topic") == topic, js)
-    return t.select(
-        "topic", "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", "key", value.alias("value"),
-        "start_day",
-    )
+    ticks = materialize(t.select("journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude", speed.alias("speed"),
+                                 utc_date(F.col("start_time")).alias("start_day")))
+    ticks = fill_defaults(ticks, {"vehicle_type": "private", **(defaults or {})})
+    feeds = split_feeds(ticks, ("journey_id", "seq"), keep=("journey_id", "seq", "latitude", "longitude", "start_day"))
+    records = [
+        rows.select(F.lit(topic).alias("topic"), "journey_id", "seq", "vehicle_id", "event_time", "latitude", "longitude",
+                    F.col("id").alias("key"), message_json(topic).alias("value"), "start_day")
+        for topic, rows in feeds.items()
+    ]
+    return reduce(DataFrame.unionByName, records)
