@@ -226,15 +226,25 @@ def warning_zones(incidents: DataFrame, radius_km: float = 25.0, cell_deg: float
     return spread.withColumnsRenamed({"latitude": "incident_lat", "longitude": "incident_lon"})
 
 
-def nearest_open_incidents(readings: DataFrame, zones: DataFrame, radius_km: float = 25.0, cell_deg: float = 0.25) -> DataFrame:
-    """Per reading near an incident that was open at its event time: the nearest one, and how many there are.
+def readings_by_zone(readings: DataFrame, cell_deg: float = 0.25) -> DataFrame:
+    """Readings for :func:`nearest_open_incidents`, brought together by slot of time and grid cell and in order of their ids.
 
-    ``readings`` holds unique id, vehicle_id, event_time, latitude and longitude; ``zones`` comes from
-    :func:`warning_zones` with the same radius and cells. Ties go to the smaller incident_id. Readings without such an
-    incident give no row.
+    ``readings`` holds unique id, vehicle_id, event_time, latitude and longitude. Store the result (``persist``) before the
+    join: the optimizer drops the order of rows that go straight into one.
     """
     placed = with_cell(readings, cell_deg).withColumn("slot", F.explode(F.array(_slot("event_time"), F.lit(ANY_SLOT).cast("bigint"))))
-    pairs = placed.join(zones, ["slot", "cell_lat", "cell_lon"])
+    return placed.repartition("slot", "cell_lat", "cell_lon").sortWithinPartitions("id", "vehicle_id", "event_time")
+
+
+def nearest_open_incidents(placed: DataFrame, zones: DataFrame, radius_km: float = 25.0) -> DataFrame:
+    """Per reading near an incident that was open at its event time: the nearest one, and how many there are.
+
+    ``placed`` comes from :func:`readings_by_zone` and ``zones`` from :func:`warning_zones`, with the same cells and radius.
+    Ties go to the smaller incident_id. Readings without such an incident give no row. The hash join keeps the order of
+    the readings, so the incidents near each one are summed up as they are found; many more pairs than readings
+    need not be held and sorted.
+    """
+    pairs = placed.join(zones.hint("shuffle_hash"), ["slot", "cell_lat", "cell_lon"])
     is_open = (F.col("event_time") >= F.col("opened")) & (F.col("closed").isNull() | (F.col("event_time") < F.col("closed")))
     away = haversine_km(F.col("latitude"), F.col("longitude"), F.col("incident_lat"), F.col("incident_lon"))
     near = pairs.where(is_open).select("id", "vehicle_id", "event_time", "incident_id", away.alias("distance_km")).where(F.col("distance_km") <= radius_km)
