@@ -8,6 +8,7 @@ repeated at any time, and days for which nothing new came are not touched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from roadlens.concurrency import run_together
 from roadlens.functions.timefmt import parse_event_time, utc_date
 from roadlens.operators.quality import typed_flat_feed
-from roadlens.sources.sinks import list_dirs
+from roadlens.sources.sinks import delete_path, list_dirs
 
 QUARANTINE = "feed string, record string, received_on date"
 
@@ -71,13 +72,34 @@ def finished_runs(spark: SparkSession, target: str) -> set[dt.date]:
     return {dt.date.fromisoformat(n.removeprefix("received_on=")) for n in names if n.startswith("received_on=")}
 
 
+def _by_day_received(feeds: dict[str, DataFrame], days: list[dt.date], path: str) -> dict[str, DataFrame]:
+    """Copy the rows received on ``days`` to ``path``, divided by that date, so that each run reads its own rows only."""
+
+    def divide(feed: str, df: DataFrame) -> DataFrame:
+        dated = df.withColumn("received_on", utc_date("received_at"))
+        # No shuffle: these files are read once, and several for each day let its run read them side by side.
+        dated.where(F.col("received_on").isin(days)).write.partitionBy("received_on").parquet(f"{path}/{feed}")
+        return df.sparkSession.read.schema(dated.schema).parquet(f"{path}/{feed}")
+
+    return run_together({feed: (lambda f=feed, d=df: divide(f, d)) for feed, df in feeds.items()})
+
+
 def catch_up(feeds: dict[str, DataFrame], target: str) -> list[dt.date]:
     """Make the run of every date on which rows were received and that is not in the log yet, in order; returns the dates."""
     spark = next(iter(feeds.values())).sparkSession
     dates = reduce(DataFrame.unionByName, [df.select(utc_date("received_at").alias("day")) for df in feeds.values()])
     due = sorted({r.day for r in dates.distinct().collect()} - finished_runs(spark, target))
-    for day in due:
-        take_in_day(feeds, day, target)
+    if len(due) < 2:
+        for day in due:
+            take_in_day(feeds, day, target)
+        return due
+    sorted_out = f"{target}/received-{uuid.uuid4().hex[:12]}"
+    try:
+        by_day = _by_day_received(feeds, due, sorted_out)
+        for day in due:
+            take_in_day({feed: df.where(F.col("received_on") == F.lit(day)).drop("received_on") for feed, df in by_day.items()}, day, target)
+    finally:
+        delete_path(spark, sorted_out)
     return due
 
 

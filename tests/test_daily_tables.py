@@ -65,3 +65,21 @@ def test_runs_touch_only_days_with_new_rows_and_can_be_repeated(spark, scratch):
     assert [r.received_on for r in spark.read.parquet(f"{scratch}/runs").orderBy("received_on").collect()] == [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
     rejects = spark.read.schema(daily.QUARANTINE).parquet(f"{scratch}/quarantine").collect()
     assert [(r.feed, r.received_on, "soon" in r.record) for r in rejects] == [("gps", dt.date(2026, 3, 1), True)]
+
+
+def test_each_of_many_runs_reads_only_the_rows_of_its_day(spark, scratch, monkeypatch):
+    """Made-up fixes of three days, taken in at once."""
+    days = [dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 5)]
+    rows = [(f"v{i}", f"{day}T10:00:00", float(i), dt.datetime(day.year, day.month, day.day, 12, tzinfo=UTC)) for n, day in enumerate(days, 1) for i in range(n)]
+    feeds = {"gps": spark.createDataFrame(rows, "vehicle_id string, timestamp string, speed double, received_at timestamp")}
+    given, take_in_day = [], daily.take_in_day
+
+    def count_and_take_in(feeds, day, target):
+        given.append((day, feeds["gps"].count()))
+        take_in_day(feeds, day, target)
+
+    monkeypatch.setattr(daily, "take_in_day", count_and_take_in)
+    assert daily.catch_up(feeds, scratch) == days
+    assert given == [(day, n) for n, day in enumerate(days, 1)]
+    assert_same_rows(daily.daily_table_report(feeds, scratch), [("gps", day, n, 1, day) for n, day in enumerate(days, 1)], COLUMNS)
+    assert sorted(os.listdir(scratch)) == ["quarantine", "runs", "tables"]
